@@ -88,3 +88,125 @@ def cost_model_report(spark: SparkSession, root: str) -> DataFrame:
     """Optimizer cost constants chosen by server flavor."""
     t = _t(spark, root)
     return servers.cost_model_report(t["server_variables"], t["cost_constants"])
+
+
+# ------------------------------------------------------------------ digest path
+
+def events_of(t: Landed) -> DataFrame:
+    """Parsed text-log and table-log statements, persisted for reuse within a job."""
+    from pyspark import StorageLevel
+
+    from querylens.sources import slow_log
+
+    return slow_log.slow_events(t["slow_log_lines"], t["slow_log_rows"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def classed_events_of(t: Landed) -> DataFrame:
+    from pyspark import StorageLevel
+
+    from querylens.operators import digest
+
+    return digest.add_classes(events_of(t)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def parse_slow_log_text(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per well-formed record of the text slow logs."""
+    from querylens.sources import slow_log
+
+    return slow_log.parse_slow_log(_t(spark, root)["slow_log_lines"])
+
+
+def slow_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Records and stray text of the text logs that cannot become statements."""
+    from querylens.sources import slow_log
+
+    return slow_log.slow_log_quarantine(_t(spark, root)["slow_log_lines"])
+
+
+def server_restarts_in_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Restart banners inside slow-log files, with the version they name."""
+    from querylens.sources import slow_log
+
+    return slow_log.server_restarts(_t(spark, root)["slow_log_lines"])
+
+
+def load_slow_log_table(spark: SparkSession, root: str) -> DataFrame:
+    """Table-form slow log rows typed like parsed records."""
+    from querylens.sources import slow_log
+
+    return slow_log.load_slow_log_table(_t(spark, root)["slow_log_rows"])
+
+
+def slow_events_unified(spark: SparkSession, root: str) -> DataFrame:
+    """Text-log and table-log statements as one event table."""
+    from querylens.sources import slow_log
+
+    t = _t(spark, root)
+    return slow_log.slow_events(t["slow_log_lines"], t["slow_log_rows"])
+
+
+def fingerprint_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Every slow statement with its fingerprint and class id."""
+    from querylens.operators import digest
+
+    return digest.fingerprint_rows(slow_events_unified(spark, root))
+
+
+def query_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection and query class: counts, time range and distribution statistics."""
+    from querylens.operators import digest
+
+    return digest.query_digest(classed_events_of(_t(spark, root)))
+
+
+def fleet_query_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Query classes ranked by the time they cost the whole fleet."""
+    from querylens.operators import digest
+
+    return digest.fleet_query_digest(classed_events_of(_t(spark, root)))
+
+
+def empty_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Collections whose logs gave no statement at all."""
+    from querylens.operators import digest
+
+    t = _t(spark, root)
+    return digest.empty_digests(t["collections"], slow_events_unified(spark, root))
+
+
+def explain_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """The slowest statement of each class, to run EXPLAIN on (private: raw literals)."""
+    from querylens.operators import digest
+
+    return digest.explain_worklist(digest.add_classes(slow_events_unified(spark, root)))
+
+
+def table_references(spark: SparkSession, root: str) -> DataFrame:
+    """Tables behind each collection's slow statements, with their schema command."""
+    from querylens.operators import digest
+
+    return digest.table_references(classed_events_of(_t(spark, root)))
+
+
+def schema_info(spark: SparkSession, root: str) -> DataFrame:
+    """Referenced tables with their stored definitions and the defer advice."""
+    from querylens.operators import digest
+
+    t = _t(spark, root)
+    refs = digest.table_references(classed_events_of(t))
+    return digest.schema_info(refs, t["table_definitions"], t["server_variables"])
+
+
+def missing_table_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Used tables without a definition, and definitions no statement uses."""
+    from querylens.operators import digest
+
+    t = _t(spark, root)
+    return digest.missing_table_definitions(digest.table_references(classed_events_of(t)), t["table_definitions"])
+
+
+def class_examples_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five random example statements per collection and class (private)."""
+    from querylens.operators import digest
+
+    return digest.class_examples_sample(classed_events_of(_t(spark, root)))
