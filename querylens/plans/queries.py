@@ -210,3 +210,68 @@ def class_examples_sample(spark: SparkSession, root: str) -> DataFrame:
     from querylens.operators import digest
 
     return digest.class_examples_sample(classed_events_of(_t(spark, root)))
+
+
+# ----------------------------------------------------------------- masking path
+
+def load_plan_text(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and trace lines per file, without the empty line after a final newline."""
+    from querylens.operators import masking
+
+    return masking.load_plan_text(_t(spark, root)["plan_lines"])
+
+
+def quoted_literals(spark: SparkSession, root: str) -> DataFrame:
+    """Single-quoted literals of plan and trace lines."""
+    from querylens.operators import masking
+
+    return masking.quoted_literals(_t(spark, root)["plan_lines"])
+
+
+def condition_literals(spark: SparkSession, root: str) -> DataFrame:
+    """Double-quoted literals in condition, query and message payloads."""
+    from querylens.operators import masking
+
+    return masking.condition_literals(_t(spark, root)["plan_lines"])
+
+
+def literal_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct literal value with its shape."""
+    from querylens.operators import masking
+
+    return masking.literal_shapes(_t(spark, root)["plan_lines"])
+
+
+def literal_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Each collection's literal values with their shapes."""
+    from querylens.operators import masking
+
+    return masking.literal_dictionary(_t(spark, root)["plan_lines"])
+
+
+def mask_plan_literals(spark: SparkSession, root: str) -> DataFrame:
+    """Plan lines with every dictionary value replaced by its shape."""
+    from querylens.operators import masking
+
+    return masking.mask_plan_literals(_t(spark, root)["plan_lines"])
+
+
+def masking_leak_check(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary values that still occur in masked lines (empty when masking holds)."""
+    from querylens.operators import masking
+
+    return masking.masking_leak_check(_t(spark, root)["plan_lines"])
+
+
+def literal_shape_census(spark: SparkSession, root: str) -> DataFrame:
+    """Literal occurrences per collection and shape."""
+    from querylens.operators import masking
+
+    return masking.literal_shape_census(_t(spark, root)["plan_lines"])
+
+
+def full_scan_plan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that plans read in full, with the largest rows per scan."""
+    from querylens.operators import plan_text
+
+    return plan_text.full_scan_plan_tables(_t(spark, root)["plan_lines"])
