@@ -275,3 +275,234 @@ def full_scan_plan_tables(spark: SparkSession, root: str) -> DataFrame:
     from querylens.operators import plan_text
 
     return plan_text.full_scan_plan_tables(_t(spark, root)["plan_lines"])
+
+
+# ------------------------------------------------------------- fleet analytics
+
+def _review(spark: SparkSession, root: str):
+    from querylens.plans.jobs import Review
+
+    return Review(spark, root)
+
+
+def slow_log_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection: listed log files, their size, landed lines and a missing/empty/large flag."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.slow_log_inventory(t["collections"], t["log_files"], t["slow_log_lines"])
+
+
+def load_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Status and statement counters as one long table of exact integers."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.load_counters(t["status_counters"], t["statement_counters"])
+
+
+def counter_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Counters that are not numbers, out of the 64-bit range, or given twice."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.counter_validation(t["status_counters"], t["statement_counters"])
+
+
+def fleet_version_census(spark: SparkSession, root: str) -> DataFrame:
+    """Collections and servers per major version and flavor."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.fleet_version_census(t["collections"], t["server_variables"])
+
+
+def config_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per major version and setting, how many servers deviate from the modal value."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.config_drift(t["collections"], t["server_variables"])
+
+
+def config_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Settings that changed between consecutive collections of a server."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.config_changes(t["collections"], t["server_variables"])
+
+
+def optimizer_flag_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per optimizer flag and major version, servers with it on, off or otherwise."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.optimizer_flag_drift(t["collections"], t["server_variables"])
+
+
+def cost_constant_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Cost constants changed from their defaults, with the factor of change."""
+    from querylens.operators import fleet
+
+    return fleet.cost_constant_overrides(_t(spark, root)["cost_constants"])
+
+
+def metric_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Health metrics far outside the usual range of the same major version."""
+    from querylens.operators import fleet
+
+    r = _review(spark, root)
+    return fleet.metric_outliers(r.health_metrics, r.profile)
+
+
+def below_threshold_events(spark: SparkSession, root: str) -> DataFrame:
+    """Logged statements faster than the server's long_query_time, per collection."""
+    from querylens.operators import fleet
+
+    t = _t(spark, root)
+    return fleet.below_threshold_events(slow_events_unified(spark, root), t["server_variables"])
+
+
+def query_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection and class, events by power-of-ten query-time bucket."""
+    from querylens.operators import workload
+
+    return workload.query_time_histogram(classed_events_of(_t(spark, root)))
+
+
+def hourly_slow_load(spark: SparkSession, root: str) -> DataFrame:
+    """Statements and time per collection and UTC hour of start."""
+    from querylens.operators import workload
+
+    return workload.hourly_slow_load(slow_events_unified(spark, root))
+
+
+def class_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per class and UTC day: statements, total time and exact p95."""
+    from querylens.operators import workload
+
+    return workload.class_daily_trend(classed_events_of(_t(spark, root)))
+
+
+def new_query_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes present in a collection but not in the server's previous one."""
+    from querylens.operators import workload
+
+    t = _t(spark, root)
+    return workload.new_query_classes(classed_events_of(t), t["collections"])
+
+
+def regressed_query_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes whose p95 at least doubled since the server's previous collection."""
+    from querylens.operators import workload
+
+    t = _t(spark, root)
+    return workload.regressed_query_classes(classed_events_of(t), t["collections"])
+
+
+def wasteful_scan_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes ranked by rows examined per row sent."""
+    from querylens.operators import workload
+
+    return workload.wasteful_scan_classes(classed_events_of(_t(spark, root)))
+
+
+def lock_bound_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes spending at least half their time waiting for locks."""
+    from querylens.operators import workload
+
+    return workload.lock_bound_classes(classed_events_of(_t(spark, root)))
+
+
+def hot_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables ranked by the slow-query time of the statements using them."""
+    from querylens.operators import workload
+
+    return workload.hot_tables(classed_events_of(_t(spark, root)))
+
+
+def user_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Slow statements per collection and database user."""
+    from querylens.operators import workload
+
+    return workload.user_breakdown(classed_events_of(_t(spark, root)))
+
+
+def class_by_server(spark: SparkSession, root: str) -> DataFrame:
+    """Per class and server: count, total and largest time, collections."""
+    from querylens.operators import workload
+
+    t = _t(spark, root)
+    return workload.class_by_server(classed_events_of(t), t["collections"])
+
+
+def top_query_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 classes costing the fleet the most total query time."""
+    from querylens.operators import workload
+
+    t = _t(spark, root)
+    return workload.top_query_classes(classed_events_of(t), t["collections"])
+
+
+def approx_class_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, p95 and p99 query time per collection and class."""
+    from querylens.operators import approx
+
+    return approx.approx_class_percentiles(classed_events_of(_t(spark, root)))
+
+
+def approx_distinct_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct classes and users per server."""
+    from querylens.operators import approx
+
+    t = _t(spark, root)
+    return approx.approx_distinct_classes(classed_events_of(t), t["collections"])
+
+
+def approx_heavy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes holding at least one percent of all logged statements."""
+    from querylens.operators import approx
+
+    return approx.approx_heavy_classes(classed_events_of(_t(spark, root)))
+
+
+def table_coaccess_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of tables that slow statements use together."""
+    from querylens.operators import graph
+
+    return graph.table_coaccess_components(classed_events_of(_t(spark, root)))
+
+
+def slow_query_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust z-scores of each server's newest statements against its class history."""
+    from querylens.operators import anomaly
+
+    t = _t(spark, root)
+    return anomaly.slow_query_anomaly_scores(classed_events_of(t), t["collections"])
+
+
+def issues_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every error and warning found in the fleet's collections."""
+    return _review(spark, root).issues
+
+
+def collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One overview row per collection."""
+    return _review(spark, root).summary()
+
+
+def write_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the three name-value reports of every collection as quoted CSV; lines written."""
+    from querylens.plans.jobs import _out
+    from querylens.sources import sinks
+
+    return sinks.write_report_csv(_review(spark, root).reports(), f"{_out(spark, out, 'reports')}/reports")
+
+
+def write_digest_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the per-collection digest as JSON without statement text; classes written."""
+    from querylens.plans.jobs import _out
+    from querylens.sources import sinks
+
+    return sinks.write_digest_json(_review(spark, root).digest, f"{_out(spark, out, 'digest-json')}/digest")

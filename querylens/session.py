@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,18 +34,28 @@ def build_session(
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that persist intermediate tables or streaming progress write there.
-    The location comes from ``spark.checkpoint.dir`` (or the SparkContext
-    checkpoint directory); a job never falls back to a machine-local folder.
+    It is ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory).
+    Only a single-machine session (``local[...]`` master) with neither set gets
+    a fresh folder of its own; on a cluster the setting is required, since a
+    machine-local folder is not visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running this job"
-        )
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    base = tempfile.mkdtemp(prefix="querylens-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/querylens/{name}-{uuid.uuid4().hex[:12]}"
