@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.operators.fleet import hosts, latest_per_server
-from querylens.operators.quantiles import exact_percentiles
+from querylens.operators.quantiles import grouped_percentiles
 
 SCALE = 1_000_000  # log-times are kept as integers of micro-units for the exact median
 
@@ -29,9 +29,9 @@ def slow_query_anomaly_scores(classed: DataFrame, collections: DataFrame, thresh
     ev = ev.withColumn("_lt", F.round(F.log1p(F.col("query_time_us").cast("double")) * SCALE).cast("bigint"))
     keys = ["host", "class_id"]
     hist = ev.where(~F.col("is_new"))
-    med = exact_percentiles(hist, keys, "_lt", {"_med": 0.5})
+    med = grouped_percentiles(hist, keys, ["_lt"], {"med": 0.5}).withColumnRenamed("_lt_med", "_med")
     dev = hist.join(med, keys).withColumn("_dev", F.abs(F.col("_lt") - F.col("_med")))
-    mad = exact_percentiles(dev, keys, "_dev", {"_mad": 0.5})
+    mad = grouped_percentiles(dev, keys, ["_dev"], {"mad": 0.5}).withColumnRenamed("_dev_mad", "_mad")
     counts = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("history_events"))
     base = med.join(mad, keys).join(counts, keys)
     scored = ev.where(F.col("is_new")).join(base, keys, "left")

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.operators.fleet import hosts
-from querylens.operators.quantiles import exact_percentiles
+from querylens.operators.quantiles import grouped_percentiles
 
 
 def approx_class_percentiles(classed: DataFrame) -> DataFrame:
     keys = ["collection_id", "class_id"]
     n = classed.where(F.col("query_time_us").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    pct = exact_percentiles(classed, keys, "query_time_us", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    return n.join(pct, keys).select(*keys, "n", "p50", "p95", "p99")
+    pct = grouped_percentiles(classed, keys, ["query_time_us"], {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    return n.join(pct, keys).select(*keys, "n", *[F.col(f"query_time_us_{p}").alias(p) for p in ("p50", "p95", "p99")])
 
 
 def _distinct_estimate(df: DataFrame, key: str, col: str, name: str, rsd: float, exact_below: int) -> DataFrame:

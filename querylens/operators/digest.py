@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from querylens.functions.fingerprint import class_id, fingerprint
 from querylens.functions.text import clean_name, is_on
-from querylens.operators.quantiles import exact_percentiles
+from querylens.operators.quantiles import grouped_percentiles
 from querylens.operators.ranking import global_row_number
 
 MEASURES = ("query_time_us", "lock_time_us", "rows_sent", "rows_examined")
@@ -34,14 +34,8 @@ def fingerprint_rows(events: DataFrame) -> DataFrame:
 
 def class_percentiles(events: DataFrame, keys: list[str], measures=MEASURES,
                       probs=PERCENTILES, **kw) -> DataFrame:
-    """Exact percentiles of several measures per group in one operator call."""
-    stacked = events.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("_m"), F.col(m).cast("bigint").alias("_x")) for m in measures
-    ])).alias("_s")).select(*keys, "_s._m", "_s._x")
-    pct = exact_percentiles(stacked, [*keys, "_m"], "_x", dict(probs), **kw)
-    return pct.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_m") == m, F.col(p))).alias(f"{m}_{p}") for m in measures for p in probs
-    ])
+    """Exact percentiles of several measures per group."""
+    return grouped_percentiles(events, keys, list(measures), dict(probs), **kw)
 
 
 def class_stats(events: DataFrame, keys: list[str], extra: list[Column] | None = None, **kw) -> DataFrame:

@@ -4,9 +4,10 @@ Tables referenced by one query class are linked. Instead of emitting every
 pair of a class's tables, each table is linked to the class's smallest table
 (a star per class), which gives the same components with edges linear in the
 references. Components then come from iterative minimum-label propagation over
-the edge list: every round is a join and an aggregation, rounds stop when no
+the edge list with pointer jumping (a node also adopts its label's label, so
+paths shrink geometrically): every round is two joins and an aggregation, rounds stop when no
 label changes, and the label table is checkpointed to the shared checkpoint
-folder every few rounds so the lineage stays short.
+folder every round so each round plans and runs in constant size.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ def class_table_sets(classed: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
     ``edges`` has columns (src, dst) and is treated as undirected; ``nodes``
@@ -34,17 +34,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     """
     checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().persist()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for round_no in range(max_rounds):
+    both = both.distinct().checkpoint(eager=True)
+    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
-        new = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
+        hop = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        if (round_no + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
+        # Pointer jumping: a node also takes the label of its label.
+        jumped = hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left")
+        new = jumped.select("node", F.least("label", F.coalesce("via", "label")).alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -70,23 +70,39 @@ def metric_hundredths(profile: DataFrame, counters: DataFrame) -> DataFrame:
     uptime = c("uptime")
     selects = stmt("select") + c("qcache_hits")
 
-    def hit_ratio(requests: str, reads: str) -> Column:
-        return F.when(c(requests) == 0, F.lit(10000).cast(D38)).otherwise(
-            r2_hundredths(F.lit(100) * (c(requests) - c(reads)), c(requests)))
-
-    metrics = {
-        "bufferpool_hit_ratio": hit_ratio("innodb_buffer_pool_read_requests", "innodb_buffer_pool_reads"),
-        "key_cache_hit_ratio": hit_ratio("key_read_requests", "key_reads"),
-        "idb_log_waits_per_sec": r2_hundredths(c("innodb_log_waits"), uptime),
-        "sort_merge_passes_per_sec": r2_hundredths(c("sort_merge_passes"), uptime),
-        "tmp_tables_on_disk_perc": r2_hundredths(c("created_tmp_disk_tables"), c("created_tmp_tables")) * 100,
-        "select_rate": r2_hundredths(selects, uptime),
-        "insert_rate": r2_hundredths(stmt("insert") + stmt("insert_select"), uptime),
-        "delete_rate": r2_hundredths(stmt("delete") + stmt("delete_multi"), uptime),
-        "update_rate": r2_hundredths(stmt("update") + stmt("update_multi"), uptime),
-        "qchit_ratio": r2_hundredths(c("qcache_hits"), selects) * 100,
+    # Numerators and denominators first, as named columns, so each exact
+    # rounding below works on column references instead of repeating the
+    # whole counter expression.
+    parts = {
+        "bufferpool_hit_ratio": (F.lit(100) * (c("innodb_buffer_pool_read_requests") - c("innodb_buffer_pool_reads")),
+                                 c("innodb_buffer_pool_read_requests")),
+        "key_cache_hit_ratio": (F.lit(100) * (c("key_read_requests") - c("key_reads")), c("key_read_requests")),
+        "idb_log_waits_per_sec": (c("innodb_log_waits"), uptime),
+        "sort_merge_passes_per_sec": (c("sort_merge_passes"), uptime),
+        "tmp_tables_on_disk_perc": (c("created_tmp_disk_tables"), c("created_tmp_tables")),
+        "select_rate": (selects, uptime),
+        "insert_rate": (stmt("insert") + stmt("insert_select"), uptime),
+        "delete_rate": (stmt("delete") + stmt("delete_multi"), uptime),
+        "update_rate": (stmt("update") + stmt("update_multi"), uptime),
+        "qchit_ratio": (c("qcache_hits"), selects),
     }
-    return df.select("collection_id", *[v.cast(D38).alias(k) for k, v in metrics.items()])
+    staged = df.select("collection_id", *[
+        e.cast(D38).alias(f"{k}__{i}") for k, pair in parts.items() for i, e in enumerate(pair)])
+
+    def r2(k: str) -> Column:
+        return r2_hundredths(F.col(f"{k}__0"), F.col(f"{k}__1"))
+
+    def ratio(k: str) -> Column:
+        return F.when(F.col(f"{k}__1") == 0, F.lit(10000).cast(D38)).otherwise(r2(k))
+
+    out = {
+        "bufferpool_hit_ratio": ratio("bufferpool_hit_ratio"),
+        "key_cache_hit_ratio": ratio("key_cache_hit_ratio"),
+        "tmp_tables_on_disk_perc": r2("tmp_tables_on_disk_perc") * 100,
+        "qchit_ratio": r2("qchit_ratio") * 100,
+    }
+    return staged.select("collection_id", *[
+        out.get(m, r2(m)).cast(D38).alias(m) for m in METRIC_REPORT_ORDER])
 
 
 def as_doubles(hundredths: DataFrame) -> DataFrame:

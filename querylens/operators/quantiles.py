@@ -26,6 +26,44 @@ from pyspark.sql import functions as F
 D38 = "decimal(38,0)"
 
 
+def nearest_rank(p: float, n: Column) -> Column:
+    """ceil(p * n) computed exactly (p as a decimal), at least 1."""
+    return F.greatest(F.lit(1).cast(D38), F.ceil(F.lit(str(p)).cast("decimal(20,10)") * n).cast(D38)).cast("int")
+
+
+def grouped_percentiles(
+    df: DataFrame,
+    keys: list[str],
+    measures: list[str],
+    probs: dict[str, float],
+    finish_limit: int = 100_000,
+    fanout: int = 4096,
+) -> DataFrame:
+    """Exact percentiles of several measures per group: columns ``<measure>_<name>``.
+
+    One cheap aggregation first checks that no group holds more than
+    ``finish_limit`` values of a measure. If so, which is the usual case, a
+    single aggregation sorts each group's values (bounded by the check) and
+    reads every rank. Otherwise all measures go through the radix select of
+    :func:`exact_percentiles`, which never buffers a large group.
+    """
+    counts = df.groupBy(*keys).agg(*[F.count(m).alias(f"_n_{m}") for m in measures])
+    biggest = counts.select(F.greatest(*[F.max(f"_n_{m}") for m in measures], F.lit(0))).first()[0]
+    if (biggest or 0) <= finish_limit:
+        sorted_ = df.groupBy(*keys).agg(*[
+            F.array_sort(F.collect_list(F.col(m).cast("bigint"))).alias(f"_vs_{m}") for m in measures])
+        return sorted_.select(*keys, *[
+            F.try_element_at(f"_vs_{m}", nearest_rank(p, F.size(f"_vs_{m}"))).alias(f"{m}_{name}")
+            for m in measures for name, p in probs.items()])
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("_m"), F.col(m).cast("bigint").alias("_x")) for m in measures
+    ])).alias("_s")).select(*keys, "_s._m", "_s._x")
+    pct = exact_percentiles(stacked, [*keys, "_m"], "_x", dict(probs), finish_limit, fanout)
+    return pct.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_m") == m, F.col(name))).alias(f"{m}_{name}") for m in measures for name in probs
+    ])
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: list[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from querylens.operators.digest import event_tables
 from querylens.operators.fleet import consecutive_collections, hosts
-from querylens.operators.quantiles import exact_percentiles
+from querylens.operators.quantiles import grouped_percentiles
 
 # Query time buckets (microseconds, lower bound inclusive) and their labels.
 TIME_BUCKETS = (
@@ -61,9 +61,9 @@ def class_daily_trend(classed: DataFrame) -> DataFrame:
     daily = classed.where(F.col("start_time").isNotNull()).withColumn("day", utc_day(F.col("start_time")))
     stats = daily.groupBy("class_id", "day").agg(
         F.count(F.lit(1)).alias("queries"), F.sum("query_time_us").cast("bigint").alias("total_time_us"))
-    p95 = exact_percentiles(daily, ["class_id", "day"], "query_time_us", {"p95_time_us": 0.95})
+    p95 = grouped_percentiles(daily, ["class_id", "day"], ["query_time_us"], {"p95": 0.95})
     return stats.join(p95, ["class_id", "day"], "left").select(
-        "class_id", "day", "queries", "total_time_us", "p95_time_us")
+        "class_id", "day", "queries", "total_time_us", F.col("query_time_us_p95").alias("p95_time_us"))
 
 
 def _server_sequence(collections: DataFrame, classed: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def new_query_classes(classed: DataFrame, collections: DataFrame) -> DataFrame:
 
 def regressed_query_classes(classed: DataFrame, collections: DataFrame, factor: float = 2.0) -> DataFrame:
     pairs = _server_sequence(collections, classed).where(F.col("previous_collection_id").isNotNull())
-    p95 = exact_percentiles(classed, ["collection_id", "class_id"], "query_time_us", {"p95": 0.95})
+    p95 = grouped_percentiles(classed, ["collection_id", "class_id"], ["query_time_us"], {"p95": 0.95}) \
+        .select("collection_id", "class_id", F.col("query_time_us_p95").alias("p95")).where(F.col("p95").isNotNull())
     cur = pairs.join(p95.withColumnRenamed("p95", "new_p95"), "collection_id")
     prev = p95.select(F.col("collection_id").alias("previous_collection_id"), "class_id",
                       F.col("p95").alias("old_p95"))

@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 
 from querylens.operators import digest as dg
 from querylens.operators import fleet, masking, metrics, review, servers
-from querylens.session import work_dir
+from querylens.session import checkpoint_dir, work_dir
 from querylens.sources import sinks, slow_log
 from querylens.tables import Landed
 
 MEM_DISK = StorageLevel.MEMORY_AND_DISK
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and forget its lineage.
+
+    The review reuses a few intermediate tables (events, digest, issues, the
+    masked plans) in many outputs. Checkpointing them keeps every later plan
+    small, and an executor lost afterwards costs a re-read, not a re-parse.
+    """
+    return df.checkpoint(eager=True)
 REPORTS = ("general_info", "stats_conf", "optimizer_switch")
 
 
@@ -33,16 +43,17 @@ class Review:
         self.spark = spark
         self.t = tables or Landed(spark, root)
         self.block_lines = block_lines
+        checkpoint_dir(spark)
 
     # ---- settings
     @cached_property
     def profile(self) -> DataFrame:
-        return servers.with_profile(servers.settings_wide(self.t["server_variables"])).persist(MEM_DISK)
+        return cut(servers.with_profile(servers.settings_wide(self.t["server_variables"])))
 
     @cached_property
     def metric_hundredths(self) -> DataFrame:
         counters = metrics.counters_wide(self.t["status_counters"], self.t["statement_counters"])
-        return metrics.metric_hundredths(self.profile, counters).persist(MEM_DISK)
+        return cut(metrics.metric_hundredths(self.profile, counters))
 
     @cached_property
     def health_metrics(self) -> DataFrame:
@@ -80,11 +91,12 @@ class Review:
     # ---- slow logs
     @cached_property
     def structure(self) -> DataFrame:
-        return slow_log.log_structure(self.t["slow_log_lines"], self.block_lines).persist(MEM_DISK)
+        return slow_log.log_structure(self.t["slow_log_lines"], self.block_lines,
+                                      ("rec", "prior_db", "seen_record")).persist(MEM_DISK)
 
     @cached_property
     def records(self) -> DataFrame:
-        return slow_log.log_records(self.structure).persist(MEM_DISK)
+        return cut(slow_log.log_records(self.structure))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -94,7 +106,7 @@ class Review:
 
     @cached_property
     def classed(self) -> DataFrame:
-        return dg.add_classes(self.events).persist(MEM_DISK)
+        return cut(dg.add_classes(self.events))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -110,11 +122,11 @@ class Review:
 
     @cached_property
     def digest(self) -> DataFrame:
-        return dg.query_digest(self.classed).persist(MEM_DISK)
+        return cut(dg.query_digest(self.classed))
 
     @cached_property
     def table_refs(self) -> DataFrame:
-        return dg.table_references(self.classed).persist(MEM_DISK)
+        return cut(dg.table_references(self.classed))
 
     @cached_property
     def schema_info(self) -> DataFrame:
@@ -127,11 +139,11 @@ class Review:
     # ---- plans
     @cached_property
     def dictionary(self) -> DataFrame:
-        return masking.literal_dictionary(self.t["plan_lines"]).persist(MEM_DISK)
+        return cut(masking.literal_dictionary(self.t["plan_lines"]))
 
     @cached_property
     def masked(self) -> DataFrame:
-        return masking.mask_lines(masking.load_plan_text(self.t["plan_lines"]), self.dictionary).persist(MEM_DISK)
+        return cut(masking.mask_lines(masking.load_plan_text(self.t["plan_lines"]), self.dictionary))
 
     @cached_property
     def leaks(self) -> DataFrame:
@@ -141,14 +153,14 @@ class Review:
     @cached_property
     def issues(self) -> DataFrame:
         counters = fleet.counter_validation(self.t["status_counters"], self.t["statement_counters"])
-        return review.issues_rows(
+        return cut(review.issues_rows(
             self.t["collections"], self.supported, self.missing, self.inventory, self.log_settings,
             self.empty, counters, self.quarantine,
-        ).persist(MEM_DISK)
+        ))
 
     @cached_property
     def passing(self) -> DataFrame:
-        return review.passing(self.t["collections"], self.issues).persist(MEM_DISK)
+        return cut(review.passing(self.t["collections"], self.issues))
 
     def only_passing(self, df: DataFrame) -> DataFrame:
         return df.join(self.passing, "collection_id", "left_semi")
@@ -161,11 +173,11 @@ class Review:
 
     @cached_property
     def all_issues(self) -> DataFrame:
-        return self.issues.unionByName(self.masking_issues).distinct()
+        return cut(self.issues.unionByName(self.masking_issues).distinct())
 
     @cached_property
     def publishable(self) -> DataFrame:
-        return review.passing(self.t["collections"], self.all_issues).persist(MEM_DISK)
+        return cut(review.passing(self.t["collections"], self.all_issues))
 
     def summary(self) -> DataFrame:
         return review.collection_summary(self.t["collections"], self.supported, self.inventory, self.classed,

@@ -15,6 +15,7 @@ border is therefore neither lost nor doubled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,12 @@ def line_kind(line: Column) -> Column:
     )
 
 
-def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+PARSE_STATE = ("rec", "prior_db")
+ALL_STATE = ("rec", "prior_db", "seen_record", "seen_hash")
+
+
+def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES,
+                  state: tuple[str, ...] = ALL_STATE) -> DataFrame:
     """Distinct lines with their kind and the per-file state at each line.
 
     Added columns: ``kind``; ``rec`` (line_no of the record's User@Host line,
@@ -62,10 +68,14 @@ def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) ->
     at or before this one).
     """
     lines = with_block(slow_log_lines.select(*FILE_KEYS, "line_no", "line"), "line_no", block_lines)
+    # Deduplicated, classified lines feed both the in-block window and the
+    # per-block tails; persisting them means the largest table is read and
+    # shuffled once.
     lines = (
         lines.repartition(*FILE_KEYS, BLOCK)
         .dropDuplicates([*FILE_KEYS, BLOCK, "line_no"])
         .withColumn("kind", line_kind(F.col("line")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     kind, line, no = F.col("kind"), F.col("line"), F.col("line_no")
     schema_db = F.regexp_extract(line, _SCHEMA, 1)
@@ -79,7 +89,7 @@ def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) ->
         "seen_record": F.when(kind == "uh", F.lit(True)),
         "seen_hash": F.when(line.startswith("# "), F.lit(True)),
     }
-    return carry_forward(lines, FILE_KEYS, "line_no", values)
+    return carry_forward(lines, FILE_KEYS, "line_no", {k: v for k, v in values.items() if k in state})
 
 
 def _first(arr: Column, kinds: tuple[str, ...]) -> Column:
@@ -162,7 +172,7 @@ EVENT_COLUMNS = (
 
 def parse_slow_log(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One typed row per well-formed record (timing line and statement present)."""
-    rec = log_records(log_structure(slow_log_lines, block_lines))
+    rec = log_records(log_structure(slow_log_lines, block_lines, PARSE_STATE))
     return rec.where(F.col("has_timing") & F.col("has_statement")).select(*EVENT_COLUMNS)
 
 
@@ -182,13 +192,13 @@ def quarantine_rows(structure: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def slow_log_quarantine(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    structure = log_structure(slow_log_lines, block_lines)
+    structure = log_structure(slow_log_lines, block_lines, ("rec", "prior_db", "seen_record"))
     return quarantine_rows(structure, log_records(structure))
 
 
 def server_restarts(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Banner lines that follow a '# ' line of the same file: restarts, with the version named."""
-    s = log_structure(slow_log_lines, block_lines)
+    s = log_structure(slow_log_lines, block_lines, ("seen_hash",))
     line = F.col("line")
     is_banner = line.contains(", Version: ") & line.endswith("started with:")
     version = F.trim(F.regexp_extract(line, r", Version: ([^ (]*)", 1))
