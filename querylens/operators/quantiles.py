@@ -20,9 +20,13 @@ scales the first pass already finishes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from querylens.session import checkpoint_dir
+
 D38 = "decimal(38,0)"
 
 
@@ -89,8 +93,12 @@ def exact_percentiles(
         "_n", "_lo", "_hi",
     ).select(*keys, "_t._p", "_t._k", F.col("_n").alias("_cnt"), "_lo", "_hi")
 
-    for _ in range(8):
-        targets = targets.persist()
+    checkpoint_dir(df.sparkSession)
+    # Each pass divides every open range by ``fanout``; 64-bit values need at
+    # most this many passes. Targets are checkpointed each pass so the plan
+    # stays the same size however many passes run.
+    for _ in range(math.ceil(64 / math.log2(fanout)) + 2):
+        targets = targets.checkpoint(eager=True)
         open_ = F.col("_cnt") > finish_limit
         if targets.where(open_).limit(1).count() == 0:
             break
