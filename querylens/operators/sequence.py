@@ -48,9 +48,10 @@ def carry_forward(df: DataFrame, keys: list[str], order: str, values: dict[str,
     carried = tails.select(*part, *[
         F.last(f"_tail_{n}", ignorenulls=True).over(before).alias(f"_prev_{n}") for n in values
     ])
-    # Null-safe keys: a NULL key is a group of its own, as in the windows.
-    cond = [local[k].eqNullSafe(carried[k]) for k in part]
-    out = local.join(carried, cond, "left").drop(*[carried[k] for k in part])
+    # An equi-join on the block key keeps the rows where the window left them
+    # (partitioned by keys and block): the small carried side is broadcast or
+    # shuffled to them, never the other way round.
+    out = local.join(carried, part, "left")
     for name in values:
         out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_prev_{name}")))
     drop = [f"_{p}_{n}" for n in values for p in ("src", "in", "prev")]

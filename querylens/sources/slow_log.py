@@ -16,7 +16,7 @@ border is therefore neither lost nor doubled.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylens.operators.sequence import BLOCK, carry_forward, with_block
@@ -68,6 +68,7 @@ def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES,
     at or before this one).
     """
     lines = with_block(slow_log_lines.select(*FILE_KEYS, "line_no", "line"), "line_no", block_lines)
+    lines = lines.withColumn("_blk_first", F.col(BLOCK) * F.lit(block_lines))
     # Deduplicated, classified lines feed both the in-block window and the
     # per-block tails; persisting them means the largest table is read and
     # shuffled once.
@@ -101,14 +102,34 @@ def _last(arr: Column, kinds: tuple[str, ...]) -> Column:
 
 
 def log_records(structure: DataFrame) -> DataFrame:
-    """One row per record with its parsed header fields and statement lines."""
+    """One row per record with its parsed header fields and statement lines.
+
+    Lines arrive partitioned by (file, block), so records are first assembled
+    within their block without a shuffle. Only partial records that may cross
+    a block border (each block's last record, and continuations of a record
+    started in an earlier block; at most two per block) are shuffled by
+    (file, record) and merged.
+    """
     in_rec = structure.where(F.col("rec") > 0)
-    grouped = in_rec.groupBy(*FILE_KEYS, F.col("rec").alias("line_no")).agg(
+    partial = in_rec.groupBy(*FILE_KEYS, BLOCK, "_blk_first", F.col("rec").alias("line_no")).agg(
         F.max(F.when(F.col("kind") == "uh", F.col("line"))).alias("_uh"),
         F.max(F.when(F.col("kind") == "uh", F.col("prior_db"))).alias("_prior_db"),
         F.count(F.lit(1)).alias("line_count"),
         F.collect_list(F.when(F.col("kind") != "uh", F.struct("line_no", "kind", "line"))).alias("_lines"),
     )
+    in_block = Window.partitionBy(*FILE_KEYS, BLOCK)
+    spans = (F.col("line_no") < F.col("_blk_first")) | (F.col("line_no") == F.max("line_no").over(in_block))
+    # Both the whole records and the border merge read the partials; keep them
+    # once rather than recomputing the block windows for each.
+    partial = partial.withColumn("_spans", spans).persist(StorageLevel.MEMORY_AND_DISK)
+    cols = [*FILE_KEYS, "line_no", "_uh", "_prior_db", "line_count", "_lines"]
+    whole = partial.where(~F.col("_spans")).select(*cols)
+    merged = partial.where(F.col("_spans")).groupBy(*FILE_KEYS, "line_no").agg(
+        F.max("_uh").alias("_uh"), F.max("_prior_db").alias("_prior_db"),
+        F.sum("line_count").cast("bigint").alias("line_count"),
+        F.flatten(F.collect_list("_lines")).alias("_lines"),
+    )
+    grouped = whole.unionByName(merged)
     arr = F.array_sort(F.col("_lines"))
     qt = _first(arr, ("qt",))["line"]
     set_line = _first(arr, ("set",))
