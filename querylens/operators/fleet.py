@@ -78,7 +78,7 @@ def load_counters(status_counters: DataFrame, statement_counters: DataFrame) ->
         "collection_id", F.lit("statement").alias("source"), F.lower("event_name").alias("name"),
         F.col("count_star").cast("decimal(20,0)").alias("value"))
     return status.unionByName(stmt).groupBy("collection_id", "source", "name").agg(
-        F.sum("value").cast("decimal(20,0)").alias("value"))
+        F.sum("value").try_cast("decimal(20,0)").alias("value"))
 
 
 def _beyond_uint64(digits: Column) -> Column:

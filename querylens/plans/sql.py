@@ -206,3 +206,337 @@ SELECT major_version, flavor, count(*) AS collections, count(DISTINCT host) AS s
        coalesce(major_version IN ('5.6', '5.7', '8.0', '10.4', '10.5', '10.6'), false) AS supported
 FROM j GROUP BY 1, 2
 """
+
+
+# Settings resolved per name (largest non-NULL value), and the profile columns.
+_SETTINGS = r"""
+v AS (
+  SELECT collection_id, lower(regexp_replace(variable_name, '[ \t]', '', 'g')) AS name, max(variable_value) AS value
+  FROM server_variables GROUP BY 1, 2
+),
+pv AS (
+  SELECT collection_id,
+         max(CASE WHEN name = 'version' THEN value END) AS version,
+         max(CASE WHEN name = 'innodb_version' THEN value END) AS innodb_version
+  FROM v GROUP BY 1
+),
+q AS (
+  SELECT collection_id, version,
+         CASE WHEN innodb_version IS NULL THEN NULL
+              WHEN length(innodb_version) - length(replace(innodb_version, '.', '')) >= 2
+                THEN split_part(innodb_version, '.', 1) || '.' || split_part(innodb_version, '.', 2)
+              ELSE innodb_version END AS major_version,
+         coalesce(contains(lower(version), 'mariadb'), false) AS mariadb
+  FROM pv
+)
+"""
+
+MISSING_VARIABLES = "WITH " + _SETTINGS + r""",
+persist AS (SELECT collection_id, max(CASE WHEN name = 'innodb_stats_persistent' THEN value END) AS pval FROM v GROUP BY 1),
+spec(name, severity, rule) AS (VALUES
+  ('version', 'error', 'always'), ('innodb_version', 'error', 'always'),
+  ('innodb_stats_on_metadata', 'error', 'always'), ('tmp_table_size', 'error', 'always'),
+  ('max_heap_table_size', 'error', 'always'), ('sort_buffer_size', 'error', 'always'),
+  ('join_buffer_size', 'error', 'always'), ('max_sort_length', 'error', 'always'),
+  ('innodb_stats_persistent', 'error', 'always'), ('innodb_stats_auto_recalc', 'error', 'always'),
+  ('innodb_stats_include_delete_marked', 'error', 'always'), ('innodb_stats_method', 'error', 'always'),
+  ('innodb_stats_persistent_sample_pages', 'error', 'always'),
+  ('innodb_stats_transient_sample_pages', 'error', 'always'), ('optimizer_switch', 'error', 'always'),
+  ('long_query_time', 'error', 'always'), ('min_examined_row_limit', 'error', 'always'),
+  ('log_output', 'error', 'always'), ('slow_query_log_file', 'error', 'always'),
+  ('transaction_isolation', 'error', 'is80'), ('tx_isolation', 'error', 'not80'),
+  ('innodb_stats_traditional', 'error', 'mariadb_transient'), ('use_stat_tables', 'error', 'mariadb_transient'),
+  ('query_cache_type', 'warning', 'always'), ('query_cache_size', 'warning', 'always'),
+  ('query_cache_limit', 'warning', 'always'), ('innodb_stats_sample_pages', 'warning', 'always'),
+  ('slow_query_log', 'warning', 'always'), ('log_slow_admin_statements', 'warning', 'always'),
+  ('log_slow_slave_statements', 'warning', 'always'), ('show_compatibility_56', 'warning', 'is57')
+),
+need AS (
+  SELECT q.collection_id, spec.name, spec.severity
+  FROM q JOIN persist USING (collection_id) CROSS JOIN spec
+  WHERE spec.rule = 'always'
+     OR (spec.rule = 'is80' AND coalesce(q.major_version = '8.0', false))
+     OR (spec.rule = 'not80' AND NOT coalesce(q.major_version = '8.0', false))
+     OR (spec.rule = 'is57' AND coalesce(q.major_version = '5.7', false))
+     OR (spec.rule = 'mariadb_transient' AND q.mariadb AND NOT coalesce(upper(persist.pval) IN ('1', 'ON'), false))
+)
+SELECT collection_id, name AS variable_name, severity FROM need
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.collection_id = need.collection_id AND v.name = need.name
+                  AND v.value IS NOT NULL)
+"""
+
+STATS_CONF_REPORT = "WITH " + _SETTINGS + r""",
+spec(position, name, is_flag, extra) AS (VALUES
+  (1, 'innodb_stats_persistent', true, false), (2, 'innodb_stats_auto_recalc', true, false),
+  (3, 'innodb_stats_include_delete_marked', true, false), (4, 'innodb_stats_method', false, false),
+  (5, 'innodb_stats_on_metadata', true, false), (6, 'innodb_stats_persistent_sample_pages', false, false),
+  (7, 'innodb_stats_sample_pages', false, false), (8, 'innodb_stats_transient_sample_pages', false, false),
+  (9, 'innodb_stats_traditional', true, true), (10, 'use_stat_tables', false, true)
+),
+persist AS (SELECT collection_id, max(CASE WHEN name = 'innodb_stats_persistent' THEN value END) AS pval FROM v GROUP BY 1)
+SELECT q.collection_id, CAST(spec.position AS INTEGER) AS position, spec.name,
+       CASE WHEN spec.is_flag AND upper(v.value) = 'ON' THEN '1'
+            WHEN spec.is_flag AND upper(v.value) = 'OFF' THEN '0' ELSE v.value END AS value
+FROM q JOIN persist USING (collection_id) CROSS JOIN spec
+LEFT JOIN v ON v.collection_id = q.collection_id AND v.name = spec.name
+WHERE NOT spec.extra OR (q.mariadb AND NOT coalesce(upper(persist.pval) IN ('1', 'ON'), false))
+"""
+
+SLOW_LOG_SETTINGS = "WITH " + _SETTINGS + r""",
+w AS (
+  SELECT collection_id,
+    max(CASE WHEN name = 'slow_query_log' THEN value END) AS sql_log,
+    regexp_replace(max(CASE WHEN name = 'long_query_time' THEN value END), '^[ \t]+|[ \t]+$', '', 'g') AS lqt,
+    max(CASE WHEN name = 'log_slow_admin_statements' THEN value END) AS adm,
+    max(CASE WHEN name = 'log_slow_slave_statements' THEN value END) AS slv,
+    regexp_replace(max(CASE WHEN name = 'min_examined_row_limit' THEN value END), '^[ \t]+|[ \t]+$', '', 'g') AS mer,
+    max(CASE WHEN name = 'log_output' THEN value END) AS log_output,
+    max(CASE WHEN name = 'slow_query_log_file' THEN value END) AS slow_query_log_file
+  FROM v GROUP BY 1
+),
+f AS (
+  SELECT *,
+    upper(regexp_replace(sql_log, '^[ \t]+|[ \t]+$', '', 'g')) AS f_log,
+    upper(regexp_replace(adm, '^[ \t]+|[ \t]+$', '', 'g')) AS f_adm,
+    upper(regexp_replace(slv, '^[ \t]+|[ \t]+$', '', 'g')) AS f_slv
+  FROM w
+)
+SELECT collection_id,
+  CASE WHEN f_log IN ('1', 'ON') THEN true WHEN f_log IN ('0', 'OFF') THEN false END AS slow_query_log,
+  NOT coalesce(sql_log IN ('1', 'ON'), false) AS log_off_warning,
+  CASE WHEN regexp_matches(lqt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+       THEN CAST(round(CAST(lqt AS DECIMAL(30, 12)) * 1000000) AS BIGINT) END AS long_query_time_us,
+  CASE WHEN f_adm IN ('1', 'ON') THEN true WHEN f_adm IN ('0', 'OFF') THEN false END AS log_slow_admin_statements,
+  CASE WHEN f_slv IN ('1', 'ON') THEN true WHEN f_slv IN ('0', 'OFF') THEN false END AS log_slow_slave_statements,
+  CASE WHEN regexp_matches(mer, '^[+-]?[0-9]+$') THEN TRY_CAST(mer AS BIGINT) END AS min_examined_row_limit,
+  log_output, slow_query_log_file
+FROM f
+"""
+
+COST_MODEL_REPORT = "WITH " + _SETTINGS + r""",
+d AS (SELECT DISTINCT * FROM cost_constants)
+SELECT q.collection_id, d.cost_table, d.engine_name, d.device_type, d.cost_name, d.cost_value, d.default_value,
+       coalesce(d.cost_value, d.default_value) AS effective_value, CAST(NULL AS VARCHAR) AS note
+FROM q JOIN d USING (collection_id)
+WHERE (q.mariadb AND d.cost_table = 'optimizer_costs')
+   OR (NOT q.mariadb AND NOT coalesce(q.major_version = '5.6', false) AND d.cost_table IN ('server_cost', 'engine_cost'))
+UNION ALL
+SELECT collection_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'MySQL 5.6 does not support cost tables'
+FROM q WHERE NOT mariadb AND coalesce(major_version = '5.6', false)
+"""
+
+LOAD_COUNTERS = r"""
+WITH u AS (
+  SELECT collection_id, 'status' AS source,
+         lower(regexp_replace(variable_name, '^[ \t]+|[ \t]+$', '', 'g')) AS name,
+         CASE WHEN regexp_matches(regexp_replace(variable_value, '^[ \t]+|[ \t]+$', '', 'g'), '^[0-9]{1,20}$')
+              THEN CAST(regexp_replace(variable_value, '^[ \t]+|[ \t]+$', '', 'g') AS DECIMAL(20, 0)) END AS value
+  FROM (SELECT DISTINCT * FROM status_counters)
+  UNION ALL
+  SELECT collection_id, 'statement', lower(event_name), count_star FROM (SELECT DISTINCT * FROM statement_counters)
+)
+SELECT collection_id, source, name, CAST(sum(value) AS DECIMAL(20, 0)) AS value FROM u GROUP BY 1, 2, 3
+"""
+
+COUNTER_VALIDATION = r"""
+WITH u AS (
+  SELECT collection_id, 'status' AS source, lower(regexp_replace(variable_name, '^[ \t]+|[ \t]+$', '', 'g')) AS name,
+         variable_value AS raw
+  FROM (SELECT DISTINCT * FROM status_counters)
+  UNION ALL
+  SELECT collection_id, 'statement', lower(event_name), CAST(count_star AS VARCHAR)
+  FROM (SELECT DISTINCT * FROM statement_counters)
+),
+t AS (SELECT *, regexp_replace(raw, '^[ \t]+|[ \t]+$', '', 'g') AS tv FROM u),
+g AS (
+  SELECT collection_id, source, name, count(DISTINCT raw) AS value_count,
+         bool_or(source = 'status' AND NOT regexp_matches(tv, '^[0-9]+$')) AS nan,
+         bool_or(regexp_matches(tv, '^[0-9]+$') AND (length(ltrim(tv, '0')) > 20
+                 OR (length(ltrim(tv, '0')) = 20 AND ltrim(tv, '0') > '18446744073709551615'))) AS oor
+  FROM t GROUP BY 1, 2, 3
+)
+SELECT collection_id, source, name, problem, value_count FROM (
+  SELECT *, 'not_a_number' AS problem FROM g WHERE nan
+  UNION ALL SELECT *, 'out_of_range' FROM g WHERE oor
+  UNION ALL SELECT *, 'conflict' FROM g WHERE value_count >= 2
+)
+"""
+
+# Literal extraction: single-quoted values anywhere, double-quoted values in
+# condition payloads; the shape rule as plain SQL.
+_LITERALS = r"""
+d AS (SELECT DISTINCT collection_id, file_name, line_no, line FROM plan_lines),
+qe AS (
+  SELECT collection_id, file_name, line_no,
+         list_filter(regexp_extract_all(line, '''((?:[^''\\]|\\.|'''')*)''', 1), lambda x: x <> '') AS vals
+  FROM d
+),
+pay AS (
+  SELECT collection_id, file_name, line_no,
+         regexp_replace(regexp_replace(regexp_extract(line, '^[^:]*:(.*)$', 1), '^[ \t]+|[ \t]+$', '', 'g'), ',$', '') AS p
+  FROM d
+  WHERE contains(line, ':') AND (contains(line, 'attached_condition') OR contains(line, 'Message:')
+     OR contains(line, 'expanded_query') OR contains(line, 'original_condition')
+     OR contains(line, 'resulting_condition') OR contains(line, 'attached')
+     OR contains(line, 'constant_condition_in_bnl'))
+),
+ce AS (
+  SELECT collection_id, file_name, line_no,
+         list_filter(regexp_extract_all(replace(CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+                                                     THEN substr(p, 2, length(p) - 2) ELSE p END, '\"', '"'),
+                                        '"([^"]*)"', 1), lambda x: x <> '') AS vals
+  FROM pay
+),
+qo AS (SELECT collection_id, file_name, line_no, vals, unnest(range(1, len(vals) + 1)) AS i FROM qe),
+co AS (SELECT collection_id, file_name, line_no, vals, unnest(range(1, len(vals) + 1)) AS i FROM ce),
+occ AS (
+  SELECT collection_id, file_name, line_no, CAST(i AS INTEGER) AS occurrence, vals[i] AS value FROM qo
+  UNION ALL
+  SELECT collection_id, file_name, line_no, CAST(i AS INTEGER) AS occurrence, vals[i] AS value FROM co
+)
+"""
+
+_SHAPE = r"""
+CASE WHEN regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date' ELSE
+  (CASE WHEN left(value, 1) IN ('%', '_') THEN left(value, 1) ELSE '' END)
+  || (CASE WHEN regexp_matches(value, '^[0-9]+$') THEN 'intfloat'
+           WHEN regexp_matches(value, '^[0-9.,]+$') THEN 'float' ELSE 'alpha' END)
+  || (CASE WHEN contains(CASE WHEN length(value) > 2 THEN substr(value, 2, length(value) - 2) ELSE '' END, '%')
+           THEN '-perc' ELSE '' END)
+  || (CASE WHEN contains(CASE WHEN length(value) > 2 THEN substr(value, 2, length(value) - 2) ELSE '' END, '_')
+           THEN '-unders' ELSE '' END)
+  || (CASE WHEN right(value, 1) IN ('%', '_') THEN right(value, 1) ELSE '' END)
+END
+"""
+
+QUOTED_LITERALS = "WITH " + _LITERALS + r"""
+SELECT collection_id, file_name, line_no, CAST(i AS INTEGER) AS occurrence, vals[i] AS value FROM qo
+"""
+
+CONDITION_LITERALS = "WITH " + _LITERALS + r"""
+SELECT collection_id, file_name, line_no, CAST(i AS INTEGER) AS occurrence, vals[i] AS value FROM co
+"""
+
+LITERAL_DICTIONARY = "WITH " + _LITERALS + """
+SELECT collection_id, value, """ + _SHAPE + """ AS shape FROM (SELECT DISTINCT collection_id, value FROM occ)
+"""
+
+LITERAL_SHAPES = "WITH " + _LITERALS + """
+SELECT value, """ + _SHAPE + """ AS shape FROM (SELECT DISTINCT value FROM occ)
+"""
+
+LITERAL_SHAPE_CENSUS = "WITH " + _LITERALS + """
+SELECT collection_id, shape, count(*) AS occurrences, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT file_name) AS files
+FROM (SELECT *, """ + _SHAPE + """ AS shape FROM occ) GROUP BY 1, 2
+"""
+
+SERVER_RESTARTS_IN_LOGS = r"""
+WITH d AS (SELECT DISTINCT collection_id, file_path, line_no, line FROM slow_log_lines),
+h AS (SELECT collection_id, file_path, min(line_no) AS first_hash FROM d WHERE starts_with(line, '# ') GROUP BY 1, 2)
+SELECT d.collection_id, d.file_path, d.line_no, trim(regexp_extract(d.line, ', Version: ([^ (]*)', 1)) AS banner_version
+FROM d JOIN h USING (collection_id, file_path)
+WHERE contains(d.line, ', Version: ') AND ends_with(d.line, 'started with:') AND d.line_no > h.first_hash
+"""
+
+FULL_SCAN_PLAN_TABLES = r"""
+WITH d AS (SELECT DISTINCT collection_id, file_name, line_no, line FROM plan_lines),
+s AS (
+  SELECT *, max(CASE WHEN regexp_matches(line, '"table_name":\s*"([^"]*)"') THEN line_no END)
+              OVER (PARTITION BY collection_id, file_name ORDER BY line_no
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span
+  FROM d
+),
+t AS (
+  SELECT collection_id, file_name, line_no AS span, regexp_extract(line, '"table_name":\s*"([^"]*)"', 1) AS table_name
+  FROM d WHERE regexp_matches(line, '"table_name":\s*"([^"]*)"')
+),
+g AS (
+  SELECT collection_id, file_name, span, bool_or(contains(line, '"access_type": "ALL"')) AS full_scan,
+         max(TRY_CAST(CASE WHEN regexp_matches(line, '"rows_examined_per_scan":\s*([0-9]+)')
+                      THEN regexp_extract(line, '"rows_examined_per_scan":\s*([0-9]+)', 1) END AS BIGINT)) AS n
+  FROM s WHERE span IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT g.collection_id, t.table_name, count(DISTINCT g.file_name) AS plans, max(g.n) AS max_rows_per_scan
+FROM g JOIN t USING (collection_id, file_name, span) WHERE g.full_scan GROUP BY 1, 2
+"""
+
+_LATEST = """
+hosts AS (SELECT collection_id, lower(trim(server_host)) AS host, collected_at, status FROM collections)
+"""
+
+CONFIG_DRIFT = "WITH " + _SETTINGS + "," + _LATEST + r""",
+latest AS (
+  SELECT collection_id FROM (
+    SELECT collection_id, row_number() OVER (PARTITION BY host ORDER BY collected_at DESC, collection_id DESC) AS rn
+    FROM hosts WHERE collection_id IN (SELECT collection_id FROM v)) WHERE rn = 1
+),
+r AS (
+  SELECT q.major_version, v.name,
+         CASE WHEN upper(v.value) = 'ON' THEN '1' WHEN upper(v.value) = 'OFF' THEN '0' ELSE v.value END AS value
+  FROM v JOIN latest USING (collection_id) JOIN q USING (collection_id)
+  WHERE v.name NOT IN ('version', 'innodb_version', 'hostname', 'server_id', 'slow_query_log_file', 'datadir')
+),
+n AS (SELECT major_version, name, value, count(*) AS n FROM r GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY major_version, name) AS servers,
+         row_number() OVER (PARTITION BY major_version, name ORDER BY n DESC, value IS NULL, value) AS rk
+  FROM n
+)
+SELECT major_version, name, CAST(servers AS BIGINT) AS servers, value AS modal_value,
+       CAST(servers - n AS BIGINT) AS deviating
+FROM ranked WHERE rk = 1
+"""
+
+OPTIMIZER_FLAG_DRIFT = "WITH " + _SETTINGS + "," + _LATEST + r""",
+sw AS (SELECT collection_id, max(CASE WHEN name = 'optimizer_switch' THEN value END) AS sw FROM v GROUP BY 1),
+c AS (
+  SELECT sw.collection_id, h.host, h.collected_at, sw.sw, q.major_version
+  FROM sw JOIN hosts h USING (collection_id) JOIN q USING (collection_id) WHERE sw.sw IS NOT NULL
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY host ORDER BY collected_at DESC, collection_id DESC) AS rn
+                 FROM c) WHERE rn = 1
+),
+pieces AS (
+  SELECT collection_id, major_version, unnest(string_split(sw, ',')) AS piece,
+         unnest(range(1, len(string_split(sw, ',')) + 1)) AS pos
+  FROM latest
+),
+f AS (
+  SELECT collection_id, major_version, pos, lower(trim(split_part(piece, '=', 1))) AS flag,
+         lower(trim(substr(piece, strpos(piece, '=') + 1))) AS state
+  FROM pieces WHERE strpos(piece, '=') > 0
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY collection_id, flag ORDER BY pos DESC) AS rn FROM f)
+  WHERE rn = 1
+)
+SELECT major_version, flag, count(*) FILTER (WHERE state = 'on') AS servers_on,
+       count(*) FILTER (WHERE state = 'off') AS servers_off,
+       count(*) FILTER (WHERE state NOT IN ('on', 'off')) AS servers_other
+FROM last GROUP BY 1, 2
+"""
+
+CONFIG_CHANGES = "WITH " + _SETTINGS + "," + _LATEST + r""",
+vn AS (
+  SELECT collection_id, name,
+         CASE WHEN upper(value) = 'ON' THEN '1' WHEN upper(value) = 'OFF' THEN '0' ELSE value END AS value
+  FROM v
+),
+pairs AS (
+  SELECT host, collection_id,
+         lag(collection_id) OVER (PARTITION BY host ORDER BY collected_at, collection_id) AS previous_collection_id
+  FROM hosts WHERE status <> 'failed' AND collection_id IN (SELECT collection_id FROM v)
+),
+names AS (
+  SELECT DISTINCT p.host, p.collection_id, p.previous_collection_id, x.name
+  FROM pairs p JOIN vn x ON x.collection_id = p.collection_id OR x.collection_id = p.previous_collection_id
+  WHERE p.previous_collection_id IS NOT NULL
+)
+SELECT n.host, n.collection_id, n.previous_collection_id, n.name, o.value AS old_value, w.value AS new_value
+FROM names n
+LEFT JOIN vn o ON o.collection_id = n.previous_collection_id AND o.name = n.name
+LEFT JOIN vn w ON w.collection_id = n.collection_id AND w.name = n.name
+WHERE o.value IS DISTINCT FROM w.value
+"""

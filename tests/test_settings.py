@@ -90,6 +90,22 @@ SQL_QUERIES = {
     "load_plan_text": (queries.load_plan_text, sql.LOAD_PLAN_TEXT),
     "load_slow_log_table": (queries.load_slow_log_table, sql.LOAD_SLOW_LOG_TABLE),
     "fleet_version_census": (queries.fleet_version_census, sql.FLEET_VERSION_CENSUS),
+    "missing_variables": (queries.missing_variables, sql.MISSING_VARIABLES),
+    "stats_conf_report": (queries.stats_conf_report, sql.STATS_CONF_REPORT),
+    "slow_log_settings": (queries.slow_log_settings, sql.SLOW_LOG_SETTINGS),
+    "cost_model_report": (queries.cost_model_report, sql.COST_MODEL_REPORT),
+    "load_counters": (queries.load_counters, sql.LOAD_COUNTERS),
+    "counter_validation": (queries.counter_validation, sql.COUNTER_VALIDATION),
+    "quoted_literals": (queries.quoted_literals, sql.QUOTED_LITERALS),
+    "condition_literals": (queries.condition_literals, sql.CONDITION_LITERALS),
+    "literal_dictionary": (queries.literal_dictionary, sql.LITERAL_DICTIONARY),
+    "literal_shapes": (queries.literal_shapes, sql.LITERAL_SHAPES),
+    "literal_shape_census": (queries.literal_shape_census, sql.LITERAL_SHAPE_CENSUS),
+    "server_restarts_in_logs": (queries.server_restarts_in_logs, sql.SERVER_RESTARTS_IN_LOGS),
+    "full_scan_plan_tables": (queries.full_scan_plan_tables, sql.FULL_SCAN_PLAN_TABLES),
+    "config_drift": (queries.config_drift, sql.CONFIG_DRIFT),
+    "optimizer_flag_drift": (queries.optimizer_flag_drift, sql.OPTIMIZER_FLAG_DRIFT),
+    "config_changes": (queries.config_changes, sql.CONFIG_CHANGES),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
