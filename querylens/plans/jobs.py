@@ -226,19 +226,19 @@ def plan_masking_job(spark: SparkSession, root: str, out: str | None = None) ->
     r = Review(spark, root)
     path = _out(spark, out, "masking")
     masked = r.masked.join(r.publishable, "collection_id", "left_semi")
-    sinks.write_partitioned(masked, f"{path}/shared/masked_plans")
+    sinks.write_partitioned(masked, f"{path}/shared/mask_plan_literals")
     r.all_issues.write.mode("overwrite").parquet(f"{path}/issues")
     return masked
 
 
-# Shareable parts of the bundle; raw statements, worklists, samples and
-# unmasked plans are never among them.
+# Raw statements, worklists, samples and unmasked plans are never bundle parts.
 def bundle_parts(r: Review) -> dict[str, DataFrame]:
+    """Shareable tables of the bundle, each named for the query it holds."""
     reports = r.reports()
     return {
-        "general_info": reports.where(F.col("report") == "general_info").drop("report"),
-        "stats_conf": reports.where(F.col("report") == "stats_conf").drop("report"),
-        "optimizer_switch": reports.where(F.col("report") == "optimizer_switch").drop("report"),
+        "general_info_report": reports.where(F.col("report") == "general_info").drop("report"),
+        "stats_conf_report": reports.where(F.col("report") == "stats_conf").drop("report"),
+        "optimizer_switch_report": reports.where(F.col("report") == "optimizer_switch").drop("report"),
         "query_digest": r.digest.drop("db_list"),
         "table_references": r.table_refs,
         "schema_info": r.schema_info,
@@ -246,8 +246,8 @@ def bundle_parts(r: Review) -> dict[str, DataFrame]:
         "stats_sampling": servers.stats_sampling_rows(r.profile),
         "slow_log_settings": r.log_settings,
         "health_metrics": r.health_metrics,
-        "masked_plans": r.masked,
-        "issues": r.all_issues,
+        "mask_plan_literals": r.masked,
+        "issues_report": r.all_issues,
     }
 
 

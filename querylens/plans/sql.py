@@ -540,3 +540,125 @@ LEFT JOIN vn o ON o.collection_id = n.previous_collection_id AND o.name = n.name
 LEFT JOIN vn w ON w.collection_id = n.collection_id AND w.name = n.name
 WHERE o.value IS DISTINCT FROM w.value
 """
+
+
+# Text-log records: each line's record start and carried database, from
+# window functions over the whole file (a statement of the result; the Spark
+# job computes the same per block).
+_FILE_EVENTS = r"""
+d AS (SELECT DISTINCT collection_id, file_path, line_no, line FROM slow_log_lines),
+k AS (
+  SELECT *, CASE
+    WHEN starts_with(line, '# User@Host: ') THEN 'uh'
+    WHEN starts_with(line, '# Time:') THEN 'time'
+    WHEN starts_with(line, '# Query_time:') THEN 'qt'
+    WHEN starts_with(line, '# administrator command:') THEN 'admin'
+    WHEN starts_with(line, '# ') THEN 'hdr'
+    WHEN (contains(line, ', Version: ') AND contains(line, 'started with:')) OR starts_with(line, 'Tcp port:')
+         OR regexp_matches(line, '^Time\s+Id') THEN 'banner'
+    WHEN regexp_matches(line, '(?i)^use\s+(\S+?)\s*;\s*$') THEN 'use'
+    WHEN regexp_matches(line, '^SET timestamp=([0-9]+);') THEN 'set'
+    ELSE 'text' END AS kind
+  FROM d
+),
+rl AS (
+  SELECT *,
+    last_value(CASE WHEN kind = 'uh' THEN line_no WHEN kind IN ('time', 'banner') THEN -line_no END IGNORE NULLS)
+      OVER w AS rec,
+    last_value(CASE WHEN kind = 'use' THEN regexp_extract(line, '(?i)^use\s+(\S+?)\s*;\s*$', 1)
+                    WHEN kind = 'hdr' AND regexp_extract(line, '(?:^|\s)Schema: (\S+)', 1) <> ''
+                      THEN regexp_extract(line, '(?:^|\s)Schema: (\S+)', 1)
+                    WHEN kind = 'banner' THEN '' END IGNORE NULLS) OVER w AS prior_db
+  FROM k
+  WINDOW w AS (PARTITION BY collection_id, file_path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+r1 AS (
+  SELECT collection_id, file_path, rec AS line_no, count(*) AS line_count,
+    max(CASE WHEN kind = 'uh' THEN line END) AS uh,
+    max(CASE WHEN kind = 'uh' THEN prior_db END) AS pdb,
+    arg_min(line, line_no) FILTER (WHERE kind = 'qt') AS qt,
+    min(line_no) FILTER (WHERE kind = 'set') AS set_no,
+    arg_min(line, line_no) FILTER (WHERE kind = 'set') AS set_line,
+    max(line_no) FILTER (WHERE kind IN ('qt', 'hdr', 'use')) AS last_head,
+    arg_max(regexp_extract(line, '(?:^|\s)Schema: (\S+)', 1), line_no)
+      FILTER (WHERE kind = 'hdr' AND regexp_matches(line, '(?:^|\s)Schema: (\S+)')) AS schema_db
+  FROM rl WHERE rec > 0 GROUP BY 1, 2, 3
+),
+r2 AS (SELECT *, coalesce(set_no, greatest(line_no, coalesce(last_head, line_no))) AS head_end FROM r1),
+body AS (
+  SELECT r2.collection_id, r2.file_path, r2.line_no,
+    string_agg(CASE WHEN l.kind = 'admin' THEN substr(l.line, 3) ELSE l.line END, chr(10) ORDER BY l.line_no)
+      FILTER (WHERE l.line_no > r2.head_end) AS stmt,
+    count(*) FILTER (WHERE l.line_no > r2.head_end) AS n_stmt,
+    arg_max(regexp_extract(l.line, '(?i)^use\s+(\S+?)\s*;\s*$', 1), l.line_no)
+      FILTER (WHERE l.kind = 'use' AND l.line_no <= r2.head_end) AS own_use
+  FROM r2 JOIN rl l ON l.collection_id = r2.collection_id AND l.file_path = r2.file_path
+                   AND l.rec = r2.line_no AND l.kind <> 'uh'
+  GROUP BY 1, 2, 3
+),
+records AS (
+  SELECT r2.*, body.stmt, coalesce(body.n_stmt, 0) AS n_stmt, body.own_use
+  FROM r2 LEFT JOIN body USING (collection_id, file_path, line_no)
+),
+file_events AS (
+  SELECT collection_id, file_path, line_no,
+    CASE WHEN regexp_extract(set_line, '^SET timestamp=([0-9]+);', 1) <> ''
+         THEN to_timestamp(CAST(regexp_extract(set_line, '^SET timestamp=([0-9]+);', 1) AS BIGINT)) END AS start_time,
+    regexp_extract(uh, '^# User@Host: ([^\[]*)', 1) AS user_name,
+    TRY_CAST(regexp_extract(uh, 'Id:\s*([0-9]+)', 1) AS BIGINT) AS thread_id,
+    CAST(CAST(NULLIF(regexp_extract(qt, 'Query_time:\s*([0-9]+(?:\.[0-9]+)?)', 1), '') AS DECIMAL(30, 6)) * 1000000 AS BIGINT) AS query_time_us,
+    CAST(CAST(NULLIF(regexp_extract(qt, 'Lock_time:\s*([0-9]+(?:\.[0-9]+)?)', 1), '') AS DECIMAL(30, 6)) * 1000000 AS BIGINT) AS lock_time_us,
+    TRY_CAST(NULLIF(regexp_extract(qt, 'Rows_sent:\s*([0-9]+)', 1), '') AS BIGINT) AS rows_sent,
+    TRY_CAST(NULLIF(regexp_extract(qt, 'Rows_examined:\s*([0-9]+)', 1), '') AS BIGINT) AS rows_examined,
+    coalesce(own_use, NULLIF(schema_db, ''), NULLIF(pdb, '')) AS db,
+    regexp_replace(stmt, ';$', '') AS sql_text
+  FROM records WHERE qt IS NOT NULL AND n_stmt > 0
+),
+table_events AS (
+""" + LOAD_SLOW_LOG_TABLE.replace("WITH d AS (SELECT DISTINCT * FROM slow_log_rows)",
+                                  "SELECT * FROM (WITH d AS (SELECT DISTINCT * FROM slow_log_rows)") + r""")
+),
+events AS (
+  SELECT collection_id, 'file' AS source, file_path, line_no, start_time, user_name, thread_id, query_time_us,
+         lock_time_us, rows_sent, rows_examined, db, sql_text FROM file_events
+  UNION ALL
+  SELECT collection_id, 'table', CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), start_time, user_name, thread_id,
+         query_time_us, lock_time_us, rows_sent, rows_examined, db, sql_text FROM table_events
+)
+"""
+
+PARSE_SLOW_LOG_TEXT = "WITH " + _FILE_EVENTS + """
+SELECT * FROM file_events
+"""
+
+SLOW_EVENTS_UNIFIED = "WITH " + _FILE_EVENTS + """
+SELECT * FROM events
+"""
+
+HOURLY_SLOW_LOAD = "WITH " + _FILE_EVENTS + """
+SELECT collection_id, to_timestamp(CAST(floor(epoch(start_time) / 3600) * 3600 AS BIGINT)) AS hour,
+       count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us, max(query_time_us) AS max_time_us,
+       count(DISTINCT user_name) AS users
+FROM events WHERE start_time IS NOT NULL GROUP BY 1, 2
+"""
+
+EMPTY_DIGESTS = "WITH " + _FILE_EVENTS + """
+SELECT collection_id, 'empty_digest' AS code, 'error' AS severity FROM collections
+WHERE status <> 'failed' AND collection_id NOT IN (SELECT collection_id FROM events)
+"""
+
+BELOW_THRESHOLD_EVENTS = "WITH " + _FILE_EVENTS + r""",
+lqt AS (
+  SELECT collection_id,
+         regexp_replace(max(variable_value), '^[ \t]+|[ \t]+$', '', 'g') AS v
+  FROM server_variables WHERE lower(regexp_replace(variable_name, '[ \t]', '', 'g')) = 'long_query_time' GROUP BY 1
+),
+t AS (
+  SELECT collection_id, CAST(round(CAST(v AS DECIMAL(30, 12)) * 1000000) AS BIGINT) AS threshold_us FROM lqt
+  WHERE regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+)
+SELECT e.collection_id, t.threshold_us, count(*) AS events,
+       count(*) FILTER (WHERE e.query_time_us < t.threshold_us) AS below,
+       count(*) FILTER (WHERE e.query_time_us < t.threshold_us) / count(*) AS below_share
+FROM events e JOIN t USING (collection_id) GROUP BY 1, 2
+"""

@@ -106,6 +106,11 @@ SQL_QUERIES = {
     "config_drift": (queries.config_drift, sql.CONFIG_DRIFT),
     "optimizer_flag_drift": (queries.optimizer_flag_drift, sql.OPTIMIZER_FLAG_DRIFT),
     "config_changes": (queries.config_changes, sql.CONFIG_CHANGES),
+    "parse_slow_log_text": (queries.parse_slow_log_text, sql.PARSE_SLOW_LOG_TEXT),
+    "slow_events_unified": (queries.slow_events_unified, sql.SLOW_EVENTS_UNIFIED),
+    "hourly_slow_load": (queries.hourly_slow_load, sql.HOURLY_SLOW_LOAD),
+    "empty_digests": (queries.empty_digests, sql.EMPTY_DIGESTS),
+    "below_threshold_events": (queries.below_threshold_events, sql.BELOW_THRESHOLD_EVENTS),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")

@@ -95,7 +95,7 @@ def test_report_csv_round_trip(spark, data_dir, scratch):
 def test_bundle_never_holds_raw_statements(spark, data_dir, scratch):
     out = jobs.review_bundle_publish(spark, f"{data_dir}/sf0.001", scratch)
     parts = {x["part"] for x in rows(out)}
-    assert "explain_worklist" not in parts and "masked_plans" in parts
+    assert "explain_worklist" not in parts and "mask_plan_literals" in parts
     for part in os.listdir(scratch):
         cols = spark.read.parquet(os.path.join(scratch, part)).columns
         assert "sql_text" not in cols and "db_list" not in cols
