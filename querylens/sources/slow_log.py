@@ -93,12 +93,13 @@ def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES,
     return carry_forward(lines, FILE_KEYS, "line_no", {k: v for k, v in values.items() if k in state})
 
 
-def _first(arr: Column, kinds: tuple[str, ...]) -> Column:
-    return F.get(F.filter(arr, lambda x: x["kind"].isin(*kinds)), 0)
+def _first_of(cond: Column) -> Column:
+    """The (line_no, line) of the first line meeting ``cond``, as an aggregate."""
+    return F.min(F.when(cond, F.struct("line_no", "line")))
 
 
-def _last(arr: Column, kinds: tuple[str, ...]) -> Column:
-    return F.get(F.reverse(F.filter(arr, lambda x: x["kind"].isin(*kinds))), 0)
+def _last_of(cond: Column) -> Column:
+    return F.max(F.when(cond, F.struct("line_no", "line")))
 
 
 def log_records(structure: DataFrame) -> DataFrame:
@@ -108,41 +109,49 @@ def log_records(structure: DataFrame) -> DataFrame:
     within their block without a shuffle. Only partial records that may cross
     a block border (each block's last record, and continuations of a record
     started in an earlier block; at most two per block) are shuffled by
-    (file, record) and merged.
+    (file, record) and merged. Header fields are picked by conditional
+    min/max aggregates (generated code); only the statement text needs the
+    record's lines as an array.
     """
+    kind, line = F.col("kind"), F.col("line")
     in_rec = structure.where(F.col("rec") > 0)
     partial = in_rec.groupBy(*FILE_KEYS, BLOCK, "_blk_first", F.col("rec").alias("line_no")).agg(
-        F.max(F.when(F.col("kind") == "uh", F.col("line"))).alias("_uh"),
-        F.max(F.when(F.col("kind") == "uh", F.col("prior_db"))).alias("_prior_db"),
+        F.max(F.when(kind == "uh", line)).alias("_uh"),
+        F.max(F.when(kind == "uh", F.col("prior_db"))).alias("_prior_db"),
         F.count(F.lit(1)).alias("line_count"),
-        F.collect_list(F.when(F.col("kind") != "uh", F.struct("line_no", "kind", "line"))).alias("_lines"),
+        _first_of(kind == "qt").alias("_qt"),
+        _first_of(kind == "set").alias("_set"),
+        F.max(F.when(kind.isin("qt", "hdr", "use"), F.col("line_no"))).alias("_last_head"),
+        _last_of((kind == "hdr") & line.rlike(_SCHEMA)).alias("_schema"),
+        _last_of(kind == "use").alias("_use"),
+        F.collect_list(F.when(kind != "uh", F.struct("line_no", "kind", "line"))).alias("_lines"),
     )
     in_block = Window.partitionBy(*FILE_KEYS, BLOCK)
     spans = (F.col("line_no") < F.col("_blk_first")) | (F.col("line_no") == F.max("line_no").over(in_block))
     # Both the whole records and the border merge read the partials; keep them
     # once rather than recomputing the block windows for each.
     partial = partial.withColumn("_spans", spans).persist(StorageLevel.MEMORY_AND_DISK)
-    cols = [*FILE_KEYS, "line_no", "_uh", "_prior_db", "line_count", "_lines"]
+    cols = [*FILE_KEYS, "line_no", "_uh", "_prior_db", "line_count", "_qt", "_set", "_last_head", "_schema",
+            "_use", "_lines"]
     whole = partial.where(~F.col("_spans")).select(*cols)
     merged = partial.where(F.col("_spans")).groupBy(*FILE_KEYS, "line_no").agg(
         F.max("_uh").alias("_uh"), F.max("_prior_db").alias("_prior_db"),
         F.sum("line_count").cast("bigint").alias("line_count"),
+        F.min("_qt").alias("_qt"), F.min("_set").alias("_set"), F.max("_last_head").alias("_last_head"),
+        F.max("_schema").alias("_schema"), F.max("_use").alias("_use"),
         F.flatten(F.collect_list("_lines")).alias("_lines"),
     )
     grouped = whole.unionByName(merged)
-    arr = F.array_sort(F.col("_lines"))
-    qt = _first(arr, ("qt",))["line"]
-    set_line = _first(arr, ("set",))
-    head_end = F.coalesce(
-        set_line["line_no"],
-        F.aggregate(F.filter(arr, lambda x: x["kind"].isin("qt", "hdr", "use")),
-                    F.col("line_no"), lambda acc, x: F.greatest(acc, x["line_no"])),
-    )
-    stmt = F.filter(arr, lambda x: x["line_no"] > F.col("_head_end"))
-    own_use = F.get(F.reverse(F.filter(
-        arr, lambda x: (x["kind"] == "use") & (x["line_no"] <= F.col("_head_end")))), 0)["line"]
-    schema_line = F.get(F.reverse(F.filter(
-        arr, lambda x: (x["kind"] == "hdr") & x["line"].rlike(_SCHEMA))), 0)["line"]
+
+    head_end = F.coalesce(F.col("_set.line_no"), F.greatest(F.col("line_no"), F.col("_last_head")))
+    stmt = F.array_sort(F.filter(F.col("_lines"), lambda x: x["line_no"] > F.col("_head_end")))
+    # The last 'use' line is almost always a header; only a 'use' inside the
+    # statement (after SET) needs a look back through the lines.
+    own_use = F.when(F.col("_use.line_no") <= F.col("_head_end"), F.col("_use.line")).otherwise(
+        F.get(F.array_sort(F.filter(
+            F.col("_lines"), lambda x: (x["kind"] == "use") & (x["line_no"] <= F.col("_head_end")))),
+            F.size(F.filter(F.col("_lines"),
+                            lambda x: (x["kind"] == "use") & (x["line_no"] <= F.col("_head_end")))) - 1)["line"])
     text = F.array_join(
         F.transform(F.col("_stmt"), lambda x: F.when(x["kind"] == "admin", F.substring(x["line"], 3, 1 << 30))
                     .otherwise(x["line"])),
@@ -150,20 +159,19 @@ def log_records(structure: DataFrame) -> DataFrame:
     )
 
     def seconds_us(field: str) -> Column:
-        raw = F.regexp_extract(F.col("_qt"), field + r":\s*([0-9]+(?:\.[0-9]+)?)", 1)
+        raw = F.regexp_extract(F.col("_qt.line"), field + r":\s*([0-9]+(?:\.[0-9]+)?)", 1)
         return F.when(raw != "", (raw.try_cast("decimal(30,6)") * 1000000).try_cast("bigint"))
 
     def count_field(field: str) -> Column:
-        raw = F.regexp_extract(F.col("_qt"), field + r":\s*([0-9]+)", 1)
+        raw = F.regexp_extract(F.col("_qt.line"), field + r":\s*([0-9]+)", 1)
         return F.when(raw != "", raw.try_cast("bigint"))
 
-    ts = F.regexp_extract(set_line["line"], _SET_TS, 1)
-    schema_db = F.regexp_extract(schema_line, _SCHEMA, 1)
+    ts = F.regexp_extract(F.col("_set.line"), _SET_TS, 1)
+    schema_db = F.regexp_extract(F.col("_schema.line"), _SCHEMA, 1)
     return (
         grouped
         .withColumn("_head_end", head_end)
         .withColumn("_stmt", stmt)
-        .withColumn("_qt", qt)
         .select(
             *FILE_KEYS, "line_no", "line_count",
             F.col("_qt").isNotNull().alias("has_timing"),
