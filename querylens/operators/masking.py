@@ -19,6 +19,7 @@ dictionary grows with a collection's classes, not with its log volume.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,5 +168,8 @@ def leak_check(masked: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def masking_leak_check(plan_lines: DataFrame) -> DataFrame:
-    dictionary = literal_dictionary(plan_lines)
-    return leak_check(mask_lines(load_plan_text(plan_lines), dictionary), dictionary)
+    # The dictionary feeds the masking pattern, the leak pattern and the prefix
+    # table, and the masked lines feed two probes; build each once.
+    dictionary = literal_dictionary(plan_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    masked = mask_lines(load_plan_text(plan_lines), dictionary).persist(StorageLevel.MEMORY_AND_DISK)
+    return leak_check(masked, dictionary)
