@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.operators.digest import event_tables
-from querylens.session import checkpoint_dir
+from querylens.session import checkpoint_dir, checkpointed
 
 
 def class_table_sets(classed: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     """
     checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    both = checkpointed(both.distinct())
+    labels = checkpointed(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
         # Pointer jumping: a node also takes the label of its label.
         jumped = hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left")
-        new = jumped.select("node", F.least("label", F.coalesce("via", "label")).alias("label")).checkpoint(eager=True)
+        new = checkpointed(jumped.select("node", F.least("label", F.coalesce("via", "label")).alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new

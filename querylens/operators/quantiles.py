@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querylens.session import checkpoint_dir
+from querylens.session import checkpoint_dir, checkpointed
 
 D38 = "decimal(38,0)"
 
@@ -98,7 +98,7 @@ def exact_percentiles(
     # most this many passes. Targets are checkpointed each pass so the plan
     # stays the same size however many passes run.
     for _ in range(math.ceil(64 / math.log2(fanout)) + 2):
-        targets = targets.checkpoint(eager=True)
+        targets = checkpointed(targets)
         open_ = F.col("_cnt") > finish_limit
         if targets.where(open_).limit(1).count() == 0:
             break

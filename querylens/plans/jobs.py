@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querylens.operators import digest as dg
 from querylens.operators import fleet, masking, metrics, review, servers
-from querylens.session import checkpoint_dir, work_dir
+from querylens.session import checkpoint_dir, checkpointed, work_dir
 from querylens.sources import sinks, slow_log
 from querylens.tables import Landed
 
@@ -31,7 +31,7 @@ def cut(df: DataFrame) -> DataFrame:
     masked plans) in many outputs. Checkpointing them keeps every later plan
     small, and an executor lost afterwards costs a re-read, not a re-parse.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 REPORTS = ("general_info", "stats_conf", "optimizer_switch")
 
 
@@ -118,7 +118,7 @@ class Review:
 
     @cached_property
     def empty(self) -> DataFrame:
-        return dg.empty_digests(self.t["collections"], self.classed)
+        return dg.empty_digests(self.t["collections"], self.events)
 
     @cached_property
     def digest(self) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (log timestamps are UTC), AQE for
 # runtime coalescing and skew splitting, and no web UI.
@@ -55,6 +56,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    An eager checkpoint runs one job to count and a second to write the files;
+    caching first lets the second read the first's result instead of
+    recomputing it. The cache is released once the files exist.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
