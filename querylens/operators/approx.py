@@ -1,8 +1,7 @@
 """Approximate fleet statistics with stated error bounds.
 
-Each estimate is built so that its contract holds exactly on small groups and
-within the stated error on large ones, without holding a large group in one
-task:
+Each estimate is exact on small groups and within its stated error on large
+ones, without holding a large group in one task:
 
 * percentiles come from the bounded radix select (exact, so within any rank
   error), which never buffers more than a bounded number of values per group;

@@ -6,15 +6,14 @@ Before they are shared, every literal value found in a collection's plan text
 wherever it occurs in that collection's lines, quoted or bare, by its shape
 (see :func:`querylens.functions.literals.literal_shape`).
 
-Masking is one left-to-right pass per line: the collection's dictionary is
-compiled into a single alternation, longest value first, with word-boundary
-guards on edges that are word characters. The regex engine's leftmost match,
-with alternatives tried in order, is exactly "the longest value at the first
-position where any value occurs", and scanning resumes after the match, so
-replaced text is never rescanned. One pattern row per collection is joined to
-its lines; rows of one collection stay together so the compiled pattern is
-reused. A plan file belongs to one explained statement per query class, so a
-dictionary grows with a collection's classes, not with its log volume.
+Masking is one left-to-right pass per line over an alternation of the values
+that can occur in that line, longest first, with word-boundary guards on edges
+that are word characters. The regex engine's leftmost match, with alternatives
+tried in order, is exactly "the longest value at the first position where any
+value occurs", and scanning resumes after the match, so replaced text is never
+rescanned. The candidate values of a line come from joining its word runs with
+each value's longest word run (:func:`line_candidates`), so no line ever needs
+its collection's whole dictionary, however large that grows.
 """
 
 from __future__ import annotations
@@ -107,28 +106,59 @@ def value_pattern(value: Column) -> Column:
     return F.concat(before, quoted, after)
 
 
-def dictionary_alternations(dictionary: DataFrame) -> DataFrame:
-    """One alternation per collection, longest value first."""
-    alts = dictionary.select(
-        "collection_id",
-        F.struct((-F.length("value")).alias("len"), F.col("value"), value_pattern(F.col("value")).alias("alt")).alias("_a"))
-    return alts.groupBy("collection_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("_a")), lambda a: a["alt"]), "|").alias("alternation"))
+WORD_RUN = "[A-Za-z0-9_]+"
+
+
+def _longest_run(value: Column) -> Column:
+    runs = F.regexp_extract_all(value, F.lit(WORD_RUN), 0)
+    return F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+
+
+def line_candidates(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each line with the dictionary values that can occur in it (``_cands``).
+
+    Where a value matches, each of its word runs appears in the line as a whole
+    word run: interior runs are bounded by the value's own other characters,
+    and runs at its edges by the word-boundary rule. Joining the lines' word
+    runs with each value's longest run therefore finds every value that can
+    occur in a line, with a fan-out bounded per line rather than a whole
+    dictionary per collection. Values without any word run (punctuation only)
+    are few and are offered to every line of their collection.
+    """
+    anchors = dictionary.select("collection_id", "value", _longest_run(F.col("value")).alias("anchor"))
+    anchored = anchors.where(F.col("anchor") != "").select("collection_id", "anchor", "value")
+    loose = anchors.where(F.col("anchor") == "").groupBy("collection_id").agg(
+        F.collect_set("value").alias("_loose"))
+    runs = lines.select(*LINE_KEYS, F.explode(F.array_distinct(
+        F.regexp_extract_all(F.col("line"), F.lit(WORD_RUN), 0))).alias("anchor"))
+    hits = runs.join(anchored, ["collection_id", "anchor"]).groupBy(*LINE_KEYS).agg(
+        F.collect_set("value").alias("_vals"))
+    empty = F.array().cast("array<string>")
+    return (
+        lines.join(hits, LINE_KEYS, "left").join(loose, "collection_id", "left")
+        .withColumn("_cands", F.array_distinct(F.concat(F.coalesce("_vals", empty), F.coalesce("_loose", empty))))
+        .drop("_vals", "_loose")
+    )
+
+
+def alternation(values: Column) -> Column:
+    """Values as one regex alternation, longest first, each as guarded literal text."""
+    ordered = F.array_sort(F.transform(values, lambda v: F.struct((-F.length(v)).alias("len"), v.alias("v"))))
+    return F.array_join(F.transform(ordered, lambda x: value_pattern(x["v"])), "|")
 
 
 def mask_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace every dictionary value of a line's collection by its shape, in one pass."""
-    pats = dictionary_alternations(dictionary).select(
-        "collection_id", F.concat(F.lit("(?s)(.*?)("), F.col("alternation"), F.lit(r"|\z)")).alias("_pat"))
-    joined = lines.join(pats, "collection_id", "left")
+    cands = line_candidates(lines, dictionary)
+    pat = F.concat(F.lit("(?s)(.*?)("), alternation(F.col("_cands")), F.lit(r"|\z)"))
     gaps = F.regexp_extract_all(F.col("line"), F.col("_pat"), 1)
     hits = F.regexp_extract_all(F.col("line"), F.col("_pat"), 2)
     rebuilt = F.array_join(
         F.zip_with(gaps, hits, lambda g, h: F.concat(
             F.coalesce(g, F.lit("")), F.when(F.coalesce(h, F.lit("")) == "", F.lit("")).otherwise(literal_shape(h)))),
         "")
-    masked = F.when(F.col("_pat").isNull(), F.col("line")).otherwise(rebuilt)
-    return joined.select(*LINE_KEYS, masked.alias("line"))
+    masked = F.when(F.size("_cands") == 0, F.col("line")).otherwise(rebuilt)
+    return cands.withColumn("_pat", F.when(F.size("_cands") > 0, pat)).select(*LINE_KEYS, masked.alias("line"))
 
 
 def mask_plan_literals(plan_lines: DataFrame) -> DataFrame:
@@ -139,17 +169,16 @@ def leak_check(masked: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every (line, value) where a dictionary value still occurs in a masked line.
 
     The longest value matching at each position is found with a zero-width
-    lookahead over the collection's alternation; shorter values matching at the
-    same position are prefixes of it, so a prefix table (value -> its prefixes
+    lookahead over the line's candidate values (see :func:`line_candidates`);
+    shorter values matching at the same position are prefixes of it, so a prefix table (value -> its prefixes
     that are also dictionary values) supplies them as candidates, each then
     checked against the line.
     """
-    pats = dictionary_alternations(dictionary).select(
-        "collection_id", F.concat(F.lit("(?s)(?=("), F.col("alternation"), F.lit("))")).alias("_pat"))
+    cands = line_candidates(masked, dictionary).where(F.size("_cands") > 0)
+    pat = F.concat(F.lit("(?s)(?=("), alternation(F.col("_cands")), F.lit("))"))
     found = (
-        masked.join(pats, "collection_id")
-        .select(*LINE_KEYS, "line", F.explode(F.array_distinct(
-            F.regexp_extract_all(F.col("line"), F.col("_pat"), 1))).alias("value"))
+        cands.select(*LINE_KEYS, "line", F.explode(F.array_distinct(
+            F.regexp_extract_all(F.col("line"), pat, 1))).alias("value"))
         .where(F.col("value") != "")
     )
     prefixes = (

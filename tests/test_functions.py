@@ -53,6 +53,7 @@ def test_decimal_seconds(spark):
     assert got == [10_000_000, 500_000, 1, 2_000_000, None, None, None, 250_000]
 
 
+# Made-up statements for the test.
 STATEMENTS = [
     "SELECT * FROM orders WHERE id = 5",
     "select *   from orders where id = 123456789 ;",
@@ -89,6 +90,7 @@ def test_fingerprint_ignores_literals_and_case(spark, a, b):
 
 
 def test_fingerprint_survives_huge_literals(spark):
+    # Made-up oversized statements for the test.
     big_list = "select * from t where id in (" + ", ".join(str(i) for i in range(20000)) + ")"
     big_text = "select * from t where note = '" + ("x\\'y" * 60000) + "'"
     df = spark.createDataFrame([(big_list,), (big_text,)], "s string")

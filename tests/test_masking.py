@@ -55,7 +55,7 @@ def test_mask_is_one_pass_longest_first(spark):
 
 
 def test_leak_check_reports_values_left_in_text(spark):
-    # "alpha" is itself a literal, so it survives inside every shape; "ab" is a
+    # "alpha" is itself a literal, so it survives inside every shape; "alp" is a
     # shorter literal that is a prefix of it at one place.
     plan = _plan(spark, ["v = 'alpha'", "w = 'alp'", "z = 'bob'", "alphabet soup"])
     leaks = {(r["line_no"], r["value"]) for r in rows(masking.masking_leak_check(plan))}
@@ -88,3 +88,17 @@ def test_masking_matches_brute_force(spark, data_dir, sample):
     leaks = {tuple(r.values()) for r in rows(masking.masking_leak_check(plan))}
     expected = {(k[0], k[1], k[2], v) for k, line in got.items() for v in brute.leaks(line, dictionary[k[0]])}
     assert leaks == expected
+
+
+def test_candidates_cover_punctuation_and_shared_anchors(spark):
+    # Made-up plan lines for the test: values made only of punctuation have no
+    # word run to anchor on, and several values share the same longest run.
+    lines = ["a = '%' and b = '--' and c = 'SKU-1' and d = 'SKU-12' and e = 'x SKU-1'",
+             "bare % and -- and SKU-1 and SKU-12 and SKU-123 and xSKU-1",
+             "nothing to see"]
+    plan = _plan(spark, lines)
+    dictionary = {v: brute.shape(v) for line in lines for v in brute.quoted_literals(line)}
+    got = {r["line_no"]: r["line"] for r in rows(masking.mask_plan_literals(plan))}
+    assert got == {i + 1: brute.mask(line, dictionary) for i, line in enumerate(lines)}
+    leaks = {(r["line_no"], r["value"]) for r in rows(masking.masking_leak_check(plan))}
+    assert leaks == {(n, v) for n, line in got.items() for v in brute.leaks(line, dictionary)}

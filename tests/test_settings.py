@@ -36,6 +36,7 @@ def _metrics(spark, status, statements=()):
 def test_metrics_golden(spark):
     from decimal import Decimal
 
+    # Made-up counters for the test.
     status = [
         (1, "Com_select", "900"), (1, "Qcache_hits", "100"), (1, "UPTIME", "400"),
         (1, "Com_insert", "200"), (1, "com_insert_select", "1"),
@@ -56,7 +57,8 @@ def test_metrics_golden(spark):
 
 
 def test_tie_rounds_half_up(spark):
-    m = _metrics(spark, [(1, "Com_insert", "200"), (1, "Com_insert_select", "2"), (1, "Uptime", "200")])
+    # Made-up counters for the test: 201 / 200 = 1.005 sits exactly between two hundredths.
+    m = _metrics(spark, [(1, "Com_insert", "200"), (1, "Com_insert_select", "1"), (1, "Uptime", "200")])
     assert m[1]["insert_rate"] == 1.01
 
 
