@@ -142,3 +142,12 @@ def test_top_query_classes_is_a_top_k(spark, data_dir):
     top = rows(queries.top_query_classes(spark, f"{data_dir}/odd"), ["rank"])
     fleet = rows(queries.fleet_query_digest(spark, f"{data_dir}/odd"), ["rank"])
     assert [r["class_id"] for r in top] == [r["class_id"] for r in fleet][:20]
+
+
+def test_digest_is_the_same_when_groups_exceed_the_buffer(spark, odd_events):
+    # A buffer of 3 values forces every class with more events through the
+    # radix select; the digest must not change.
+    cols = ["collection_id", "class_id"] + [f"{m}_{p}" for m in digest.MEASURES for p in ("median", "p95")]
+    small = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events, finish_limit=3, fanout=16))}
+    default = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events))}
+    assert small == default
