@@ -662,3 +662,79 @@ SELECT e.collection_id, t.threshold_us, count(*) AS events,
        count(*) FILTER (WHERE e.query_time_us < t.threshold_us) / count(*) AS below_share
 FROM events e JOIN t USING (collection_id) GROUP BY 1, 2
 """
+
+
+OPTIMIZER_SWITCH_REPORT = "WITH " + _SETTINGS + r""",
+sw AS (SELECT collection_id, max(CASE WHEN name = 'optimizer_switch' THEN value END) AS raw FROM v GROUP BY 1),
+s AS (SELECT * FROM sw WHERE raw IS NOT NULL),
+pieces AS (
+  SELECT collection_id, unnest(string_split(raw, ',')) AS piece, unnest(range(1, len(string_split(raw, ',')) + 1)) AS i
+  FROM s
+),
+kept AS (
+  SELECT collection_id, i,
+         regexp_replace(split_part(piece, '=', 1), '^[ \t]+|[ \t]+$', '', 'g') AS name,
+         regexp_replace(substr(piece, strpos(piece, '=') + 1), '^[ \t]+|[ \t]+$', '', 'g') AS value
+  FROM pieces
+  WHERE strpos(piece, '=') > 0 AND regexp_replace(split_part(piece, '=', 1), '^[ \t]+|[ \t]+$', '', 'g') <> ''
+)
+SELECT collection_id, CAST(0 AS INTEGER) AS position, 'optimizer_switch' AS name, raw AS value FROM s
+UNION ALL
+SELECT collection_id, CAST(row_number() OVER (PARTITION BY collection_id ORDER BY i) AS INTEGER), name, value FROM kept
+"""
+
+
+def _hundredths_text(h: str) -> str:
+    """Exact two-decimal text of an integer count of hundredths."""
+    return (f"(CASE WHEN {h} < 0 THEN '-' ELSE '' END || CAST(abs({h}) // 100 AS VARCHAR) || '.' || "
+            f"lpad(CAST(abs({h}) % 100 AS VARCHAR), 2, '0'))")
+
+
+# The metrics in hundredths: the same counters as HEALTH_METRICS, kept as integers.
+_METRIC_HUNDREDTHS = HEALTH_METRICS[:HEALTH_METRICS.index("SELECT collection_id,\n  CASE WHEN bp_req")].rstrip() + """,
+h AS (
+  SELECT collection_id,
+    CASE WHEN bp_req = 0 THEN 10000 ELSE sign(bp_req - bp_reads) * ((200 * abs(100 * (bp_req - bp_reads)) + bp_req) // (2 * bp_req)) END AS bufferpool_hit_ratio,
+    CASE WHEN k_req = 0 THEN 10000 ELSE sign(k_req - k_reads) * ((200 * abs(100 * (k_req - k_reads)) + k_req) // (2 * k_req)) END AS key_cache_hit_ratio,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * log_waits + uptime) // (2 * uptime) END AS idb_log_waits_per_sec,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * smp + uptime) // (2 * uptime) END AS sort_merge_passes_per_sec,
+    CASE WHEN tmp_all = 0 THEN 0 ELSE ((200 * tmp_disk + tmp_all) // (2 * tmp_all)) * 100 END AS tmp_tables_on_disk_perc,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * (sel + qc) + uptime) // (2 * uptime) END AS select_rate,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * ins + uptime) // (2 * uptime) END AS insert_rate,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * del + uptime) // (2 * uptime) END AS delete_rate,
+    CASE WHEN uptime = 0 THEN 0 ELSE (200 * upd + uptime) // (2 * uptime) END AS update_rate,
+    CASE WHEN sel + qc = 0 THEN 0 ELSE ((200 * qc + (sel + qc)) // (2 * (sel + qc))) * 100 END AS qchit_ratio
+  FROM r
+)"""
+
+_GENERAL_ROWS = (
+    ("version", "g.version"), ("innodb_version", "g.innodb_version"),
+    *[(m, _hundredths_text(f"h.{m}")) for m in (
+        "bufferpool_hit_ratio", "key_cache_hit_ratio", "idb_log_waits_per_sec", "sort_merge_passes_per_sec",
+        "tmp_tables_on_disk_perc", "select_rate", "insert_rate", "delete_rate", "update_rate", "qchit_ratio")],
+    ("transaction_isolation", "CASE WHEN coalesce(p.major_version = '8.0', false) THEN g.transaction_isolation "
+                              "ELSE g.tx_isolation END"),
+    ("innodb_stats_on_metadata", "CASE WHEN upper(g.innodb_stats_on_metadata) = 'ON' THEN '1' "
+                                 "WHEN upper(g.innodb_stats_on_metadata) = 'OFF' THEN '0' "
+                                 "ELSE g.innodb_stats_on_metadata END"),
+    *[(n, f"g.{n}") for n in ("query_cache_type", "query_cache_size", "query_cache_limit", "tmp_table_size",
+                              "max_heap_table_size", "sort_buffer_size", "join_buffer_size", "max_sort_length")],
+)
+
+GENERAL_INFO_REPORT = _METRIC_HUNDREDTHS + """,
+vv AS (
+  SELECT collection_id, lower(regexp_replace(variable_name, '[ \t]', '', 'g')) AS name, max(variable_value) AS value
+  FROM server_variables GROUP BY 1, 2
+),
+g AS (
+  SELECT collection_id, """ + ",\n         ".join(
+    f"max(CASE WHEN name = '{n}' THEN value END) AS {n}" for n in (
+        "version", "innodb_version", "transaction_isolation", "tx_isolation", "innodb_stats_on_metadata",
+        "query_cache_type", "query_cache_size", "query_cache_limit", "tmp_table_size", "max_heap_table_size",
+        "sort_buffer_size", "join_buffer_size", "max_sort_length")) + """
+  FROM vv GROUP BY 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT g.collection_id, CAST({i + 1} AS INTEGER) AS position, '{name}' AS name, {expr} AS value\n"
+    f"FROM g JOIN p USING (collection_id) LEFT JOIN h USING (collection_id)"
+    for i, (name, expr) in enumerate(_GENERAL_ROWS))

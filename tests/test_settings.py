@@ -113,6 +113,8 @@ SQL_QUERIES = {
     "hourly_slow_load": (queries.hourly_slow_load, sql.HOURLY_SLOW_LOAD),
     "empty_digests": (queries.empty_digests, sql.EMPTY_DIGESTS),
     "below_threshold_events": (queries.below_threshold_events, sql.BELOW_THRESHOLD_EVENTS),
+    "optimizer_switch_report": (queries.optimizer_switch_report, sql.OPTIMIZER_SWITCH_REPORT),
+    "general_info_report": (queries.general_info_report, sql.GENERAL_INFO_REPORT),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
