@@ -738,3 +738,38 @@ g AS (
     f"SELECT g.collection_id, CAST({i + 1} AS INTEGER) AS position, '{name}' AS name, {expr} AS value\n"
     f"FROM g JOIN p USING (collection_id) LEFT JOIN h USING (collection_id)"
     for i, (name, expr) in enumerate(_GENERAL_ROWS))
+
+
+_METRIC_NAMES = ("bufferpool_hit_ratio", "key_cache_hit_ratio", "idb_log_waits_per_sec", "sort_merge_passes_per_sec",
+                 "tmp_tables_on_disk_perc", "select_rate", "insert_rate", "delete_rate", "update_rate", "qchit_ratio")
+
+METRIC_OUTLIERS = "WITH hm AS (" + HEALTH_METRICS + "),\nprof AS (" + SERVER_PROFILE + "),\nlong AS (\n" + \
+    "\n  UNION ALL\n".join(f"  SELECT collection_id, '{m}' AS metric, {m} AS value FROM hm" for m in _METRIC_NAMES) + \
+    """
+),
+j AS (SELECT l.*, prof.major_version FROM long l JOIN prof USING (collection_id)),
+q AS (
+  SELECT major_version, metric, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM j WHERE value IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 5
+)
+SELECT j.collection_id, j.metric, j.major_version, j.value, q.q1, q.q3,
+       CASE WHEN j.value < q.q1 - 3 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS direction
+FROM j JOIN q ON q.major_version = j.major_version AND q.metric = j.metric
+WHERE j.value < q.q1 - 3 * (q.q3 - q.q1) OR j.value > q.q3 + 3 * (q.q3 - q.q1)
+"""
+
+SLOW_LOG_QUARANTINE = "WITH " + _FILE_EVENTS + r""",
+bad AS (
+  SELECT collection_id, file_path, line_no, CASE WHEN qt IS NULL THEN 'no_timing' ELSE 'no_statement' END AS reason,
+         CAST(line_count AS BIGINT) AS line_count
+  FROM records WHERE qt IS NULL OR n_stmt = 0
+),
+first_uh AS (SELECT collection_id, file_path, min(line_no) FILTER (WHERE kind = 'uh') AS f FROM k GROUP BY 1, 2),
+stray AS (
+  SELECT k.collection_id, k.file_path, min(k.line_no) AS line_no, 'stray_text' AS reason, CAST(1 AS BIGINT) AS line_count
+  FROM k JOIN first_uh USING (collection_id, file_path)
+  WHERE (first_uh.f IS NULL OR k.line_no < first_uh.f) AND k.kind NOT IN ('banner', 'time')
+  GROUP BY 1, 2
+)
+SELECT * FROM bad UNION ALL SELECT * FROM stray
+"""

@@ -115,6 +115,8 @@ SQL_QUERIES = {
     "below_threshold_events": (queries.below_threshold_events, sql.BELOW_THRESHOLD_EVENTS),
     "optimizer_switch_report": (queries.optimizer_switch_report, sql.OPTIMIZER_SWITCH_REPORT),
     "general_info_report": (queries.general_info_report, sql.GENERAL_INFO_REPORT),
+    "metric_outliers": (queries.metric_outliers, sql.METRIC_OUTLIERS),
+    "slow_log_quarantine": (queries.slow_log_quarantine, sql.SLOW_LOG_QUARANTINE),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
