@@ -773,3 +773,37 @@ stray AS (
 )
 SELECT * FROM bad UNION ALL SELECT * FROM stray
 """
+
+
+ISSUES_REPORT = f"""
+SELECT DISTINCT * FROM (
+  SELECT collection_id, 'error' AS severity, 'collection_failed' AS code, CAST(NULL AS VARCHAR) AS detail
+  FROM collections WHERE status = 'failed'
+  UNION ALL SELECT collection_id, 'error', reason, major_version FROM ({SUPPORTED_SERVERS}) WHERE NOT supported
+  UNION ALL SELECT collection_id, severity, 'missing_variable', variable_name FROM ({MISSING_VARIABLES})
+  UNION ALL SELECT collection_id, 'error', 'log_missing', NULL FROM ({SLOW_LOG_INVENTORY}) WHERE flag = 'missing'
+  UNION ALL SELECT collection_id, 'warning', 'log_large', CAST(size_gib AS VARCHAR)
+            FROM ({SLOW_LOG_INVENTORY}) WHERE flag = 'large'
+  UNION ALL SELECT collection_id, 'warning', 'slow_log_off', NULL FROM ({SLOW_LOG_SETTINGS}) WHERE log_off_warning
+  UNION ALL SELECT collection_id, 'error', 'empty_digest', NULL FROM ({EMPTY_DIGESTS})
+  UNION ALL SELECT collection_id, 'warning', 'counter_' || problem, name FROM ({COUNTER_VALIDATION})
+  UNION ALL SELECT collection_id, 'warning', 'malformed_record', file_path || ':' || CAST(line_no AS VARCHAR)
+            FROM ({SLOW_LOG_QUARANTINE})
+)
+"""
+
+
+_ALL_REPORTS = f"""
+SELECT collection_id, 'general_info' AS report, position, name, value FROM ({GENERAL_INFO_REPORT})
+UNION ALL SELECT collection_id, 'stats_conf', position, name, value FROM ({STATS_CONF_REPORT})
+UNION ALL SELECT collection_id, 'optimizer_switch', position, name, value FROM ({OPTIMIZER_SWITCH_REPORT})
+"""
+
+SETTINGS_REPORT_JOB = f"""
+SELECT * FROM ({_ALL_REPORTS})
+WHERE collection_id NOT IN (SELECT collection_id FROM ({ISSUES_REPORT}) WHERE severity = 'error')
+"""
+
+WRITE_REPORT_CSV = f"""
+SELECT collection_id, report, count(*) AS lines FROM ({_ALL_REPORTS}) GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ import pytest
 from conftest import rows
 
 from querylens.operators import metrics, servers
-from querylens.plans import queries, sql
+from querylens.plans import jobs, queries, sql
 from querylens.tables import SCHEMAS
 
 VERSIONS = {1: ("5.7.38-log", "5.7.38"), 2: ("8.0.29", "8.0.29"), 3: ("10.6.8-MariaDB", "10.6.8")}
@@ -117,6 +117,9 @@ SQL_QUERIES = {
     "general_info_report": (queries.general_info_report, sql.GENERAL_INFO_REPORT),
     "metric_outliers": (queries.metric_outliers, sql.METRIC_OUTLIERS),
     "slow_log_quarantine": (queries.slow_log_quarantine, sql.SLOW_LOG_QUARANTINE),
+    "issues_report": (queries.issues_report, sql.ISSUES_REPORT),
+    "write_report_csv": (queries.write_report_csv, sql.WRITE_REPORT_CSV),
+    "settings_report_job": (jobs.settings_report_job, sql.SETTINGS_REPORT_JOB),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
