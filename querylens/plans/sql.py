@@ -807,3 +807,178 @@ WHERE collection_id NOT IN (SELECT collection_id FROM ({ISSUES_REPORT}) WHERE se
 WRITE_REPORT_CSV = f"""
 SELECT collection_id, report, count(*) AS lines FROM ({_ALL_REPORTS}) GROUP BY 1, 2
 """
+
+
+# Fingerprints in RE2: the number rule's lookarounds become captured delimiters,
+# applied twice (a delimiter consumed by one number can hide only the next one).
+_NUMBER = r"'(^|[^a-z0-9_])(0x[0-9a-f]+|[0-9]+(?:\.[0-9]*)?(?:e[+-]?[0-9]+)?)([^a-z0-9_]|\z)', '\1?\3', 'g'"
+_CLASSED = _FILE_EVENTS + r""",
+fp1 AS (
+  SELECT *, regexp_replace(sql_text,
+    '(?s)(''(?:[^''\\]|\\.?|'''')*(?:''|\z)|"(?:[^"\\]|\\.?|"")*(?:"|\z)|`[^`]*(?:`|\z))|/\*.*?(?:\*/|\z)|-- [^\n]*|#[^\n]*',
+    '\1', 'g') AS s1
+  FROM events
+),
+fp2 AS (
+  SELECT *, lower(regexp_replace(s1, '(?s)''(?:[^''\\]|\\.?|'''')*(?:''|\z)|"(?:[^"\\]|\\.?|"")*(?:"|\z)', '?', 'g')) AS s2
+  FROM fp1
+),
+fp3 AS (SELECT *, regexp_replace(regexp_replace(s2, """ + _NUMBER + "), " + _NUMBER + r""") AS s3 FROM fp2),
+fp4 AS (
+  SELECT *, regexp_replace(regexp_replace(s3, '\(\s*\?(?:\s*,\s*\?)*\s*\)', '(?+)', 'g'),
+                           '\(\?\+\)(?:\s*,\s*\(\?\+\))+', '(?+)', 'g') AS s4
+  FROM fp3
+),
+classed AS (
+  SELECT * EXCLUDE (s1, s2, s3, s4, fingerprint0), fingerprint0 AS fingerprint,
+         upper(substr(md5(fingerprint0), 1, 16)) AS class_id
+  FROM (SELECT *, regexp_replace(trim(regexp_replace(s4, '\s+', ' ', 'g')), ';\z', '') AS fingerprint0 FROM fp4)
+)
+"""
+
+FINGERPRINT_QUERIES = "WITH " + _CLASSED + """
+SELECT collection_id, source, file_path, line_no, start_time, sql_text, fingerprint, class_id FROM classed
+"""
+
+_MEASURES = ("query_time_us", "lock_time_us", "rows_sent", "rows_examined")
+
+
+def _digest(keys: str, extra: str) -> str:
+    """Per-class statistics over ``classed`` grouped by ``keys`` (a comma list)."""
+    stats = ",\n    ".join(
+        f"CAST(sum({m}) AS BIGINT) AS {m}_sum, min({m}) AS {m}_min, max({m}) AS {m}_max, avg({m}) AS {m}_avg"
+        for m in _MEASURES)
+    ranked = ",\n    ".join(
+        f"row_number() OVER (PARTITION BY {keys} ORDER BY {m}) AS rn_{m}, count({m}) OVER (PARTITION BY {keys}) AS n_{m}"
+        for m in _MEASURES)
+    pcts = ",\n    ".join(
+        f"max({m}) FILTER (WHERE {m} IS NOT NULL AND rn_{m} = greatest(1, CAST(ceil(CAST({p} AS DECIMAL(10, 4)) * n_{m}) AS BIGINT))) AS {m}_{name}"
+        for m in _MEASURES for name, p in (("median", "0.5"), ("p95", "0.95")))
+    cols = ", ".join(f"{m}_sum, {m}_min, {m}_max, {m}_avg, {m}_median, {m}_p95" for m in _MEASURES)
+    return f"""
+stats AS (
+  SELECT {keys}, min(fingerprint) AS fingerprint, count(*) AS query_count, min(start_time) AS first_seen,
+    max(start_time) AS last_seen,
+    {stats}{extra}
+  FROM classed GROUP BY {keys}
+),
+ranked AS (SELECT *, {ranked} FROM classed),
+pct AS (SELECT {keys}, {pcts} FROM ranked GROUP BY {keys}),
+digest AS (
+  SELECT {keys}, fingerprint, query_count, first_seen, last_seen, {cols}{', ' + extra.split(' AS ')[-1].strip() if extra else ''}
+  FROM stats JOIN pct USING ({keys})
+)"""
+
+
+QUERY_DIGEST = "WITH " + _CLASSED + "," + _digest(
+    "collection_id, class_id",
+    ",\n    coalesce(list_sort(list_distinct(list(db) FILTER (WHERE db IS NOT NULL))), CAST([] AS VARCHAR[])) AS db_list") + """
+SELECT collection_id, class_id, fingerprint, query_count, first_seen, last_seen, """ + ", ".join(
+    f"{m}_sum, {m}_min, {m}_max, {m}_avg, {m}_median, {m}_p95" for m in _MEASURES) + """,
+  query_time_us_sum / sum(query_time_us_sum) OVER (PARTITION BY collection_id) AS time_share,
+  CAST(row_number() OVER (PARTITION BY collection_id ORDER BY query_time_us_sum DESC NULLS LAST, class_id) AS INTEGER) AS rank,
+  db_list
+FROM digest
+"""
+
+
+FLEET_QUERY_DIGEST = "WITH " + _CLASSED + "," + _digest(
+    "class_id", ",\n    count(DISTINCT collection_id) AS collections") + """
+SELECT collections, class_id, fingerprint, query_count, first_seen, last_seen, """ + ", ".join(
+    f"{m}_sum, {m}_min, {m}_max, {m}_avg, {m}_median, {m}_p95" for m in _MEASURES) + """,
+  query_time_us_sum / sum(query_time_us_sum) OVER () AS time_share,
+  CAST(row_number() OVER (ORDER BY query_time_us_sum DESC NULLS LAST, class_id) AS INTEGER) AS rank
+FROM digest
+"""
+
+QUERY_TIME_HISTOGRAM = "WITH " + _CLASSED + """
+SELECT collection_id, class_id,
+  CASE WHEN query_time_us >= 10000000 THEN '10s+' WHEN query_time_us >= 1000000 THEN '1s'
+       WHEN query_time_us >= 100000 THEN '100ms' WHEN query_time_us >= 10000 THEN '10ms'
+       WHEN query_time_us >= 1000 THEN '1ms' WHEN query_time_us >= 100 THEN '100us'
+       WHEN query_time_us >= 10 THEN '10us' ELSE '1us' END AS bucket,
+  count(*) AS events
+FROM classed WHERE query_time_us IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+LOCK_BOUND_CLASSES = "WITH " + _CLASSED + """,
+per AS (SELECT collection_id, class_id, CAST(sum(lock_time_us) AS BIGINT) AS lock_us,
+               CAST(sum(query_time_us) AS BIGINT) AS time_us FROM classed GROUP BY 1, 2)
+SELECT collection_id, class_id, lock_us, time_us, lock_us / time_us AS lock_share
+FROM per WHERE time_us > 0 AND lock_us >= 0.5 * time_us
+"""
+
+USER_BREAKDOWN = "WITH " + _CLASSED + """
+SELECT collection_id, user_name, count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us,
+       CAST(sum(rows_examined) AS BIGINT) AS rows_examined, count(DISTINCT class_id) AS classes
+FROM classed GROUP BY 1, 2
+"""
+
+WASTEFUL_SCAN_CLASSES = "WITH " + _CLASSED + """,
+per AS (SELECT collection_id, class_id, CAST(sum(rows_examined) AS BIGINT) AS examined,
+               CAST(sum(rows_sent) AS BIGINT) AS sent FROM classed GROUP BY 1, 2),
+r AS (SELECT *, examined / greatest(coalesce(sent, 0), 1) AS ratio FROM per WHERE examined > 0)
+SELECT collection_id, class_id, examined, sent, ratio,
+       CAST(row_number() OVER (PARTITION BY collection_id ORDER BY ratio DESC, examined DESC, class_id) AS INTEGER) AS rank
+FROM r
+"""
+
+CLASS_BY_SERVER = "WITH " + _CLASSED + """
+SELECT e.class_id, lower(trim(c.server_host)) AS host, count(*) AS queries,
+       CAST(sum(e.query_time_us) AS BIGINT) AS total_time_us, max(e.query_time_us) AS max_time_us,
+       count(DISTINCT e.collection_id) AS collections
+FROM classed e JOIN collections c USING (collection_id) GROUP BY 1, 2
+"""
+
+TOP_QUERY_CLASSES = "WITH " + _CLASSED + """,
+per AS (
+  SELECT e.class_id, min(e.fingerprint) AS fingerprint, CAST(sum(e.query_time_us) AS BIGINT) AS total_time_us,
+         count(*) AS queries, count(DISTINCT lower(trim(c.server_host))) AS servers
+  FROM classed e LEFT JOIN collections c USING (collection_id) GROUP BY 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_time_us DESC NULLS LAST, class_id) AS rn,
+         total_time_us / sum(total_time_us) OVER () AS share
+  FROM per
+)
+SELECT CAST(rn AS INTEGER) AS rank, class_id, fingerprint, total_time_us, queries, servers, share
+FROM ranked WHERE rn <= 20
+"""
+
+APPROX_HEAVY_CLASSES = "WITH " + _CLASSED + """,
+per AS (SELECT class_id, count(*) AS count_est FROM classed GROUP BY 1),
+total AS (SELECT count(*) AS n FROM classed)
+SELECT class_id, count_est, count_est / n AS share_est FROM per, total WHERE count_est >= 0.01 * n
+"""
+
+CLASS_DAILY_TREND = "WITH " + _CLASSED + """,
+daily AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(start_time) / 86400) AS INTEGER) AS day
+      FROM classed WHERE start_time IS NOT NULL),
+dr AS (SELECT *, row_number() OVER (PARTITION BY class_id, day ORDER BY query_time_us) AS rn,
+             count(query_time_us) OVER (PARTITION BY class_id, day) AS n FROM daily)
+SELECT class_id, day, count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us,
+       max(query_time_us) FILTER (WHERE query_time_us IS NOT NULL
+                                 AND rn = greatest(1, CAST(ceil(CAST(0.95 AS DECIMAL(10, 4)) * n) AS BIGINT))) AS p95_time_us
+FROM dr GROUP BY 1, 2
+"""
+
+EXPLAIN_WORKLIST = "WITH " + _CLASSED + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY collection_id, class_id
+                               ORDER BY query_time_us DESC NULLS LAST, start_time NULLS LAST, sql_text,
+                                        source, file_path NULLS FIRST, line_no NULLS FIRST) AS rn
+  FROM classed
+)
+SELECT collection_id, class_id, sql_text, db, query_time_us FROM r WHERE rn = 1
+"""
+
+APPROX_CLASS_PERCENTILES = "WITH " + _CLASSED + """,
+r AS (SELECT collection_id, class_id, query_time_us AS v,
+             row_number() OVER (PARTITION BY collection_id, class_id ORDER BY query_time_us) AS rn,
+             count(*) OVER (PARTITION BY collection_id, class_id) AS n
+      FROM classed WHERE query_time_us IS NOT NULL)
+SELECT collection_id, class_id, max(n) AS n, """ + ", ".join(
+    f"max(v) FILTER (WHERE rn = greatest(1, CAST(ceil(CAST({p} AS DECIMAL(10, 4)) * n) AS BIGINT))) AS {name}"
+    for name, p in (("p50", "0.5"), ("p95", "0.95"), ("p99", "0.99"))) + """
+FROM r GROUP BY 1, 2
+"""

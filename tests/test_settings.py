@@ -120,6 +120,19 @@ SQL_QUERIES = {
     "issues_report": (queries.issues_report, sql.ISSUES_REPORT),
     "write_report_csv": (queries.write_report_csv, sql.WRITE_REPORT_CSV),
     "settings_report_job": (jobs.settings_report_job, sql.SETTINGS_REPORT_JOB),
+    "fingerprint_queries": (queries.fingerprint_queries, sql.FINGERPRINT_QUERIES),
+    "query_digest": (queries.query_digest, sql.QUERY_DIGEST),
+    "fleet_query_digest": (queries.fleet_query_digest, sql.FLEET_QUERY_DIGEST),
+    "query_time_histogram": (queries.query_time_histogram, sql.QUERY_TIME_HISTOGRAM),
+    "lock_bound_classes": (queries.lock_bound_classes, sql.LOCK_BOUND_CLASSES),
+    "user_breakdown": (queries.user_breakdown, sql.USER_BREAKDOWN),
+    "wasteful_scan_classes": (queries.wasteful_scan_classes, sql.WASTEFUL_SCAN_CLASSES),
+    "class_by_server": (queries.class_by_server, sql.CLASS_BY_SERVER),
+    "top_query_classes": (queries.top_query_classes, sql.TOP_QUERY_CLASSES),
+    "approx_heavy_classes": (queries.approx_heavy_classes, sql.APPROX_HEAVY_CLASSES),
+    "class_daily_trend": (queries.class_daily_trend, sql.CLASS_DAILY_TREND),
+    "explain_worklist": (queries.explain_worklist, sql.EXPLAIN_WORKLIST),
+    "approx_class_percentiles": (queries.approx_class_percentiles, sql.APPROX_CLASS_PERCENTILES),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
