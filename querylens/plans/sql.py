@@ -982,3 +982,83 @@ SELECT collection_id, class_id, max(n) AS n, """ + ", ".join(
     for name, p in (("p50", "0.5"), ("p95", "0.95"), ("p99", "0.99"))) + """
 FROM r GROUP BY 1, 2
 """
+
+
+_PAIRS = """,
+hc AS (SELECT collection_id, lower(trim(server_host)) AS host, collected_at FROM collections
+       WHERE collection_id IN (SELECT collection_id FROM classed)),
+pairs AS (SELECT host, collection_id,
+                 lag(collection_id) OVER (PARTITION BY host ORDER BY collected_at, collection_id) AS previous_collection_id
+          FROM hc)
+"""
+
+NEW_QUERY_CLASSES = "WITH " + _CLASSED + _PAIRS + """,
+per AS (SELECT collection_id, class_id, count(*) AS queries FROM classed GROUP BY 1, 2)
+SELECT p.host, p.collection_id, p.previous_collection_id, per.class_id, per.queries
+FROM pairs p JOIN per USING (collection_id)
+WHERE p.previous_collection_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM per q WHERE q.collection_id = p.previous_collection_id AND q.class_id = per.class_id)
+"""
+
+REGRESSED_QUERY_CLASSES = "WITH " + _CLASSED + _PAIRS + """,
+pr AS (SELECT collection_id, class_id, query_time_us AS v,
+              row_number() OVER (PARTITION BY collection_id, class_id ORDER BY query_time_us) AS rn,
+              count(*) OVER (PARTITION BY collection_id, class_id) AS n
+       FROM classed WHERE query_time_us IS NOT NULL),
+p95 AS (SELECT collection_id, class_id,
+               max(v) FILTER (WHERE rn = greatest(1, CAST(ceil(CAST(0.95 AS DECIMAL(10, 4)) * n) AS BIGINT))) AS p95
+        FROM pr GROUP BY 1, 2)
+SELECT p.host, p.collection_id, p.previous_collection_id, nw.class_id, od.p95 AS old_p95, nw.p95 AS new_p95,
+       nw.p95 / od.p95 AS ratio
+FROM pairs p JOIN p95 nw ON nw.collection_id = p.collection_id
+JOIN p95 od ON od.collection_id = p.previous_collection_id AND od.class_id = nw.class_id
+WHERE od.p95 > 0 AND nw.p95 >= 2 * od.p95
+"""
+
+COLLECTION_SUMMARY = "WITH " + _CLASSED + f""",
+per_class AS (SELECT collection_id, class_id, count(*) AS n, sum(query_time_us) AS t FROM classed GROUP BY 1, 2),
+per_coll AS (SELECT collection_id, CAST(sum(n) AS BIGINT) AS events, count(*) AS classes FROM per_class GROUP BY 1),
+top AS (SELECT collection_id, class_id AS top_class_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY collection_id ORDER BY t DESC NULLS LAST, class_id) AS rn
+          FROM per_class) WHERE rn = 1),
+sup AS ({SUPPORTED_SERVERS}),
+inv AS ({SLOW_LOG_INVENTORY}),
+errs AS (
+  SELECT collection_id, count(*) AS errors FROM (
+    SELECT collection_id FROM sup WHERE NOT supported
+    UNION ALL SELECT collection_id FROM ({MISSING_VARIABLES}) WHERE severity = 'error'
+    UNION ALL SELECT collection_id FROM ({EMPTY_DIGESTS})
+  ) GROUP BY 1
+)
+SELECT c.collection_id, lower(trim(c.server_host)) AS host, c.status, sup.major_version, sup.supported,
+       inv.flag AS log_flag, coalesce(per_coll.events, 0) AS events, coalesce(per_coll.classes, 0) AS classes,
+       top.top_class_id, coalesce(errs.errors, 0) AS errors
+FROM collections c LEFT JOIN sup USING (collection_id) LEFT JOIN inv USING (collection_id)
+LEFT JOIN per_coll USING (collection_id) LEFT JOIN top USING (collection_id) LEFT JOIN errs USING (collection_id)
+"""
+
+APPROX_DISTINCT_CLASSES = "WITH " + _CLASSED + """
+SELECT lower(trim(c.server_host)) AS host, CAST(count(DISTINCT e.class_id) AS DOUBLE) AS classes_est,
+       CAST(count(DISTINCT e.user_name) AS DOUBLE) AS users_est
+FROM classed e JOIN collections c USING (collection_id) WHERE c.server_host IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_CLASS_TOTALS = "WITH " + _CLASSED + """
+SELECT collection_id, class_id, count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us,
+       max(query_time_us) AS max_time_us, min(start_time) AS first_seen, max(start_time) AS last_seen
+FROM classed WHERE source = 'table' GROUP BY 1, 2
+"""
+
+STREAMING_WINDOW_LOAD = "WITH " + _FILE_EVENTS + """
+SELECT collection_id, to_timestamp(CAST(floor(epoch(start_time) / 300) * 300 AS BIGINT)) AS window_start,
+       to_timestamp(CAST(floor(epoch(start_time) / 300) * 300 + 300 AS BIGINT)) AS window_end,
+       count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us
+FROM table_events WHERE start_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAMING_FIRST_SEEN_CLASSES = "WITH " + _CLASSED + """,
+hv AS (SELECT lower(trim(c.server_host)) AS host, e.class_id, e.start_time, e.collection_id
+       FROM classed e JOIN collections c USING (collection_id) WHERE e.start_time IS NOT NULL),
+fr AS (SELECT *, row_number() OVER (PARTITION BY host, class_id ORDER BY start_time, collection_id) AS rn FROM hv)
+SELECT host, class_id, start_time AS first_seen, collection_id AS first_collection_id FROM fr WHERE rn = 1
+"""

@@ -8,6 +8,7 @@ from conftest import rows
 
 from querylens.operators import metrics, servers
 from querylens.plans import jobs, queries, sql
+from querylens.streaming import ingest
 from querylens.tables import SCHEMAS
 
 VERSIONS = {1: ("5.7.38-log", "5.7.38"), 2: ("8.0.29", "8.0.29"), 3: ("10.6.8-MariaDB", "10.6.8")}
@@ -133,6 +134,13 @@ SQL_QUERIES = {
     "class_daily_trend": (queries.class_daily_trend, sql.CLASS_DAILY_TREND),
     "explain_worklist": (queries.explain_worklist, sql.EXPLAIN_WORKLIST),
     "approx_class_percentiles": (queries.approx_class_percentiles, sql.APPROX_CLASS_PERCENTILES),
+    "new_query_classes": (queries.new_query_classes, sql.NEW_QUERY_CLASSES),
+    "regressed_query_classes": (queries.regressed_query_classes, sql.REGRESSED_QUERY_CLASSES),
+    "collection_summary": (queries.collection_summary, sql.COLLECTION_SUMMARY),
+    "approx_distinct_classes": (queries.approx_distinct_classes, sql.APPROX_DISTINCT_CLASSES),
+    "streaming_class_totals": (ingest.streaming_class_totals, sql.STREAMING_CLASS_TOTALS),
+    "streaming_window_load": (ingest.streaming_window_load, sql.STREAMING_WINDOW_LOAD),
+    "streaming_first_seen_classes": (ingest.streaming_first_seen_classes, sql.STREAMING_FIRST_SEEN_CLASSES),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
