@@ -1062,3 +1062,84 @@ hv AS (SELECT lower(trim(c.server_host)) AS host, e.class_id, e.start_time, e.co
 fr AS (SELECT *, row_number() OVER (PARTITION BY host, class_id ORDER BY start_time, collection_id) AS rn FROM hv)
 SELECT host, class_id, start_time AS first_seen, collection_id AS first_collection_id FROM fr WHERE rn = 1
 """
+
+
+_TNAME = r"(?:`[^`]*`|[a-z0-9_$]+)"
+_TQUAL = _TNAME + r"(?:\." + _TNAME + ")?"
+_TITEM = _TQUAL + r"(?:\s+(?:as\s+)?" + _TNAME + ")?"
+# Table identifiers per class, then qualified with the dbs of its events.
+_TABLES = _CLASSED + r""",
+fps AS (SELECT DISTINCT class_id, fingerprint FROM classed),
+named AS (
+  SELECT class_id, list_distinct(list_filter(
+      regexp_extract_all(fingerprint, '(?:^|[^a-z0-9_$])(?:from|join|into)\s+(""" + _TQUAL + r""")', 1)
+      || regexp_extract_all(fingerprint, '^update\s+(""" + _TQUAL + r""")', 1)
+      || flatten(list_transform(
+           regexp_extract_all(fingerprint, '(?:^|[^a-z0-9_$])from\s+(""" + _TITEM + r"""(?:\s*,\s*""" + _TITEM + r""")+)', 1),
+           lambda l: list_transform(string_split_regex(l, '\s*,\s*'), lambda it: regexp_extract(it, '^(""" + _TQUAL + r""")', 1)))),
+      lambda x: x <> '')) AS names
+  FROM fps
+),
+parts AS (
+  SELECT class_id, string_split(replace(n, '`', ''), '.') AS p FROM (SELECT class_id, unnest(names) AS n FROM named)
+),
+qualified AS (SELECT class_id, '`' || p[1] || '`.`' || p[2] || '`' AS table_name FROM parts WHERE len(p) = 2),
+bare AS (SELECT class_id, p[1] AS t FROM parts WHERE len(p) = 1)
+"""
+
+TABLE_REFERENCES = "WITH " + _TABLES + """,
+cdb AS (SELECT DISTINCT collection_id, class_id, db FROM classed WHERE db IS NOT NULL),
+cc AS (SELECT DISTINCT collection_id, class_id FROM classed),
+refs AS (
+  SELECT cc.collection_id, q.table_name FROM cc JOIN qualified q USING (class_id)
+  UNION SELECT cdb.collection_id, '`' || cdb.db || '`.`' || b.t || '`' FROM cdb JOIN bare b USING (class_id)
+)
+SELECT DISTINCT collection_id, table_name, 'SHOW CREATE TABLE ' || table_name || '\\G' AS command FROM refs
+"""
+
+SCHEMA_INFO = "WITH " + TABLE_REFERENCES[len("WITH "):].replace(
+    "SELECT DISTINCT collection_id, table_name, 'SHOW CREATE TABLE '",
+    ",\ntr AS (SELECT DISTINCT collection_id, table_name, 'SHOW CREATE TABLE '", 1).rstrip() + r"""),
+defs AS (SELECT collection_id, table_name, min(ddl) AS ddl FROM table_definitions GROUP BY 1, 2),
+meta AS (SELECT collection_id, max(variable_value) AS m FROM server_variables
+         WHERE lower(regexp_replace(variable_name, '[ \t]', '', 'g')) = 'innodb_stats_on_metadata' GROUP BY 1)
+SELECT tr.collection_id, tr.table_name, defs.ddl, coalesce(upper(meta.m) IN ('1', 'ON'), false) AS defer_advised
+FROM tr LEFT JOIN defs USING (collection_id, table_name) LEFT JOIN meta USING (collection_id)
+"""
+
+MISSING_TABLE_DEFINITIONS = "WITH " + TABLE_REFERENCES[len("WITH "):].replace(
+    "SELECT DISTINCT collection_id, table_name, 'SHOW CREATE TABLE '",
+    ",\ntr AS (SELECT DISTINCT collection_id, table_name, 'SHOW CREATE TABLE '", 1).rstrip() + r"""),
+defined AS (SELECT DISTINCT collection_id, table_name FROM table_definitions)
+SELECT collection_id, table_name, 'no_definition' AS kind FROM tr
+WHERE collection_id IN (SELECT collection_id FROM defined)
+  AND (collection_id, table_name) NOT IN (SELECT collection_id, table_name FROM defined)
+UNION ALL
+SELECT collection_id, table_name, 'unused_definition' FROM defined
+WHERE (collection_id, table_name) NOT IN (SELECT collection_id, table_name FROM tr)
+"""
+
+HOT_TABLES = "WITH " + _TABLES + """,
+ev AS (SELECT collection_id, class_id, db, query_time_us, row_number() OVER () AS eid FROM classed),
+et AS (
+  SELECT ev.eid, ev.collection_id, ev.query_time_us, q.table_name FROM ev JOIN qualified q USING (class_id)
+  UNION SELECT ev.eid, ev.collection_id, ev.query_time_us, '`' || ev.db || '`.`' || b.t || '`'
+        FROM ev JOIN bare b USING (class_id) WHERE ev.db IS NOT NULL
+)
+SELECT table_name, count(*) AS queries, CAST(sum(query_time_us) AS BIGINT) AS total_time_us,
+       count(DISTINCT collection_id) AS collections
+FROM et GROUP BY 1
+"""
+
+STREAMING_LOG_INGEST = PARSE_SLOW_LOG_TEXT
+
+WRITE_DIGEST_JSON = "WITH " + _CLASSED + """
+SELECT collection_id, count(DISTINCT class_id) AS classes, count(*) AS total_queries FROM classed GROUP BY 1
+"""
+
+SLOW_LOG_DIGEST_JOB = f"""
+SELECT collection_id, class_id, fingerprint, query_count, first_seen, last_seen, query_time_us_sum,
+       query_time_us_p95, time_share, rank
+FROM ({QUERY_DIGEST})
+WHERE collection_id NOT IN (SELECT collection_id FROM ({ISSUES_REPORT}) WHERE severity = 'error')
+"""

@@ -141,6 +141,13 @@ SQL_QUERIES = {
     "streaming_class_totals": (ingest.streaming_class_totals, sql.STREAMING_CLASS_TOTALS),
     "streaming_window_load": (ingest.streaming_window_load, sql.STREAMING_WINDOW_LOAD),
     "streaming_first_seen_classes": (ingest.streaming_first_seen_classes, sql.STREAMING_FIRST_SEEN_CLASSES),
+    "table_references": (queries.table_references, sql.TABLE_REFERENCES),
+    "schema_info": (queries.schema_info, sql.SCHEMA_INFO),
+    "missing_table_definitions": (queries.missing_table_definitions, sql.MISSING_TABLE_DEFINITIONS),
+    "hot_tables": (queries.hot_tables, sql.HOT_TABLES),
+    "streaming_log_ingest": (ingest.streaming_log_ingest, sql.STREAMING_LOG_INGEST),
+    "write_digest_json": (queries.write_digest_json, sql.WRITE_DIGEST_JSON),
+    "slow_log_digest_job": (jobs.slow_log_digest_job, sql.SLOW_LOG_DIGEST_JOB),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
