@@ -1,22 +1,27 @@
-"""Facts read from EXPLAIN output: which tables plans scan in full."""
+"""Facts read from EXPLAIN output: which tables plans scan in full, and for which classes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from querylens.functions.fingerprint import class_id, fingerprint
 from querylens.operators.sequence import BLOCK, carry_forward, with_block
 
 _TABLE = r'"table_name":\s*"([^"]*)"'
 _FULL_SCAN = '"access_type": "ALL"'
 _ROWS = r'"rows_examined_per_scan":\s*([0-9]+)'
+# The statement a plan file explains.
+_QUERY = r"^Query:\s*(.*)$"
 
 
-def full_scan_plan_tables(plan_lines: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
-    """Tables read with access type ALL, per collection, with the largest rows per scan.
+def full_scan_spans(plan_lines: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
+    """One row per table span of a plan file that is read with access type ALL.
 
     A ``"table_name"`` line opens a span that lasts until the next one; the span
     start is carried forward block by block, so no plan file needs one task.
+    Columns: collection_id, file_name, table_name, rows (examined per scan).
     """
     keys = ["collection_id", "file_name"]
     lines = with_block(plan_lines.dropDuplicates([*keys, "line_no"]), "line_no", block_lines)
@@ -29,8 +34,49 @@ def full_scan_plan_tables(plan_lines: DataFrame, block_lines: int = 1 << 16) ->
         F.max(F.col("line").contains(_FULL_SCAN)).alias("full"),
         F.max(F.when(rows != "", rows.try_cast("bigint"))).alias("rows"),
     )
+    return per_span.where("full").select(*keys, F.col("span.table").alias("table_name"), "rows")
+
+
+def full_scan_plan_tables(plan_lines: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
+    """Tables read with access type ALL, per collection, with the largest rows per scan."""
     return (
-        per_span.where("full")
-        .groupBy("collection_id", F.col("span.table").alias("table_name"))
+        full_scan_spans(plan_lines, block_lines)
+        .groupBy("collection_id", "table_name")
         .agg(F.count_distinct("file_name").alias("plans"), F.max("rows").alias("max_rows_per_scan"))
     )
+
+
+def plan_classes(plan_lines: DataFrame) -> DataFrame:
+    """The query class of each plan file, from the statement on its ``Query:`` line(s)."""
+    stmt = F.regexp_extract(F.col("line"), _QUERY, 1)
+    return (
+        plan_lines.where(F.col("line").rlike(_QUERY))
+        .select("collection_id", "file_name", class_id(fingerprint(stmt)).alias("class_id"))
+        .distinct()
+    )
+
+
+def index_candidates(plan_lines: DataFrame, classed: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
+    """Per collection, class and table: full scans in the class's plans, next to the class's time.
+
+    A table that the plan of an expensive class reads in full is the first place
+    to look for a missing index. The class time is aggregated from the events
+    (map-side combined) before the join, so only one row per (collection, class)
+    meets the plan rows. ``rank`` orders a collection's candidates by the class
+    time (largest first); its window holds one row per explained class and
+    full-scan table of that collection, not its events.
+    """
+    keys = ["collection_id", "class_id"]
+    time = classed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("query_count"),
+        F.sum("query_time_us").cast("bigint").alias("query_time_us_sum"),
+    )
+    scans = full_scan_spans(plan_lines, block_lines).join(
+        plan_classes(plan_lines), ["collection_id", "file_name"])
+    per_table = scans.groupBy(*keys, "table_name").agg(
+        F.count_distinct("file_name").alias("plans"), F.max("rows").alias("max_rows_per_scan"))
+    out = per_table.join(time, keys)
+    order = Window.partitionBy("collection_id").orderBy(
+        F.col("query_time_us_sum").desc_nulls_last(), "class_id", "table_name")
+    return out.select(*keys, "table_name", "plans", "max_rows_per_scan", "query_count", "query_time_us_sum",
+                      F.row_number().over(order).alias("rank"))

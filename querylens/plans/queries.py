@@ -277,6 +277,14 @@ def full_scan_plan_tables(spark: SparkSession, root: str) -> DataFrame:
     return plan_text.full_scan_plan_tables(_t(spark, root)["plan_lines"])
 
 
+def index_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that the plans of slow query classes read in full, ranked by the class time."""
+    from querylens.operators import plan_text
+
+    t = _t(spark, root)
+    return plan_text.index_candidates(t["plan_lines"], classed_events_of(t))
+
+
 # ------------------------------------------------------------- fleet analytics
 
 def _review(spark: SparkSession, root: str):

@@ -1143,3 +1143,51 @@ SELECT collection_id, class_id, fingerprint, query_count, first_seen, last_seen,
 FROM ({QUERY_DIGEST})
 WHERE collection_id NOT IN (SELECT collection_id FROM ({ISSUES_REPORT}) WHERE severity = 'error')
 """
+
+# The fingerprint chain again, over the statements on the plans' 'Query:' lines.
+_PLAN_CLASSED = (
+    _CLASSED[len(_FILE_EVENTS):].lstrip(",\n")
+    .replace("fp1", "pfp1").replace("fp2", "pfp2").replace("fp3", "pfp3").replace("fp4", "pfp4")
+    .replace("FROM events", "FROM pq").replace("classed AS (", "pclassed AS (", 1)
+)
+# Full-scan table spans per plan file (as in FULL_SCAN_PLAN_TABLES, file kept).
+_SPANS = r"""
+pd AS (SELECT DISTINCT collection_id, file_name, line_no, line FROM plan_lines),
+psp AS (
+  SELECT *, max(CASE WHEN regexp_matches(line, '"table_name":\s*"([^"]*)"') THEN line_no END)
+              OVER (PARTITION BY collection_id, file_name ORDER BY line_no
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span
+  FROM pd
+),
+ptn AS (
+  SELECT collection_id, file_name, line_no AS span, regexp_extract(line, '"table_name":\s*"([^"]*)"', 1) AS table_name
+  FROM pd WHERE regexp_matches(line, '"table_name":\s*"([^"]*)"')
+),
+pg AS (
+  SELECT collection_id, file_name, span, bool_or(contains(line, '"access_type": "ALL"')) AS full_scan,
+         max(TRY_CAST(CASE WHEN regexp_matches(line, '"rows_examined_per_scan":\s*([0-9]+)')
+                      THEN regexp_extract(line, '"rows_examined_per_scan":\s*([0-9]+)', 1) END AS BIGINT)) AS n
+  FROM psp WHERE span IS NOT NULL GROUP BY 1, 2, 3
+),
+fs AS (SELECT pg.collection_id, pg.file_name, ptn.table_name, pg.n FROM pg JOIN ptn USING (collection_id, file_name, span)
+       WHERE pg.full_scan)"""
+
+INDEX_CANDIDATES = "WITH " + _CLASSED + "," + _SPANS + r""",
+pq AS (
+  SELECT DISTINCT collection_id, file_name, regexp_extract(line, '^Query:\s*(.*)$', 1) AS sql_text
+  FROM plan_lines WHERE regexp_matches(line, '^Query:\s*(.*)$')
+),
+""" + _PLAN_CLASSED + r""",
+pc AS (SELECT DISTINCT collection_id, file_name, class_id FROM pclassed),
+pt AS (
+  SELECT fs.collection_id, pc.class_id, fs.table_name, count(DISTINCT fs.file_name) AS plans,
+         max(fs.n) AS max_rows_per_scan
+  FROM fs JOIN pc USING (collection_id, file_name) GROUP BY 1, 2, 3
+),
+tm AS (SELECT collection_id, class_id, count(*) AS query_count, CAST(sum(query_time_us) AS BIGINT) AS query_time_us_sum
+       FROM classed GROUP BY 1, 2)
+SELECT collection_id, class_id, table_name, plans, max_rows_per_scan, query_count, query_time_us_sum,
+       row_number() OVER (PARTITION BY collection_id ORDER BY query_time_us_sum DESC NULLS LAST, class_id, table_name)
+         AS rank
+FROM pt JOIN tm USING (collection_id, class_id)
+"""

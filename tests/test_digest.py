@@ -151,3 +151,38 @@ def test_digest_is_the_same_when_groups_exceed_the_buffer(spark, odd_events):
     small = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events, finish_limit=3, fanout=16))}
     default = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events))}
     assert small == default
+
+
+def test_index_candidates_join_plan_scans_with_class_time(spark):
+    from querylens.operators import plan_text
+
+    full = '{"table_name": "%s", "access_type": "ALL", "rows_examined_per_scan": %d}'
+    ref = '{"table_name": "%s", "access_type": "ref", "rows_examined_per_scan": %d}'
+    plan_rows = [
+        # two plans of one class (literals differ), each scanning `orders` in full
+        (1, "explain_a.txt", 1, "Query: SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 5"),
+        (1, "explain_a.txt", 2, full % ("orders", 900)),
+        (1, "explain_a.txt", 3, ref % ("users", 1)),
+        (1, "explain_a.txt", 3, ref % ("users", 1)),  # a repeated line
+        (1, "explain_b.txt", 1, "Query: select * from orders o join users u on u.id = o.uid where o.x = 77"),
+        (1, "explain_b.txt", 2, full % ("orders", 1200)),
+        # a plan with no full scan
+        (1, "explain_c.txt", 1, "Query: SELECT id FROM users WHERE id = 3"),
+        (1, "explain_c.txt", 2, ref % ("users", 1)),
+        # a plan whose class has no events in the collection
+        (1, "explain_d.txt", 1, "Query: SELECT * FROM audit"),
+        (1, "explain_d.txt", 2, full % ("audit", 5)),
+        (1, "optimizer_trace_0001.txt", 1, '"expanded_query": "select 1"'),
+    ]
+    plans = spark.createDataFrame(plan_rows, "collection_id long, file_name string, line_no long, line string")
+    events = spark.createDataFrame([
+        (1, "SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 1", 100),
+        (1, "SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 2", None),
+        (1, "SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 3", 50),
+        (1, "SELECT id FROM users WHERE id = 9", 7),
+        (2, "SELECT * FROM audit", 3),
+    ], "collection_id long, sql_text string, query_time_us long")
+    got = rows(plan_text.index_candidates(plans, digest.add_classes(events), block_lines=2))
+    cols = ("table_name", "plans", "max_rows_per_scan", "query_count", "query_time_us_sum", "rank")
+    assert [tuple(r[c] for c in cols) for r in got] == [("orders", 2, 1200, 3, 150, 1)]
+    assert got[0]["class_id"] == rows(digest.add_classes(events.where("query_time_us = 100")))[0]["class_id"]

@@ -148,6 +148,7 @@ SQL_QUERIES = {
     "streaming_log_ingest": (ingest.streaming_log_ingest, sql.STREAMING_LOG_INGEST),
     "write_digest_json": (queries.write_digest_json, sql.WRITE_DIGEST_JSON),
     "slow_log_digest_job": (jobs.slow_log_digest_job, sql.SLOW_LOG_DIGEST_JOB),
+    "index_candidates": (queries.index_candidates, sql.INDEX_CANDIDATES),
 }
 TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
