@@ -281,8 +281,15 @@ def index_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Tables that the plans of slow query classes read in full, ranked by the class time."""
     from querylens.operators import plan_text
 
+    from querylens.operators import digest
+    from querylens.sources import slow_log
+
     t = _t(spark, root)
-    return plan_text.index_candidates(t["plan_lines"], classed_events_of(t))
+    # Only the class and time of each event are needed: not persisting the
+    # events lets the projection reach the log scans.
+    events = slow_log.slow_events(t["slow_log_lines"], t["slow_log_rows"])
+    classed = digest.add_classes(events.select("collection_id", "sql_text", "query_time_us"))
+    return plan_text.index_candidates(t["plan_lines"], classed)
 
 
 # ------------------------------------------------------------- fleet analytics
