@@ -26,9 +26,11 @@ def class_table_sets(classed: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
+    Runs until no label changes, however long the paths are.
+
     ``edges`` has columns (src, dst) and is treated as undirected; ``nodes``
     has column node.
     """
@@ -36,7 +38,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpointed(both.distinct())
     labels = checkpointed(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
         hop = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
@@ -47,8 +50,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))
 
 
