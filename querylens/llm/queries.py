@@ -7,6 +7,8 @@ compact digest of the operator's output, one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,33 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     from querylens.llm.near_dedup import near_duplicate_classes
 
     return near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages of 13 words in each document, and whether they make up a twentieth of it."""
+    from querylens.llm.decontamination import find_contamination
+
+    found = find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document, and whether it is longer than a context of 2,048."""
+    from querylens.llm.token_counts import count_tokens
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(read_table(spark, root, "documents"), vocabulary).withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def token_store(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from a new store."""
+    from querylens.llm.token_store import shard_starts, stored_documents, write_store
+    from querylens.session import work_dir
+
+    path = work_dir(spark, "token-store")
+    write_store(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    read = stored_documents(spark, path).select(
+        "part", "shard", "doc_id", "offset", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read.join(shard_starts(spark, path), ["part", "shard"]).select(
+        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
