@@ -58,3 +58,32 @@ def token_store(spark: SparkSession, root: str) -> DataFrame:
         "part", "shard", "doc_id", "offset", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     return read.join(shard_starts(spark, path), ["part", "shard"]).select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of each document, and whether base limits and learnt rules keep it."""
+    from querylens.llm.quality_rules import learn_rules, verdict
+    from querylens.llm.text_statistics import with_statistics
+    from querylens.session import checkpointed
+
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    counted = checkpointed(with_statistics(docs))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                          (~failed & verdict(learn_rules(counted.join(labels, "doc_id")))).alias("kept"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts by kind, and all spans as kind:start:end."""
+    from querylens.llm.secret_scan import scan_unseen, secrets_of
+    from querylens.session import work_dir
+
+    docs, path = read_table(spark, root, "documents"), work_dir(spark, "secret-ledger")
+    scan_unseen(docs).write.parquet(path)
+    found = secrets_of(docs, spark.read.parquet(path))
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+    base = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
