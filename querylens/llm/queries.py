@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.llm.documents import read_table
@@ -87,3 +87,41 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
                         F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def site_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is good, from its text, its source and its language there."""
+    from querylens.llm.site_quality import score_quality
+    from querylens.llm.text_statistics import with_statistics
+    from querylens.session import checkpointed
+
+    docs = read_table(spark, root, "documents").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").alias("host"), F.col("lang").alias("path"), "text")
+    return score_quality(checkpointed(with_statistics(docs, repeats=False)), read_table(spark, root, "labels"))
+
+
+def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document in training sequences of 512 to 4,096 words."""
+    from querylens.llm.packing import pack
+
+    return pack(read_table(spark, root, "documents").select("doc_id", word_count("text").alias("n_tokens")))
+
+
+def word_count(text: str) -> Column:
+    """Runs of characters other than ASCII white space; null has none."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document, learnt from four fifths of the labelled ones."""
+    from querylens.llm.toxicity import fit, score_toxicity
+
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    index = fit(docs, labels.where(~held_out()))
+    return score_toxicity(docs, index).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the fifth that is kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

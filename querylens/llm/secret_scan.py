@@ -77,14 +77,24 @@ def secrets_of(docs: DataFrame, ledger: DataFrame) -> DataFrame:
         "doc_id", "content", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
-def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans become one."""
+def redact(docs: DataFrame, ledger: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every span of their texts replaced by ``mark``; overlapping spans become one.
+
+    ``n_chars``, if there is such a column, follows the new text. Texts without
+    secrets, null ones too, stay as they are, and so do all other columns.
+    """
+    known = ledger.where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0)).select(
+        F.col("content").alias("_content"), F.col("spans").alias("_spans")).dropDuplicates(["_content"])
+
     def step(done: Column, x: Column) -> Column:
-        fresh = x["start"] >= done["at"]
+        between = F.substr(F.col("text"), done["at"] + 1, x["start"] - done["at"])
         return F.struct(
             F.greatest(done["at"], x["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], F.substr(F.col(text), done["at"] + 1, x["start"] - done["at"]), F.lit(mark)))
-            .otherwise(done["out"]).alias("out"))
-
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda done: F.concat(done["out"], F.substr(F.col(text), done["at"] + 1)))
+            F.when(x["start"] >= done["at"], F.concat(done["out"], between, F.lit(mark))).otherwise(done["out"]).alias("out"))
+
+    text = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda done: F.concat(done["out"], F.substr(F.col("text"), done["at"] + 1)))
+    new = {"text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length(text).cast(docs.schema["n_chars"].dataType))
+    return docs.join(known, _content() == F.col("_content"), "left").select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
