@@ -29,8 +29,10 @@ from querylens.session import checkpointed
 
 SAMPLE, TERMS = 40_000, 4_000
 NEIGHBOURS, BLOCK = 25, 64
+#: Weight of the prior against the neighbours' votes; one text of cosine 1 has weight 1.
+PRIOR_VOTES = 0.2
 #: Characters of the word beginnings that count as terms, marked by a hyphen.
-BEGINNINGS = (4, 5)
+BEGINNINGS = (3, 4, 5, 6, 7)
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -100,7 +102,7 @@ class NearestIndex:
             return self.prior
         found, scores = self.nearest(counts)
         votes = scores**4 * np.minimum(self.texts[found], NEIGHBOURS)
-        return float((votes @ (self.toxic[found] / self.texts[found]) + self.prior) / (votes.sum() + 1))
+        return float((votes @ (self.toxic[found] / self.texts[found]) + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES))
 
 
 def _terms(word: str) -> list[str]:
