@@ -11,10 +11,12 @@ compacted first:
    leftmost smallest hash among the short word sequences inside the window.
    Equal windows have equal anchors, wherever they stand. A path is one row: the
    anchor, a hash of its edges, and its source coordinates.
-2. Paths are counted by content. A path that occurs again repeats all its edges.
-3. Where all paths of an anchor agree, the graph does not branch there and the
-   count decides. Only where they differ, one copy of each differing path is
-   opened into its edges, read at its source coordinates, and those are counted.
+2. Paths are joined on their anchor. One that meets no other repeats nothing.
+   Where all paths of an anchor agree, the graph does not branch, and the whole
+   path is repeated.
+3. Where they differ, paths are counted by content, and copied ones are repeated
+   whole. One copy of each is then opened into its edges, read at its source
+   coordinates, and edges that several paths share are repeated.
 4. The repeated stretches, as source coordinates, are joined to their texts,
    and the words they cover are removed.
 
@@ -37,6 +39,7 @@ from querylens.llm.documents import same_row, versioned
 from querylens.llm.words import (
     hash_words, inside_rows, leftmost_minimum, mix, row_groups, row_of_word, text_buffer, window_hashes,
 )
+from querylens.session import checkpointed
 
 #: Words in the short sequences that anchors are chosen from.
 ANCHOR_WORDS = 8
@@ -98,20 +101,26 @@ def repeated_stretches(docs: DataFrame, width: int = 35, anchor_words: int = ANC
     text may overlap.
     """
     anchor_words = min(anchor_words, width)
-    paths = docs.select("doc_id", "version", "text").mapInArrow(_paths(width, anchor_words), PATHS)
-    shapes = paths.groupBy("anchor", "path").agg(
+    paths = docs.mapInArrow(_paths(width, anchor_words), PATHS)
+    shared_anchor = paths.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("places"), F.min("path").alias("low"), F.max("path").alias("high")
+    ).where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
+    met = checkpointed(paths.join(shared_anchor, "anchor"))
+    span = ("doc_id", "version", "first", (F.col("edges") + (width - 1)).alias("words"))
+    whole = met.where("not branches").select(*span)
+
+    forks = met.where("branches")
+    shapes = forks.groupBy("anchor", "path").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "version", "first")).alias("at"))
-    whole = paths.join(shapes.where("copies > 1").select("anchor", "path"), ["anchor", "path"], "left_semi").select(
-        "doc_id", "version", "first", (F.col("edges") + (width - 1)).alias("words"))
-    branching = shapes.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1").select("anchor")
-    places = shapes.join(branching, "anchor", "left_semi").select("at.*", (F.col("copies") == 1).alias("lone")).groupBy(
-        "doc_id", "version").agg(F.collect_list(F.struct("first", "lone")).alias("places"))
+    copied = forks.join(shapes.where("copies > 1").select("anchor", "path"), ["anchor", "path"], "left_semi").select(*span)
+    places = shapes.select("at.*", (F.col("copies") == 1).alias("lone")).groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("first", "lone")).alias("places"))
     edges = docs.join(places, same_row(docs, places)).select(
         docs["doc_id"], docs["version"], "text", "places").mapInArrow(_opened(width, anchor_words), EDGES)
     shared = edges.groupBy("anchor", "edge").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1").select("anchor", "edge")
     parts = edges.where("lone").join(shared, ["anchor", "edge"], "left_semi").select(
         "doc_id", "version", "first", F.lit(width).alias("words"))
-    return whole.unionByName(parts)
+    return whole.unionByName(copied).unionByName(parts)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
