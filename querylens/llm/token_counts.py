@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylens.llm.tokens import Encoder, text_groups
+from querylens.llm.tokens import encoder, text_groups
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -23,9 +23,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the empty text, which has none. Rows are counted one by one, repeated ones too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file, count_only=True)
+        known = encoder(tokenizer_file, count_only=True)
         for batch in batches:
-            counts = [n for group in text_groups(batch["text"].to_pylist()) for n in encoder.encode_all(group)]
+            counts = [n for group in text_groups(batch["text"].to_pylist()) for n in known.encode_all(group)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
 

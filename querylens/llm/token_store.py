@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from querylens.llm.tokens import Encoder, text_groups
+from querylens.llm.tokens import encoder, text_groups
 
 SHARD_TOKENS = 1 << 20
 RANK_BITS = 512
@@ -86,11 +86,11 @@ def _writer(tokenizer_file: str, end_id: int):
         return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, doc_ids, parts, size = Encoder(tokenizer_file), 0, [], [], 0
+        known, number, doc_ids, parts, size = encoder(tokenizer_file), 0, [], [], 0
         for batch in batches:
             names = iter(batch["doc_id"].to_pylist())
             for group in text_groups(batch["text"].to_pylist()):
-                for ids in encoder.encode_all(group):
+                for ids in known.encode_all(group):
                     doc_ids.append(next(names))
                     parts.append(ids + tail)
                     size += len(parts[-1]) // 4

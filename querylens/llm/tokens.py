@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -107,3 +108,9 @@ def text_groups(texts: list[str | None], limit: int = 1 << 20) -> Iterator[list[
             group, size = [], 0
     if group:
         yield group
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str, count_only: bool = False) -> Encoder:
+    """The encoder of this worker process; its known words serve all tasks that run there."""
+    return Encoder(path, count_only)

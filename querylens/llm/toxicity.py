@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from querylens.session import checkpointed
 
-SAMPLE, TERMS = 40_000, 4_000
+SAMPLE, TERMS = 20_000, 4_000
 NEIGHBOURS, BLOCK = 25, 64
 #: Weight of the prior against the neighbours' votes; one text of cosine 1 has weight 1.
 PRIOR_VOTES = 0.2
@@ -162,20 +162,14 @@ def score_toxicity(docs: DataFrame, index: NearestIndex) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: NearestIndex = shared.value
-        known: dict[str, tuple[int, ...]] = {}
+        heads = {t[: BEGINNINGS[0]] for t in index.terms}
         scores: dict[tuple, float] = {}
         for batch in batches:
             out = []
             for text in batch["text"]:
-                counts: Counter[int] = Counter()
-                for word in _WORD.findall((text.as_py() or "").lower()):
-                    terms = known.get(word)
-                    if terms is None:
-                        if len(known) > 300_000:
-                            known.clear()
-                        terms = known[word] = tuple(index.terms[t] for t in _terms(word) if t in index.terms)
-                    if terms:
-                        counts.update(terms)
+                words = _WORD.findall((text.as_py() or "").lower())
+                likely = [w for w in words if w[: BEGINNINGS[0]] in heads]
+                counts = Counter(index.terms[t] for w in likely for t in _terms(w) if t in index.terms)
                 key = tuple(sorted(counts.items()))
                 if key not in scores:
                     if len(scores) > 100_000:
