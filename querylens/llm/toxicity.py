@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from querylens.session import checkpointed
 
-SAMPLE, TERMS = 20_000, 4_000
+SAMPLE, TERMS = 12_000, 1_000
 NEIGHBOURS, BLOCK = 25, 64
 #: Weight of the prior against the neighbours' votes; one text of cosine 1 has weight 1.
 PRIOR_VOTES = 0.2
@@ -50,17 +50,13 @@ class NearestIndex:
         order = sorted(range(len(vectors)), key=lambda i: vectors[i][0][np.argsort(-vectors[i][1], kind="stable")].tolist())
         self.toxic = np.array([examples[i][1] for i in order], float)
         self.texts = np.array([examples[i][2] for i in order], float)
-        entries: list[list[tuple[int, float]]] = [[] for _ in self.terms]
+        blocks = -(-len(order) // BLOCK)
+        #: Weight of each term (first axis) in each labelled vector, by block.
+        self.postings = np.zeros((len(self.terms), blocks, BLOCK), np.float32)
         for at, i in enumerate(order):
-            for term, weight in zip(*vectors[i], strict=True):
-                entries[term].append((at, weight))
-        self.postings = []
-        for found in entries:
-            at = np.array([a for a, _ in found], np.int64)
-            weight = np.array([w for _, w in found])
-            blocks, starts = np.unique(at // BLOCK, return_index=True)
-            best = np.maximum.reduceat(weight, starts) if len(at) else weight
-            self.postings.append((at, weight, blocks, np.append(starts, len(at)), best))
+            terms, weight = vectors[i]
+            self.postings[terms, at // BLOCK, at % BLOCK] = weight
+        self.best = self.postings.max(axis=2)
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array(sorted(counts), np.int64)
@@ -70,30 +66,20 @@ class NearestIndex:
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Entries and cosines of the ``k`` most similar labelled vectors, those of 0 left out."""
         terms, weight = self.vector(counts)
-        size = -(-len(self.texts) // BLOCK)
-        offers = np.zeros(size)
-        for term, w in zip(terms.tolist(), weight, strict=True):
-            _, _, blocks, _, best = self.postings[term]
-            offers[blocks] += w * best
+        weight = weight.astype(np.float32)
+        offers = weight @ self.best[terms]
         order = np.argsort(-offers, kind="stable")
         order = order[offers[order] > 0]
-        found, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        found, scores, done, step = np.zeros(0, np.int64), np.zeros(0, np.float32), 0, 8
         while done < len(order) and (len(scores) < k or offers[order[done]] > scores[-1]):
-            chosen = np.sort(order[done : done + step])
-            dots = np.zeros((len(chosen), BLOCK))
-            for term, w in zip(terms.tolist(), weight, strict=True):
-                at, of_term, blocks, starts, _ = self.postings[term]
-                where = np.searchsorted(blocks, chosen)
-                for row, b in enumerate(where.tolist()):
-                    if b < len(blocks) and blocks[b] == chosen[row]:
-                        part = slice(starts[b], starts[b + 1])
-                        dots[row, at[part] % BLOCK] += w * of_term[part]
-            entry = (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            hit = dots.ravel() > 0
-            found, scores = np.append(found, entry[hit]), np.append(scores, dots.ravel()[hit])
-            top = np.lexsort((found, -scores))[:k]
+            chosen = order[done : done + step]
+            dots = np.tensordot(weight, self.postings[terms[:, None], chosen], 1).ravel()
+            hit = np.flatnonzero(dots > 0)
+            found = np.append(found, chosen[hit // BLOCK] * BLOCK + hit % BLOCK)
+            scores = np.append(scores, dots[hit])
+            top = np.argsort(-scores, kind="stable")[:k]
             found, scores = found[top], scores[top]
-            done, step = done + step, 2 * step
+            done, step = done + step, 4 * step
         return found, scores
 
     def score(self, counts: dict[int, int]) -> float:

@@ -80,14 +80,12 @@ def test_nearest_texts_equal_a_full_comparison():
     terms = [f"t{k}" for k in range(40)]
     draw = lambda: {t: pick.randrange(1, 4) for t in pick.sample(terms, pick.randrange(1, 6))}
     index = NearestIndex({t: 1 + k / 10 for k, t in enumerate(terms)}, [(draw(), k % 2, 1) for k in range(6 * BLOCK + 5)], 0.1)
-    dense = np.zeros((len(index.texts), len(terms)))
-    for term, (at, weight, *_) in enumerate(index.postings):
-        dense[at, term] = weight
+    dense = index.postings.reshape(len(terms), -1).T
     for _ in range(50):
         counts = {index.terms[t]: n for t, n in draw().items()}
         at, weight = index.vector(counts)
         cosines = np.sort(dense[:, at] @ weight)[::-1]
-        assert np.allclose(index.nearest(counts, 9)[1], cosines[cosines > 0][:9])
+        assert np.allclose(index.nearest(counts, 9)[1], cosines[cosines > 0][:9], atol=1e-5)
 
 
 def test_toxic_words_are_learnt(spark, documents):
