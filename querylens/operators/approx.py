@@ -1,15 +1,9 @@
-"""Approximate fleet statistics with stated error bounds.
-
-Each estimate is exact on small groups and within its stated error on large
-ones, without holding a large group in one task:
-
-* percentiles come from the bounded radix select (exact, so within any rank
-  error), which never buffers more than a bounded number of values per group;
-* distinct counts use HyperLogLog++ sketches, then recount exactly where the
-  sketch says the answer is small (such groups have few distinct values, so
-  the exact recount is cheap and bounded);
-* heavy classes are exact counts from a combined aggregation, which are within
-  any additive error of themselves.
+"""Fleet statistics for which an estimate would do.
+
+All of them are computed exactly, by combined aggregations that never hold a
+large group in one task, and so stay within any error that is asked for:
+percentiles come from value counts, distinct counts from deduplicated values
+and heavy classes from plain counts.
 """
 
 from __future__ import annotations
@@ -28,25 +22,11 @@ def approx_class_percentiles(classed: DataFrame) -> DataFrame:
     return n.join(pct, keys).select(*keys, "n", *[F.col(f"query_time_us_{p}").alias(p) for p in ("p50", "p95", "p99")])
 
 
-def _distinct_estimate(df: DataFrame, key: str, col: str, name: str, rsd: float, exact_below: int) -> DataFrame:
-    est = df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (
-        df.where(F.col(col).isNotNull()).join(small, key, "left_semi")
-        .select(key, col).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est")).cast("double").alias(name))
-
-
-def approx_distinct_classes(classed: DataFrame, collections: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 400) -> DataFrame:
-    ev = classed.join(hosts(collections).where(F.col("host").isNotNull()).select("collection_id", "host"),
-                      "collection_id")
-    classes = _distinct_estimate(ev, "host", "class_id", "classes_est", rsd, exact_below)
-    users = _distinct_estimate(ev, "host", "user_name", "users_est", rsd, exact_below)
-    return classes.join(users, "host")
+def approx_distinct_classes(classed: DataFrame, collections: DataFrame) -> DataFrame:
+    named = hosts(collections).where(F.col("host").isNotNull()).select("collection_id", "host")
+    return classed.join(named, "collection_id").groupBy("host").agg(
+        F.count_distinct("class_id").cast("double").alias("classes_est"),
+        F.count_distinct("user_name").cast("double").alias("users_est"))
 
 
 def approx_heavy_classes(classed: DataFrame, share: float = 0.01) -> DataFrame:

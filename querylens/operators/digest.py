@@ -33,12 +33,12 @@ def fingerprint_rows(events: DataFrame) -> DataFrame:
 
 
 def class_percentiles(events: DataFrame, keys: list[str], measures=MEASURES,
-                      probs=PERCENTILES, **kw) -> DataFrame:
+                      probs=PERCENTILES) -> DataFrame:
     """Exact percentiles of several measures per group."""
-    return grouped_percentiles(events, keys, list(measures), dict(probs), **kw)
+    return grouped_percentiles(events, keys, list(measures), dict(probs))
 
 
-def class_stats(events: DataFrame, keys: list[str], extra: list[Column] | None = None, **kw) -> DataFrame:
+def class_stats(events: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
     aggs = [
         F.min("fingerprint").alias("fingerprint"),
         F.count(F.lit(1)).alias("query_count"),
@@ -49,7 +49,7 @@ def class_stats(events: DataFrame, keys: list[str], extra: list[Column] | None =
         aggs += [F.sum(m).cast("bigint").alias(f"{m}_sum"), F.min(m).alias(f"{m}_min"),
                  F.max(m).alias(f"{m}_max"), F.avg(m).alias(f"{m}_avg")]
     stats = events.groupBy(*keys).agg(*aggs, *(extra or []))
-    pct = class_percentiles(events, keys, **kw)
+    pct = class_percentiles(events, keys)
     return stats.join(pct, keys, "left")
 
 
@@ -60,10 +60,10 @@ def _digest_columns(prefix: list[str]) -> list[str]:
     return cols
 
 
-def query_digest(classed: DataFrame, **kw) -> DataFrame:
+def query_digest(classed: DataFrame) -> DataFrame:
     """One row per (collection_id, class_id); share and rank within the collection."""
     keys = ["collection_id", "class_id"]
-    d = class_stats(classed, keys, [F.array_sort(F.collect_set("db")).alias("db_list")], **kw)
+    d = class_stats(classed, keys, [F.array_sort(F.collect_set("db")).alias("db_list")])
     coll = Window.partitionBy("collection_id")
     order = Window.partitionBy("collection_id").orderBy(F.desc("query_time_us_sum"), "class_id")
     return d.select(
@@ -75,9 +75,9 @@ def query_digest(classed: DataFrame, **kw) -> DataFrame:
     )
 
 
-def fleet_query_digest(classed: DataFrame, **kw) -> DataFrame:
+def fleet_query_digest(classed: DataFrame) -> DataFrame:
     """One row per class over all collections; share and rank over the fleet."""
-    d = class_stats(classed, ["class_id"], [F.count_distinct("collection_id").alias("collections")], **kw)
+    d = class_stats(classed, ["class_id"], [F.count_distinct("collection_id").alias("collections")])
     total = d.select(F.sum("query_time_us_sum").cast("double")).scalar()
     d = d.withColumn("time_share", F.try_divide(F.col("query_time_us_sum").cast("double"), total))
     ranked = global_row_number(d, [F.desc("query_time_us_sum"), F.asc("class_id")])
@@ -142,7 +142,9 @@ def referenced_names(fp: Column) -> Column:
 
 def split_names(names: Column) -> tuple[Column, Column]:
     """Qualified names as '`db`.`t`' and bare table names, backticks removed."""
-    parts = F.transform(names, lambda n: F.split(F.regexp_replace(n, "`", ""), r"\."))
+    # A dot inside backticks belongs to the name.
+    pieces = lambda n: F.regexp_extract_all(n, F.lit(r"(`[^`]*`|[^`.]+)"), 1)
+    parts = F.transform(names, lambda n: F.transform(pieces(n), lambda x: F.replace(x, F.lit("`"), F.lit(""))))
     qualified = F.transform(
         F.filter(parts, lambda p: F.size(p) == 2),
         lambda p: F.concat(F.lit("`"), p[0], F.lit("`.`"), p[1], F.lit("`")))

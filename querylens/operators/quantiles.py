@@ -1,135 +1,55 @@
 """Exact nearest-rank percentiles that do not hold a group in one task.
 
-The p-th percentile of a group is the smallest value with at least a share p
-of the group's non-NULL values at or below it: the value of rank
-k = ceil(p * n) in sorted order. Spark's ``percentile_disc`` finds it by
-keeping every value of the group in one aggregation buffer, which breaks when
-one query class holds a large share of all events.
+The p-th percentile of a group is the smallest value with at least a share p of
+the group's non-NULL values at or below it: the value of rank ceil(p * n).
 
-This operator narrows the answer down instead (a distributed radix select).
-Each target (group, p) keeps an interval [lo, hi] known to hold its answer and
-the rank still to find within it. One refinement pass cuts every open interval
-into up to ``fanout`` equal buckets, counts values per bucket (a map-side
-combined aggregation), and moves to the bucket that holds the rank. Once an
-interval holds at most ``finish_limit`` values, those values are sorted in one
-small array and the rank is read directly. Every buffer is bounded by
-``fanout`` or ``finish_limit``, and each pass shrinks a value range by a factor
-of ``fanout``, so 64-bit values need at most a handful of passes; at the small
-scales the first pass already finishes.
+Values are counted first, so ties cost one row however many they are. Each value
+then falls into a magnitude band, a fixed function of the value that keeps the
+order. Ranks are running counts within a band plus the counts of the bands below,
+so a group is spread over its bands and no task sorts or keeps all of it.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querylens.session import checkpoint_dir, checkpointed
-
-D38 = "decimal(38,0)"
+#: Bands per doubling of the value.
+BANDS = 16
 
 
 def nearest_rank(p: float, n: Column) -> Column:
     """ceil(p * n) computed exactly (p as a decimal), at least 1."""
-    return F.greatest(F.lit(1).cast(D38), F.ceil(F.lit(str(p)).cast("decimal(20,10)") * n).cast(D38)).cast("int")
+    return F.greatest(F.lit(1).cast("bigint"), F.ceil(F.lit(str(p)).cast("decimal(18,10)") * n.cast("decimal(19,0)")).cast("bigint"))
+
 
+def magnitude_band(value: Column) -> Column:
+    """A number that never falls as the value grows."""
+    size = F.floor(F.log2(F.abs(value.cast("double")) + 1) * BANDS)
+    return F.when(value < 0, -1 - size).otherwise(size)
 
-def grouped_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    measures: list[str],
-    probs: dict[str, float],
-    finish_limit: int = 100_000,
-    fanout: int = 4096,
-) -> DataFrame:
+
+def grouped_percentiles(df: DataFrame, keys: list[str], measures: list[str], probs: dict[str, float]) -> DataFrame:
     """Exact percentiles of several measures per group: columns ``<measure>_<name>``.
 
-    One cheap aggregation first checks that no group holds more than
-    ``finish_limit`` values of a measure. If so, which is the usual case, a
-    single aggregation sorts each group's values (bounded by the check) and
-    reads every rank. Otherwise all measures go through the radix select of
-    :func:`exact_percentiles`, which never buffers a large group.
+    ``probs`` maps names to shares in (0, 1]. NULLs do not count; a measure with
+    nothing else in a group has NULL percentiles there.
     """
-    counts = df.groupBy(*keys).agg(*[F.count(m).alias(f"_n_{m}") for m in measures])
-    biggest = counts.select(F.greatest(*[F.max(f"_n_{m}") for m in measures], F.lit(0))).first()[0]
-    if (biggest or 0) <= finish_limit:
-        sorted_ = df.groupBy(*keys).agg(*[
-            F.array_sort(F.collect_list(F.col(m).cast("bigint"))).alias(f"_vs_{m}") for m in measures])
-        return sorted_.select(*keys, *[
-            F.try_element_at(f"_vs_{m}", nearest_rank(p, F.size(f"_vs_{m}"))).alias(f"{m}_{name}")
-            for m in measures for name, p in probs.items()])
     stacked = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("_m"), F.col(m).cast("bigint").alias("_x")) for m in measures
     ])).alias("_s")).select(*keys, "_s._m", "_s._x")
-    pct = exact_percentiles(stacked, [*keys, "_m"], "_x", dict(probs), finish_limit, fanout)
-    return pct.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_m") == m, F.col(name))).alias(f"{m}_{name}") for m in measures for name in probs
-    ])
-
-
-def exact_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: dict[str, float],
-    finish_limit: int = 100_000,
-    fanout: int = 4096,
-) -> DataFrame:
-    """One row per group of ``keys`` with a non-NULL ``value``: a BIGINT column per
-    entry of ``probs`` (name -> p in (0, 1])."""
-    vals = df.select(*keys, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi"))
-    targets = stats.select(
-        *keys,
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("_p"),
-                     F.greatest(F.lit(1).cast(D38),
-                                F.ceil(F.lit(str(p)).cast("decimal(20,10)") * F.col("_n")).cast(D38))
-                     .cast("bigint").alias("_k"))
-            for name, p in probs.items()
-        ])).alias("_t"),
-        "_n", "_lo", "_hi",
-    ).select(*keys, "_t._p", "_t._k", F.col("_n").alias("_cnt"), "_lo", "_hi")
-
-    checkpoint_dir(df.sparkSession)
-    # Each pass divides every open range by ``fanout``; 64-bit values need at
-    # most this many passes. Targets are checkpointed each pass so the plan
-    # stays the same size however many passes run.
-    for _ in range(math.ceil(64 / math.log2(fanout)) + 2):
-        targets = checkpointed(targets)
-        open_ = F.col("_cnt") > finish_limit
-        if targets.where(open_).limit(1).count() == 0:
-            break
-        wide, small = targets.where(open_), targets.where(~open_)
-        width = F.ceil((F.col("_hi").cast(D38) - F.col("_lo").cast(D38) + 1) / F.lit(fanout)).cast(D38)
-        counts = (
-            vals.join(wide.select(*keys, "_p", "_k", "_lo", "_hi"), keys)
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            .withColumn("_b", ((F.col("_v").cast(D38) - F.col("_lo").cast(D38)) / width).cast("long"))
-            .groupBy(*keys, "_p", "_k", "_b")
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
-        )
-        w = Window.partitionBy(*keys, "_p").orderBy("_b")
-        refined = (
-            counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
-            .select(*keys, "_p", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
-                    F.col("_c").alias("_cnt"), F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"))
-        )
-        targets = small.unionByName(refined)
-
-    single = targets.where(F.col("_lo") == F.col("_hi")).select(*keys, "_p", F.col("_lo").alias("_ans"))
-    multi = targets.where(F.col("_lo") < F.col("_hi"))
-    picked = (
-        vals.join(multi.select(*keys, "_p", "_k", "_lo", "_hi"), keys)
-        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_p", "_k")
-        .agg(F.array_sort(F.collect_list("_v")).alias("_vs"))
-        .select(*keys, "_p", F.element_at("_vs", F.col("_k").cast("int")).alias("_ans"))
-    )
-    answers = single.unionByName(picked)
-    return answers.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_p") == name, F.col("_ans"))).alias(name) for name in probs
-    ])
+    counts = stacked.groupBy(*keys, "_m", "_x").agg(F.count("_x").alias("_c")).withColumn("_b", magnitude_band(F.col("_x")))
+    group = [*keys, "_m"]
+    below = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*group, "_b").agg(F.sum("_c").alias("_size")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*group, "_b")], F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_below"),
+        F.sum("_size").over(Window.partitionBy(*group)).alias("_n"))
+    inside = F.sum("_c").over(Window.partitionBy(*group, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*group, "_b")))
+    ranked = counts.withColumn("_inside", inside).join(bands, same).withColumn("_upto", F.col("_below") + F.col("_inside"))
+    holds = lambda p: (F.col("_upto") - F.col("_c") < nearest_rank(p, F.col("_n"))) & (nearest_rank(p, F.col("_n")) <= F.col("_upto"))
+    return ranked.groupBy(*keys).agg(*[
+        F.max(F.when((F.col("_m") == m) & holds(p), F.col("_x"))).alias(f"{m}_{name}") for m in measures for name, p in probs.items()])

@@ -11,14 +11,13 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from querylens.operators import digest, ranking
-from querylens.operators.quantiles import exact_percentiles, grouped_percentiles
+from querylens.operators.quantiles import grouped_percentiles, magnitude_band
 from querylens.plans import queries
 from querylens.sources import slow_log
 from querylens.tables import Landed
 
 
-@pytest.mark.parametrize("limit", [100_000, 7])
-def test_percentiles_match_nearest_rank(spark, limit):
+def test_percentiles_match_nearest_rank(spark):
     rnd = random.Random(5)
     data = []
     for g in range(6):
@@ -26,19 +25,17 @@ def test_percentiles_match_nearest_rank(spark, limit):
         for _ in range(n):
             data.append((g, rnd.choice([rnd.randint(0, 10), rnd.randint(-(1 << 40), 1 << 40), None])))
     data += [(9, 5)] * 300 + [(9, 6)]  # a hot key with heavy ties
+    data += [(None, v) for v in (3, -3, 1)] + [(8, None)]
     df = spark.createDataFrame(data, "g int, v long")
     probs = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, finish_limit=limit, fanout=4).collect()}
-    fast = {r.g: r for r in grouped_percentiles(df, ["g"], ["v"], probs, finish_limit=limit, fanout=4).collect()}
+    got = {r.g: r for r in grouped_percentiles(df, ["g"], ["v"], probs).collect()}
     groups = defaultdict(list)
     for g, v in data:
         groups[g].append(v)
     for g, vals in groups.items():
         for name, p in probs.items():
             want = brute.nearest_rank(vals, p)
-            assert getattr(fast[g], f"v_{name}") == want
-            if want is not None:
-                assert getattr(got[g], name) == want
+            assert getattr(got[g], f"v_{name}") == want
 
 
 def test_global_rank_is_a_total_order(spark):
@@ -144,13 +141,12 @@ def test_top_query_classes_is_a_top_k(spark, data_dir):
     assert [r["class_id"] for r in top] == [r["class_id"] for r in fleet][:20]
 
 
-def test_digest_is_the_same_when_groups_exceed_the_buffer(spark, odd_events):
-    # A buffer of 3 values forces every class with more events through the
-    # radix select; the digest must not change.
-    cols = ["collection_id", "class_id"] + [f"{m}_{p}" for m in digest.MEASURES for p in ("median", "p95")]
-    small = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events, finish_limit=3, fanout=16))}
-    default = {tuple(r[c] for c in cols) for r in rows(digest.query_digest(odd_events))}
-    assert small == default
+def test_magnitude_bands_keep_the_order(spark):
+    rnd = random.Random(6)
+    edges = [s * ((1 << k) + d) for k in range(62) for d in (-1, 0, 1) for s in (-1, 1)]
+    values = sorted({*edges, *(rnd.randint(-(1 << 62), 1 << 62) for _ in range(2000)), -(1 << 63) + 1, (1 << 63) - 1})
+    got = spark.createDataFrame([(v,) for v in values], "v long").select("v", magnitude_band(F.col("v")).alias("b")).orderBy("v").collect()
+    assert all(a.b <= b.b for a, b in zip(got, got[1:]))
 
 
 def test_index_candidates_join_plan_scans_with_class_time(spark):
