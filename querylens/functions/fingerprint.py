@@ -20,8 +20,11 @@ COMMENT = r"/\*.*?(?:\*/|\z)|-- [^\n]*+|#[^\n]*+"
 
 # Step 1: scanning left to right, keep quoted text and drop comments.
 _DROP_COMMENTS = f"(?s)({SINGLE_QUOTED}|{DOUBLE_QUOTED}|{BACKTICKED})|{COMMENT}"
-# Step 2: every single- or double-quoted string becomes '?'.
-_STRINGS = f"(?s){SINGLE_QUOTED}|{DOUBLE_QUOTED}"
+# Step 2: every single- or double-quoted string becomes '?'. Quotes inside a
+# backticked name are part of the name: all three kinds get a mark, and the
+# mark behind a backticked name is taken off again.
+_MARK = "\u0001"
+_STRINGS = f"(?s)({BACKTICKED})|{SINGLE_QUOTED}|{DOUBLE_QUOTED}"
 # Step 4: whole-word decimal numbers (fraction and exponent optional) and hex numbers.
 _NUMBERS = r"(?<![a-z0-9_])(?:0x[0-9a-f]++|[0-9]++(?:\.[0-9]*+)?(?:e[+-]?[0-9]++)?)(?![a-z0-9_])"
 # Step 5: a parenthesised list of only '?' items, then runs of such lists.
@@ -31,7 +34,8 @@ _REPEATED_LISTS = r"\(\?\+\)(?:\s*+,\s*+\(\?\+\))++"
 
 def fingerprint(sql_text: Column) -> Column:
     s = F.regexp_replace(sql_text, _DROP_COMMENTS, "$1")
-    s = F.regexp_replace(s, _STRINGS, "?")
+    s = F.regexp_replace(s, _STRINGS, f"$1{_MARK}")
+    s = F.replace(F.regexp_replace(s, f"({BACKTICKED}){_MARK}", "$1"), F.lit(_MARK), F.lit("?"))
     s = F.lower(s)
     s = F.regexp_replace(s, _NUMBERS, "?")
     s = F.regexp_replace(s, _PLACEHOLDER_LIST, "(?+)")

@@ -12,6 +12,7 @@ import time
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,7 +261,7 @@ def review_bundle_publish(spark: SparkSession, root: str, out: str | None = None
     for part, df in parts.items():
         kept = df.join(r.publishable, "collection_id", "left_semi")
         sinks.write_partitioned(kept, f"{path}/{part}")
-        back = spark.read.parquet(f"{path}/{part}")
+        back = spark.read.schema(kept.schema).parquet(f"{path}/{part}")  # a part may have no rows, thus no files
         counts.append(back.groupBy("collection_id").agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("part", F.lit(part)))
     grid = r.publishable.select("collection_id", F.explode(F.array(*[F.lit(p) for p in parts])).alias("part"))
@@ -359,8 +360,9 @@ LEDGER_SCHEMA = "collection_id bigint, signature string, state string, generatio
 def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     try:
         raw = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger")
-        raw.limit(1).count()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
     best = raw.groupBy("collection_id").agg(F.max("generation").alias("generation"))
     return raw.join(best, ["collection_id", "generation"]).select("collection_id", "signature", "state", "generation")
@@ -405,7 +407,7 @@ def fleet_review_run(spark: SparkSession, root: str, out: str | None = None) ->
         sinks.write_partitioned(df.join(keep, "collection_id", "left_semi"), f"{path}/{part}")
     written = None
     for part in bundle_parts(r):
-        back = spark.read.parquet(f"{path}/{part}").select("collection_id").distinct().withColumn("part", F.lit(part))
+        back = spark.read.schema("collection_id bigint").parquet(f"{path}/{part}").select("collection_id").distinct().withColumn("part", F.lit(part))
         written = back if written is None else written.unionByName(back)
     parts_written = written.groupBy("collection_id").agg(F.count(F.lit(1)).alias("parts_written"))
     counts = r.all_issues.groupBy("collection_id").agg(

@@ -75,6 +75,21 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in want.fields])
 
 
+def check_landed(landed: T.StructType, name: str) -> None:
+    """Fail unless the landed files themselves hold every column of table ``name``.
+
+    Types may differ only within whole numbers or within timestamps, as the
+    column in a folder's name and the writer's time zone setting make them.
+    """
+    kind = lambda t: ("whole number" if isinstance(t, T.IntegralType) else
+                      "timestamp" if isinstance(t, (T.TimestampType, T.TimestampNTZType)) else t.simpleString())
+    have = {f.name: kind(f.dataType) for f in landed.fields}
+    problems = [f"{f.name}: expected {kind(f.dataType)}, found {have.get(f.name, 'nothing')}"
+                for f in SCHEMAS[name].fields if have.get(f.name) != kind(f.dataType)]
+    if problems:
+        raise ValueError(f"table {name} does not match its schema: " + "; ".join(problems))
+
+
 class Landed:
     """Lazily opened landed tables under one root folder.
 
@@ -94,6 +109,7 @@ class Landed:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-            self._cache[name] = check_schema(df, name)
+            landed = self.spark.read.parquet(self.path(name)).schema
+            check_landed(landed, name)
+            self._cache[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._cache[name]
