@@ -122,10 +122,10 @@ def write_store(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0
 def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            codes, start = Codes(row["levels"]), 0
+            ids, start = Codes(row["levels"]).at(np.arange(row["ends"][-1])).astype("<u4"), 0
             out: dict[str, list] = {"part": [], "shard": [], "doc_id": [], "offset": [], "ids": []}
             for doc_id, end in zip(row["doc_ids"], row["ends"], strict=True):
-                values = (row["part"], row["shard"], doc_id, start, codes.at(np.arange(start, end)).astype("<u4").tobytes())
+                values = (row["part"], row["shard"], doc_id, start, ids[start:end].tobytes())
                 for column, value in zip(out.values(), values, strict=True):
                     column.append(value)
                 start = end
