@@ -13,13 +13,14 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: Texts of more characters are encoded in overlapping chunks.
 CHUNK_CHARS, OVERLAP_CHARS = 1 << 16, 1 << 8
 #: Words whose tokens one task keeps at a time.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 800_000
 
 _BLANK_PAIR = re.compile(r" \s")
 _STABLE = re.compile(r"(?<=\S)\s")
@@ -58,8 +59,10 @@ class Encoder(dict):
                 words.append([first, *map(" ".__add__, rest)])
         new = list(set().union(*words).difference(self))
         if len(self) + len(new) > KEPT_WORDS:
+            early = list(islice(self.items(), KEPT_WORDS // 2))  # common words are met first
             self.clear()
-            new = list(set().union(*words))
+            self.update(early)
+            new = list(set().union(*words).difference(self))
         self.update(zip(new, self._encoded(new), strict=True))
         for at, parts in zip(plain, words, strict=True):
             out[at] = sum(map(self.__getitem__, parts)) if self.count_only else b"".join(map(self.__getitem__, parts))
