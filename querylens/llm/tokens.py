@@ -2,8 +2,9 @@
 
 Two facts about these tokenizers are used. A token never joins a character other
 than white space to white space after it, so such a place is a stable boundary:
-the tokens on either side do not depend on each other. And texts repeat their
-words, so the tokens of a word are kept for the next time.
+the tokens on either side do not depend on each other. Neither do a word
+and the stops behind it. And texts repeat their words, so the tokens of
+a word are kept for the next time.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ KEPT_WORDS = 800_000
 
 _BLANK_PAIR = re.compile(r" \s")
 _STABLE = re.compile(r"(?<=\S)\s")
+#: Marks that never share a token with the letters before them.
+_MARKS = ".,;:!?#*%"
 
 
 class Encoder(dict):
-    """Ids of texts as unsigned 32-bit integers, or only their number; as a dict, those of single words."""
+    """Ids of texts as unsigned 32-bit integers, or only their number; as a dict, those of single words.
+
+    A word stands for itself with the blank before it; behind a blank, for itself alone.
+    """
 
     def __init__(self, path: str, count_only: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -54,20 +60,35 @@ class Encoder(dict):
             elif _BLANK_PAIR.search(text):
                 out[at] = self._encoded([text])[0]
             else:
-                first, *rest = text.split(" ")
+                parts = text.split(" ")
+                parts[0] = " " + parts[0]
                 plain.append(at)
-                words.append([first, *map(" ".__add__, rest)])
+                words.append(parts)
         new = list(set().union(*words).difference(self))
         if len(self) + len(new) > KEPT_WORDS:
             early = list(islice(self.items(), KEPT_WORDS // 2))  # common words are met first
             self.clear()
             self.update(early)
             new = list(set().union(*words).difference(self))
-        self.update(zip(new, self._encoded(new), strict=True))
+        self._learn(new)
         for at, parts in zip(plain, words, strict=True):
             out[at] = sum(map(self.__getitem__, parts)) if self.count_only else b"".join(map(self.__getitem__, parts))
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep the tokens of new words; marks at the end of a word are looked up on their own."""
+        alone, ended = set(), []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if len(stem) < len(word) and stem.isalpha():
+                ended.append((word, stem, " " + word[len(stem) :]))
+            else:
+                alone.add(word)
+        alone.update(x for _, *parts in ended for x in parts if x not in self)
+        alone = list(alone)
+        self.update(zip(alone, self._encoded([x[1:] if x[:1] == " " else " " + x for x in alone]), strict=True))
+        self.update({word: self[stem] + self[marks] for word, stem, marks in ended})
+
     def spliced(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
         """Ids of a long text from overlapping chunks.
 

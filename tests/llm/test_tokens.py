@@ -47,6 +47,16 @@ def test_long_texts_are_spliced_exactly(tokenizer_dir):
             assert encoder.spliced(text, 40, 4).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_stops_are_put_together_exactly(tokenizer_dir):
+    pick = random.Random(12)
+    pieces = ["ab", "Word", " ", " ", "\n", ".", ",", "!?", "'s", "'", "9", "²", "é", "e\u0301", "ΟΣ", "-", "%", "_", "<|endoftext|>"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = Encoder(os.path.join(tokenizer_dir, name))
+        texts = ["".join(pick.choice(pieces) for _ in range(pick.randrange(12))) for _ in range(20_000)]
+        whole = [np.array(x.ids, np.uint32).tobytes() for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode_all(texts) == whole
+
+
 def test_any_token_can_be_read_alone():
     ids = np.random.default_rng(3).integers(0, 2 ** np.random.default_rng(4).integers(1, 32, 5000), dtype=np.uint64).astype(np.uint32)
     codes = Codes(pack_codes(ids))
