@@ -164,13 +164,14 @@ def _qualify(bare: Column, db: Column) -> Column:
     return F.transform(bare, lambda t: F.concat(F.lit("`"), db, F.lit("`.`"), t, F.lit("`")))
 
 
+def class_references(classed: DataFrame) -> DataFrame:
+    """(collection_id, class_id, table_name): the tables behind each class of a collection."""
+    return event_tables(classed).select("collection_id", "class_id", F.explode("tables").alias("table_name")).distinct()
+
+
 def table_references(classed: DataFrame) -> DataFrame:
     """Distinct tables per collection behind its slow statements, with their schema command."""
-    dbs = classed.groupBy("collection_id", "class_id").agg(F.collect_set("db").alias("dbs"))
-    refs = dbs.join(class_tables(classed), "class_id")
-    per_db = F.flatten(F.transform(F.col("dbs"), lambda d: _qualify(F.col("bare"), d)))
-    tables = F.array_distinct(F.concat(F.col("qualified"), per_db))
-    out = refs.select("collection_id", F.explode(tables).alias("table_name")).distinct()
+    out = class_references(classed).select("collection_id", "table_name").distinct()
     return out.withColumn("command", F.concat(F.lit("SHOW CREATE TABLE "), F.col("table_name"), F.lit("\\G")))
 
 

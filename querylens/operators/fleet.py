@@ -271,3 +271,32 @@ def below_threshold_events(events: DataFrame, server_variables: DataFrame) -> Da
     )
     return per.select("collection_id", "threshold_us", "events", "below",
                       (F.col("below") / F.col("events")).alias("below_share"))
+
+
+def setting_impact(server_variables: DataFrame, metrics: DataFrame, profile: DataFrame, least_collections: int = 5) -> DataFrame:
+    """Median health metrics of the collections that hold each value of a setting.
+
+    Compares within one major version, and only settings that have several values
+    there. Each optimizer switch flag is a setting of its own. ``spread`` is how far
+    the medians lie apart among values that at least ``least_collections``
+    collections hold. A group holds one number per collection.
+    """
+    known = servers.load_server_variables(server_variables).where(F.col("value").isNotNull() & ~F.col("name").isin(*IDENTITY_SETTINGS))
+    pieces = F.filter(F.split("value", ","), lambda p: F.instr(p, "=") > 0)
+    flags = known.where("name = 'optimizer_switch'").select("collection_id", F.posexplode(pieces).alias("pos", "piece")).groupBy(
+        "collection_id", F.concat(F.lit("optimizer_switch."), F.lower(F.trim(F.substring_index("piece", "=", 1)))).alias("name")).agg(
+        F.max(F.struct("pos", F.lower(F.trim(F.expr("substr(piece, instr(piece, '=') + 1)"))).alias("state")))["state"].alias("value"))
+    settings = known.where("name <> 'optimizer_switch'").select("collection_id", "name", _compare_value(F.col("value")).alias("value")).unionByName(flags)
+    measured = profile.where("major_version is not null").select("collection_id", "major_version").join(metrics, "collection_id", "left")
+    held = settings.join(measured, "collection_id").groupBy("major_version", "name", "value").agg(
+        F.count(F.lit(1)).alias("collections"),
+        *[F.expr(f"percentile_disc(0.5) within group (order by `{m}`)").alias(m) for m in METRIC_REPORT_ORDER])
+    setting = ["major_version", "name"]
+    several = held.groupBy(*setting).agg(
+        F.count(F.lit(1)).alias("_values"), F.count_if(F.col("collections") >= least_collections).alias("_common"),
+        *[(F.max(common) - F.min(common)).alias(f"_{m}") for m in METRIC_REPORT_ORDER
+          for common in [F.when(F.col("collections") >= least_collections, F.col(m))]]).where("_values > 1")
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("median_value"), F.col(f"_{m}").alias("spread"))
+                               for m in METRIC_REPORT_ORDER])).alias("m")
+    return held.join(several, setting).select(*setting, "value", "collections", "_common", each).select(
+        *setting, "value", "m.metric", "collections", "m.median_value", F.when(F.col("_common") > 1, F.col("m.spread")).alias("spread"))

@@ -232,6 +232,30 @@ def plan_masking_job(spark: SparkSession, root: str, out: str | None = None) ->
     return masked
 
 
+def server_change_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all changes between a server's collections, in one folder per server, and return them."""
+    from querylens.operators import changes, workload
+
+    r = Review(spark, root)
+    collections = r.t["collections"]
+    rows = changes.change_report(
+        fleet.config_changes(collections, r.t["server_variables"]), changes.schema_changes(collections, r.t["table_definitions"]),
+        changes.plan_changes(collections, r.t["plan_lines"]), workload.new_query_classes(r.classed, collections),
+        workload.regressed_query_classes(r.classed, collections))
+    path = f"{_out(spark, out, 'changes')}/server_changes"
+    rows.withColumn("server", F.col("host")).repartition("server").write.mode("overwrite").partitionBy("server").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def query_review_sheet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the worksheet of a slow-query review per passing collection, and return it."""
+    r = Review(spark, root)
+    sheet = review.review_sheet(r.only_passing(r.digest), dg.class_references(r.classed), r.schema_info, r.t["plan_lines"])
+    path = f"{_out(spark, out, 'review-sheet')}/query_review_sheet"
+    sinks.write_partitioned(sheet.repartition("collection_id"), path)
+    return spark.read.schema(sheet.schema).parquet(path).select(*sheet.columns)
+
+
 # Raw statements, worklists, samples and unmasked plans are never bundle parts.
 def bundle_parts(r: Review) -> dict[str, DataFrame]:
     """Shareable tables of the bundle, each named for the query it holds."""

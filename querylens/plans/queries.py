@@ -292,6 +292,45 @@ def index_candidates(spark: SparkSession, root: str) -> DataFrame:
     return plan_text.index_candidates(t["plan_lines"], classed)
 
 
+def plan_cost_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """The optimizer's cost of each query class against its measured time."""
+    from querylens.operators import plan_text
+
+    return plan_text.plan_cost_by_class(_t(spark, root)["plan_lines"], classed_columns(spark, root, "query_time_us"))
+
+
+def classed_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Classed events with only the given columns, which then are all that the logs' readers keep."""
+    from querylens.operators import digest
+
+    return digest.add_classes(slow_events_unified(spark, root).select("collection_id", "sql_text", *columns)).drop("sql_text")
+
+
+# --------------------------------------------------------------------- changes
+
+def plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that a query class's plan reads in another way than in the server's previous plan."""
+    from querylens.operators import changes
+
+    t = _t(spark, root)
+    return changes.plan_changes(t["collections"], t["plan_lines"])
+
+
+def schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, keys and options changed since the server's previous definition of the table."""
+    from querylens.operators import changes
+
+    t = _t(spark, root)
+    return changes.schema_changes(t["collections"], t["table_definitions"])
+
+
+def slow_pileups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of slow statements that ran at the same time, with their peak and the class that began them."""
+    from querylens.operators import pileups
+
+    return pileups.slow_pileups(classed_columns(spark, root, "source", "start_time", "query_time_us"))
+
+
 # ------------------------------------------------------------- fleet analytics
 
 def _review(spark: SparkSession, root: str):
@@ -371,6 +410,14 @@ def metric_outliers(spark: SparkSession, root: str) -> DataFrame:
     return fleet.metric_outliers(r.health_metrics, r.profile)
 
 
+def setting_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Median health metrics of the collections holding each value of a setting."""
+    from querylens.operators import fleet
+
+    r = _review(spark, root)
+    return fleet.setting_impact(r.t["server_variables"], r.health_metrics, r.profile)
+
+
 def below_threshold_events(spark: SparkSession, root: str) -> DataFrame:
     """Logged statements faster than the server's long_query_time, per collection."""
     from querylens.operators import fleet
