@@ -1173,9 +1173,18 @@ fs AS (SELECT pg.collection_id, pg.file_name, ptn.table_name, pg.n FROM pg JOIN
        WHERE pg.full_scan)"""
 
 INDEX_CANDIDATES = "WITH " + _CLASSED + "," + _SPANS + r""",
+plan_text AS (SELECT DISTINCT collection_id, file_name, line_no, line FROM plan_lines),
+plan_begin AS (
+  SELECT collection_id, file_name, min(line_no) AS query_at FROM plan_text WHERE starts_with(line, 'Query: ') GROUP BY 1, 2
+),
+plan_body AS (
+  SELECT collection_id, file_name, min(line_no) AS body_at FROM plan_text JOIN plan_begin USING (collection_id, file_name)
+  WHERE line_no > query_at AND trim(line) = '{' GROUP BY 1, 2
+),
 pq AS (
-  SELECT DISTINCT collection_id, file_name, regexp_extract(line, '^Query:\s*(.*)$', 1) AS sql_text
-  FROM plan_lines WHERE regexp_matches(line, '^Query:\s*(.*)$')
+  SELECT collection_id, file_name, substr(string_agg(line, chr(10) ORDER BY line_no), 8) AS sql_text
+  FROM plan_text JOIN plan_begin USING (collection_id, file_name) LEFT JOIN plan_body USING (collection_id, file_name)
+  WHERE line_no >= query_at AND (body_at IS NULL OR line_no < body_at) GROUP BY 1, 2
 ),
 """ + _PLAN_CLASSED + r""",
 pc AS (SELECT DISTINCT collection_id, file_name, class_id FROM pclassed),
