@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 from querylens.functions.fingerprint import class_id, fingerprint
 from querylens.operators import changes, fleet, plan_text
 from querylens.operators.pileups import slow_pileups
+from querylens.operators.review import review_sheet
 from pyspark.sql import functions as F
 
 PLAN = """junk
@@ -104,3 +105,25 @@ def test_pileups_match_a_plain_sweep(spark):
     got = slow_pileups(classed, block_us=100).select("collection_id", "source", micros("started_at"), micros("ended_at"), "queries", "peak",
                                                      micros("peak_at"), "first_class_id", "top_class_id")
     assert {tuple(r) for r in got.collect()} == want and len(want) > 20
+
+
+def test_the_review_sheet_joins_a_class_with_its_tables_and_plans(spark):
+    text = "select a from t where b = 1"
+    same = spark.range(1).select(class_id(fingerprint(F.lit(text)))).first()[0]
+    digest = spark.createDataFrame([(1, same, "f", 1, 3, 9, 0.9), (1, "other", "g", 2, 1, 1, 0.1)],
+                                   "collection_id bigint, class_id string, fingerprint string, rank int, query_count bigint, query_time_us_sum bigint, time_share double")
+    references = spark.createDataFrame([(1, same, t) for t in ("t3", "t2", "t1")], "collection_id bigint, class_id string, table_name string")
+    schema = spark.createDataFrame([(1, "t1", "CREATE TABLE (\n  PRIMARY KEY (`a`)\n)"), (1, "t2", "CREATE TABLE (\n `a` int COMMENT 'PRIMARY KEY'\n)"), (1, "t3", None)],
+                                   "collection_id bigint, table_name string, ddl string")
+    got = {r.class_id: tuple(r)[7:] for r in review_sheet(digest, references, schema, _plans(spark, [(1, "a", PLAN.format(n=1, cost=1, access="ALL"))])).collect()}
+    assert got == {same: (["t1", "t2", "t3"], ["t3"], ["t2"], ["a"], ["t"]), "other": ([], [], [], [], [])}
+
+
+def test_the_change_report_holds_every_change(spark):
+    row = lambda names, *values: spark.createDataFrame([("h", 2, 1, *values)], f"host string, collection_id bigint, previous_collection_id bigint, {names}")
+    report = changes.change_report(
+        row("name string, old_value string, new_value string", "s", "1", None), row("table_name string, element string, old_definition string, new_definition string", "t", "`a`", None, "`a` int"),
+        row("class_id string, table_name string, old_access string, new_access string", "C", "t", "ref", "ALL"), row("class_id string, queries bigint", "D", 7),
+        row("class_id string, old_p95 bigint, new_p95 bigint, ratio double", "E", 10, 20, 2.0))
+    assert {tuple(r)[3:] for r in report.collect()} == {
+        ("setting", "s", "1", None), ("definition", "t `a`", None, "`a` int"), ("plan", "C t", "ref", "ALL"), ("new_class", "D", None, "7"), ("slower_class", "E", "10", "20")}
