@@ -11,10 +11,17 @@ is expected to be hit; texts with a gap go on to higher ranks.
 Coordinates are hashed in bands, and texts that share a band are candidates.
 Copies are collapsed first. In each bucket every text is compared with the
 smallest and the largest member only, so a bucket of any size gives a linear
-number of pairs: buckets of up to three texts are compared in full, and larger
-ones are tied together by the different leaders of their bands. Each pair is
-then checked exactly on the full shingle sets, and classes are the connected
-components of the pairs that pass.
+number of pairs, and buckets of up to three texts are compared in full. Larger
+ones may hold near copies of each other that resemble neither leader, such as
+texts built on one template. Where a bucket's texts are still in different
+classes, these links come from an exact join on each text's rarest shingles:
+two similar texts must share one of them, while the shingles of a template are
+common and come last. Before that, the holders of a rare shingle are compared
+with the most typical of them, which ties groups of edited copies together
+without pairing all their members.
+
+Each pair is checked exactly on the full shingle sets, and classes are the
+connected components of the pairs that pass.
 """
 
 from __future__ import annotations
@@ -110,6 +117,63 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "shingles"])
 
 
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(src, dst) of the pairs (node, leader) whose shingle sets are similar enough."""
+    of_leader = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("theirs"))
+    common = F.size(F.array_intersect("shingles", "theirs"))
+    return (pairs.join(of_leader, "leader").join(sets.withColumnRenamed("id", "node"), "node")
+            .where(common >= SIMILARITY * (F.size("shingles") + F.size("theirs") - common))
+            .select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct())
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(node, size, own, place, leads, shingle): the rarest shingles of each set that others hold too.
+
+    With shingles in one order, two sets that share k of them meet within all but
+    the last k - 1 of each. The smaller set of a similar pair shares at least
+    2s / (1 + s) of its size, within the places that ``leads`` marks, and the larger
+    one s of its own. ``own`` is low for texts that are typical of many others.
+    """
+    each = sets.select(F.col("id").alias("node"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
+    ordered = each.join(often, "shingle").groupBy("node", "size").agg(
+        F.avg(1 / F.col("often")).alias("own"), F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("ordered"))
+    first = lambda share: (F.col("size") - F.ceil(share * F.col("size") - 1e-6) + 1).cast("int")
+    return ordered.select(
+        "node", "size", "own", first(2 * SIMILARITY / (1 + SIMILARITY)).alias("short"),
+        F.posexplode(F.slice("ordered", F.lit(1), first(SIMILARITY))).alias("place", "item"),
+    ).where("item.often > 1").select("node", "size", "own", "place", (F.col("place") < F.col("short")).alias("leads"), "item.shingle")
+
+
+def _unsettled(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rare`` with classes, for shingles held in several; ``typical`` is the most typical text of each."""
+    known = rare.join(classes, "node")
+    several = known.groupBy("shingle").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("leads").alias("led"),
+        F.min(F.struct("own", "node", "class_id")).alias("typical")).where("low < high and led")
+    return known.join(several.select("shingle", "typical"), "shingle")
+
+
+def _rare_pairs(unsettled: DataFrame) -> DataFrame:
+    """(node, leader) of all pairs in different classes that may be similar, by the first shingle they share."""
+    small = unsettled.where("leads").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("node", "size", "place", "class_id")))
+    most = F.least(F.col("size") - F.col("place"), F.col("small_size") - F.col("small_place"))
+    return unsettled.join(small, (unsettled["shingle"] == small["shingle"]) & (F.col("class_id") != F.col("small_class_id"))
+                          & (F.struct("small_size", "small_node") < F.struct("size", "node"))
+                          & (most >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("small_size")) - 1e-6)).select(
+        "node", F.col("small_node").alias("leader")).distinct()
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class_id) with the classes joined that ``links`` connect."""
+    of = lambda end: classes.select(F.col("node").alias(end), F.col("class_id").alias(f"{end}_class"))
+    between = checkpointed(links.join(of("src"), "src").join(of("dst"), "dst").select(
+        F.col("src_class").alias("src"), F.col("dst_class").alias("dst")).distinct())
+    nodes = between.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    joined = connected_components(between, nodes).withColumnRenamed("node", "class_id")
+    return checkpointed(classes.join(joined, "class_id", "left").select("node", F.coalesce("component", "class_id").alias("class_id")))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept): the near-duplicate class of every document.
 
@@ -132,15 +196,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     sets = texts.mapInArrow(_sets, "id bigint, shingles array<int>")
-    of_leader = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("theirs"))
-    common = F.size(F.array_intersect("shingles", "theirs"))
-    links = checkpointed(
-        pairs.join(of_leader, "leader").join(sets.withColumnRenamed("id", "node"), "node")
-        .where(common >= SIMILARITY * (F.size("shingles") + F.size("theirs") - common))
-        .select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct())
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    classes = distinct.select("copy", "copy2", "node").join(connected_components(links, nodes), "node", "left").select(
-        "copy", "copy2", F.coalesce("component", "node").alias("class_id"))
+    classes = _merged(distinct.select("node", F.col("node").alias("class_id")), _similar(pairs, sets))
+    mixed = buckets.join(classes, "node").groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("size > 3 and low < high")
+    apart = checkpointed(buckets.join(mixed, "bucket").select(F.col("node").alias("id")).distinct())
+    some = checkpointed(texts.join(apart, "id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<int>").dropDuplicates(["id"]))
+    rare = checkpointed(_rare_shingles(some))
+    typical = _unsettled(rare, classes).where("class_id != typical.class_id").select("node", F.col("typical.node").alias("leader")).distinct()
+    classes = _merged(classes, _similar(typical, some))
+    classes = _merged(classes, _similar(_rare_pairs(_unsettled(rare, classes)), some))
+    classes = distinct.select("copy", "copy2", "node").join(classes, "node")
     member = signed.select("id", "copy", "copy2").join(classes, ["copy", "copy2"]).groupBy("id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id", ident).join(member, "id", "left").select(
         "doc_id", F.coalesce("class_id", "id").alias("class_id"), (F.coalesce("class_id", "id") == F.col("id")).alias("kept"))

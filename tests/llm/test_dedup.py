@@ -70,3 +70,19 @@ def test_a_large_group_of_near_copies_is_one_class(documents):
     rows = [(k, " ".join(words[:k % 190] + [f"edit{k}"] + words[k % 190 + 1 :])) for k in range(300)]
     got = near_duplicate_classes(documents(rows)).collect()
     assert {r.class_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
+def test_near_copies_within_a_large_template_group_are_found(documents):
+    pick = random.Random(7)
+    number = lambda: str(pick.randrange(10**9))
+    template = [number() for _ in range(440)]
+    texts = []
+    for _ in range(150):  # any two of them share 0.78 of their shingles, and each with its copy 0.82
+        own = [number() for _ in range(62)]
+        texts += [template + own, template + own[:13] + [number() for _ in range(49)]]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    similar = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all((similar(a, b) >= 0.8) == (a // 2 == b // 2) for b in range(300) for a in range(b))
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(300)}
