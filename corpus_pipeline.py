@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that do not repeat benchmark items in a twentieth of their words or more."""
-    return keep_only(docs, decontamination.find_contamination(docs, read_table(spark, root, "benchmark")).where("not contaminated"))
+    """Documents that repeat benchmark items in less than a twentieth of their words, without those passages."""
+    return decontamination.without_passages(docs, read_table(spark, root, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -128,6 +128,17 @@ class ItemAutomaton:
                 holder = self.link[holder]
 
 
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    out: list[dict[str, int]] = []
+    for span in sorted(spans, key=lambda x: x["first"]):
+        if out and span["first"] <= out[-1]["last"] + 1:
+            out[-1]["last"] = max(out[-1]["last"], span["last"])
+        else:
+            out.append(dict(span))
+    return out
+
+
 def _scanner(shared, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton: ItemAutomaton = shared.value
@@ -154,6 +165,8 @@ def _scanner(shared, last: bool):
                             spans[r].append({"first": offset + first, "last": offset + end})
                         if name not in items[r]:
                             items[r].append(name)
+            if last:
+                spans = [_merged(x) if len(x) > 1 else x for x in spans]
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.nulls(len(batch), pa.string()) if last else batch["text"], pa.array(totals),
@@ -175,11 +188,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str]]]:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, one_in: int = 20) -> DataFrame:
-    """(doc_id, n_words, n_hit, items, contaminated): benchmark words in each text.
+    """(doc_id, n_words, n_hit, items, spans, contaminated): benchmark words in each text.
 
     A window is ``window`` consecutive words of an item, or all of a shorter item.
     ``n_hit`` counts the text's words inside any window found in it, ``items``
-    names the items found, sorted, and a text is contaminated when at
+    names the items found, sorted, ``spans`` has the first and last word of each
+    passage, counted from 0, and a text is contaminated when at
     least one word in ``one_in`` is hit. Words are runs of ASCII letters and digits and of
     all other characters beyond ASCII, without regard to the case of A-Z.
 
@@ -192,11 +206,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     blocks = [docs.sparkSession.sparkContext.broadcast(ItemAutomaton(*x, window)) for x in _blocks(benchmark)]
     for number, block in enumerate(blocks):
         found = found.mapInArrow(_scanner(block, number + 1 == len(blocks)), SCAN)
-    ordered = F.array_sort("spans")
-    merged = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("hit"), F.lit(-1).alias("end")),
-        lambda done, x: F.struct(
-            (done["hit"] + F.greatest(F.lit(0), x["last"] - F.greatest(done["end"] + 1, x["first"]) + 1)).alias("hit"),
-            F.greatest(done["end"], x["last"]).alias("end")))["hit"].cast("bigint")
-    return found.select("doc_id", "n_words", merged.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items")).withColumn(
+    hit = F.aggregate("spans", F.lit(0), lambda done, x: done + x["last"] - x["first"] + 1).cast("bigint")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"), "spans").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    out = []
+    for text, gone in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        if text is not None and gone:
+            raw = text.encode()
+            starts, ends, _, _ = hash_words(_FOLD[np.frombuffer(raw, np.uint8)], np.array([0, len(raw)]))
+            begins = [0, *(int(ends[x["last"]]) for x in gone)]
+            text = b"".join(raw[a:b] for a, b in zip(begins, [*(int(starts[x["first"]]) for x in gone), len(raw)], strict=True)).decode()
+        out.append(text)
+    return pa.array(out, pa.string())
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, one_in: int = 20) -> DataFrame:
+    """``docs`` without contaminated texts, and with benchmark passages cut from all others.
+
+    What stands between words stays on both sides of a cut. ``n_chars``, if there is
+    such a column, follows the new text. Rows are judged by their text alone, so
+    missing and repeated ids do not matter.
+    """
+    found = find_contamination(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark, window, one_in).where("n_hit > 0").select(
+        F.col("doc_id").alias("_content"), F.col("spans").alias("_spans"), F.col("contaminated").alias("_contaminated")).dropDuplicates(["_content"])
+    hit = F.col("_content").isNotNull()
+    cut = F.arrow_udf(_cut, "string")(F.when(hit, F.col("text")), "_spans")
+    marked = docs.join(found, F.xxhash64("text") == F.col("_content"), "left").where("_contaminated is null or not _contaminated").withColumn("_cut", cut)
+    new = {"text": F.when(hit, F.col("_cut")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(hit, F.length("_cut").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return marked.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
