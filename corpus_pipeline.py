@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.llm import decontamination, near_dedup, packing, secret_scan, toxicity
+from querylens.llm import decontamination, near_dedup, packing, secret_scan, token_counts, toxicity
 from querylens.llm.documents import read_table
-from querylens.llm.queries import word_count
+from querylens.llm.queries import context_vocabulary
 from querylens.session import work_dir
 
 
@@ -49,7 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The place of every document in training sequences."""
-    return packing.pack(docs.select("doc_id", word_count("text").alias("n_tokens")))
+    return packing.pack(token_counts.count_tokens(docs, context_vocabulary()))
 
 
 STAGES = [

@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querylens.session import checkpointed
+
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Price of a sequence beside its tokens, as a number of tokens.
 FIXED_PRICE = 64
@@ -83,7 +85,7 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """
     most = max(capacities)
     size = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), size.alias("n"))
+    rows = checkpointed(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), size.alias("n")))  # lengths may be costly, and are read twice
     pieces = rows.where("n > 0").select("doc_id", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(most).cast("bigint"))).alias("first")).select(
         "doc_id", "first", F.least(F.lit(most), F.col("n") - F.col("first")).cast("int").alias("length"))
     packed = pieces.repartition(F.xxhash64("doc_id", "first")).sortWithinPartitions(F.desc("length"), "doc_id", "first").mapInArrow(

@@ -43,8 +43,7 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document, and whether it is longer than a context of 2,048."""
     from querylens.llm.token_counts import count_tokens
 
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return count_tokens(read_table(spark, root, "documents"), vocabulary).withColumn("over_limit", F.col("n_tokens") > 2048)
+    return count_tokens(read_table(spark, root, "documents"), context_vocabulary()).withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
 def token_store(spark: SparkSession, root: str) -> DataFrame:
@@ -101,15 +100,16 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
-    """Place of each document in training sequences of 512 to 4,096 words."""
+    """Place of each document in training sequences of 512 to 4,096 tokens."""
     from querylens.llm.packing import pack
+    from querylens.llm.token_counts import count_tokens
 
-    return pack(read_table(spark, root, "documents").select("doc_id", word_count("text").alias("n_tokens")))
+    return pack(count_tokens(read_table(spark, root, "documents"), context_vocabulary()))
 
 
-def word_count(text: str) -> Column:
-    """Runs of characters other than ASCII white space; null has none."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+def context_vocabulary() -> str:
+    """The tokenizer file by which texts are measured against context lengths."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import random
 import corpus_pipeline
 
 
-def test_each_stage_takes_effect(spark, scratch):
+def test_each_stage_takes_effect(spark, scratch, tokenizer_dir):
     pick = random.Random(9)
     text = lambda n: " ".join(f"{pick.choice('abcdefghij')}{pick.randrange(10_000)}" for _ in range(n))
     item, copied = text(20), text(80)
@@ -24,7 +24,7 @@ def test_each_stage_takes_effect(spark, scratch):
     assert placed == {k for k in range(200) if k % 5} | {200, 204, 205, 206, 207}
 
 
-def test_an_empty_corpus_passes_through(spark, scratch):
+def test_an_empty_corpus_passes_through(spark, scratch, tokenizer_dir):
     for name, schema in (("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"),
                          ("labels", "doc_id bigint, quality int, toxic int"), ("benchmark", "item_id bigint, text string")):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")

@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 from tokenizers import Tokenizer
 
+from querylens.llm import queries
 from querylens.llm.packing import best_fit, pack
 from querylens.llm.token_counts import count_tokens
 from querylens.llm.token_store import Codes, pack as pack_codes, shard_starts, stored_documents, write_store
@@ -81,6 +82,13 @@ def test_packing_places_every_token_once(spark):
     assert pack(docs.limit(0)).collect() == []
 
 
+def test_sequences_are_filled_by_tokens(spark, scratch, tokenizer_dir):
+    texts = ["unbelievably-long/compound_words " * 700, "a b c", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    placed = queries.sequence_packing(spark, scratch).groupBy("doc_id").sum("length").collect()
+    assert {tuple(r) for r in placed} == {(r.doc_id, r.n_tokens) for r in queries.token_counts(spark, scratch).collect()}
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit([6, 5, 4, 3], [8, 10], 1) == ([0, 1, 0, 1], [10, 8])
 
