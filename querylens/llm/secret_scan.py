@@ -22,7 +22,11 @@ RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    ("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    # The whole key up to its END line; without one, all base64 text that follows and its short last run.
+    ("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+                    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+                    r"|(?:\s*+[A-Z][A-Za-z-]{2,20}:\x20[^\r\n]*+)*+"
+                    r"(?:(?:[^A-Za-z0-9+/=-]{0,20}+[A-Za-z0-9+/]{16,}+={0,2}+)++(?:[^A-Za-z0-9+/=-]{0,20}+[A-Za-z0-9+/]++={0,2}+)?+)?+)", 0, 1),
     ("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
     ("source_host_token", r"gh[opsur]_[A-Za-z0-9]{36,}", 0, 1),
 )
