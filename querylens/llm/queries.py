@@ -125,3 +125,30 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def held_out() -> Column:
     """Whether a document belongs to the fifth that is kept for testing."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    from querylens.llm.collocations import collocations
+
+    return collocations(read_table(spark, root, "documents"))
+
+
+#: Sites and paths to accept or reject, whatever their spelling.
+URL_RULES = (
+    (True, "org", "/"), (False, "example.org", "/es/"), (False, "example.org", "/en/1"), (True, "com", "/fr/"), (False, "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to fetch each page: by the longest rule for its site and path, else by how its address is spelled."""
+    from querylens.llm.url_filter import judge
+
+    return judge(read_table(spark, root, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", F.when(F.col("accepts"), "allow").otherwise("block").alias("verdict"), "score")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, roots and proof of each document in a Merkle tree, and whether the document as read still fits them."""
+    from querylens.llm.manifest import manifest
+
+    return manifest(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
