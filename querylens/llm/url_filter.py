@@ -94,20 +94,19 @@ def character_model(addresses: DataFrame) -> DataFrame:
 def best_limit(scored: DataFrame) -> float:
     """The score above which addresses are accepted, from rows with ``score`` and ``accepts``.
 
-    Both kinds weigh the same. Without both kinds the limit is 0.
+    Both kinds weigh the same. The limit lies in the middle of the gap between two
+    scores, the one nearest to 0 among equally good ones. Without both kinds it is 0.
     """
     counts = scored.groupBy(F.floor(F.col("score") * STEPS).alias("step")).agg(
         F.count(F.when(F.col("accepts"), 1)).alias("good"), F.count(F.when(~F.col("accepts"), 1)).alias("bad")).orderBy("step").collect()
     good, bad = sum(r["good"] for r in counts), sum(r["bad"] for r in counts)
     if not good or not bad:
         return 0.0
-    errors, below = [(1.0, counts[0]["step"])], [0, 0]
-    for r in counts:
-        below = [below[0] + r["good"], below[1] + r["bad"]]
-        errors.append((below[0] / good + 1 - below[1] / bad, r["step"] + 1))
-    least = min(e for e, _ in errors)
-    ties = [step for e, step in errors if e <= least + 1e-12]
-    return (ties[0] + ties[-1]) / 2 / STEPS
+    choices, wrong = [], 1.0
+    for r, after in zip(counts, counts[1:]):
+        wrong += r["good"] / good - r["bad"] / bad
+        choices.append((round(wrong, 12), abs(r["step"] + 1 + after["step"]), r["step"] + 1 + after["step"]))
+    return min(choices)[2] / 2 / STEPS if choices else 0.0
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
