@@ -41,7 +41,7 @@ def fingerprint(sql_text: Column) -> Column:
     s = F.regexp_replace(s, _PLACEHOLDER_LIST, "(?+)")
     s = F.regexp_replace(s, _REPEATED_LISTS, "(?+)")
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
-    return F.regexp_replace(s, r";\z", "")
+    return F.trim(F.regexp_replace(s, r";\z", ""))
 
 
 def class_id(fp: Column) -> Column:

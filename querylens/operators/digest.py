@@ -166,7 +166,8 @@ def _qualify(bare: Column, db: Column) -> Column:
 
 def class_references(classed: DataFrame) -> DataFrame:
     """(collection_id, class_id, table_name): the tables behind each class of a collection."""
-    return event_tables(classed).select("collection_id", "class_id", F.explode("tables").alias("table_name")).distinct()
+    groups = classed.select("collection_id", "class_id", "db").distinct()
+    return _with_tables(groups, classed).select("collection_id", "class_id", F.explode("tables").alias("table_name")).distinct()
 
 
 def table_references(classed: DataFrame) -> DataFrame:
@@ -179,10 +180,14 @@ def event_tables(classed: DataFrame) -> DataFrame:
     """Per (collection, class, db) group of events: its distinct tables, count and time."""
     groups = classed.groupBy("collection_id", "class_id", "db").agg(
         F.count(F.lit(1)).alias("queries"), F.sum("query_time_us").cast("bigint").alias("time_us"))
-    refs = groups.join(class_tables(classed), "class_id")
+    return _with_tables(groups, classed)
+
+
+def _with_tables(groups: DataFrame, classed: DataFrame) -> DataFrame:
+    """Add the distinct ``tables`` of each (class, db)."""
     own = F.when(F.col("db").isNotNull(), _qualify(F.col("bare"), F.col("db"))).otherwise(F.array())
-    return refs.select("collection_id", "class_id", "db", "queries", "time_us",
-                       F.array_distinct(F.concat(F.col("qualified"), own)).alias("tables"))
+    return groups.join(class_tables(classed), "class_id").select(
+        *[groups[c] for c in groups.columns], F.array_distinct(F.concat(F.col("qualified"), own)).alias("tables"))
 
 
 def schema_info(refs: DataFrame, table_definitions: DataFrame, server_variables: DataFrame) -> DataFrame:

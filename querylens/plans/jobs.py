@@ -9,7 +9,7 @@ cluster's shared checkpoint directory unless one is given.
 from __future__ import annotations
 
 import time
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.operators import digest as dg
-from querylens.operators import fleet, masking, metrics, review, servers
-from querylens.session import checkpoint_dir, checkpointed, work_dir
-from querylens.sources import sinks, slow_log
+from querylens.operators import fleet, masking, metrics, review, servers, summaries
+from querylens.session import checkpoint_dir, checkpointed, kept, releasing, work_dir
+from querylens.sources import landed_files, sinks, slow_log
+from querylens.sources.event_store import EventStore
 from querylens.tables import Landed
 
 MEM_DISK = StorageLevel.MEMORY_AND_DISK
@@ -92,8 +93,7 @@ class Review:
     # ---- slow logs
     @cached_property
     def structure(self) -> DataFrame:
-        return slow_log.log_structure(self.t["slow_log_lines"], self.block_lines,
-                                      ("rec", "prior_db", "seen_record")).persist(MEM_DISK)
+        return kept(slow_log.log_structure(self.t["slow_log_lines"], self.block_lines, ("rec", "prior_db", "seen_record")))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -329,39 +329,66 @@ def _states(r: Review) -> DataFrame:
         .when(F.col("status") == "deferred", F.lit("deferred")).otherwise(F.lit("published")).alias("state"))
 
 
+def review_outputs(r: Review) -> dict[str, tuple[str, DataFrame]]:
+    """Format and rows of every table that the review's jobs write, the private worklist included.
+
+    Bundle parts cover publishable collections, reports and lists those that pass,
+    quarantine and issues all of them.
+    """
+    digest, refs = r.only_passing(r.digest), r.only_passing(r.table_refs)
+    text = lambda column: refs.select("collection_id", F.col(column).alias("value")).distinct()
+    outputs = {part: ("parquet", df.join(r.publishable, "collection_id", "left_semi")) for part, df in bundle_parts(r).items()}
+    return outputs | {
+        "report_lines": ("parquet", sinks.report_lines(r.only_passing(r.reports()))),
+        "digest_json": ("json", digest.drop("db_list")),
+        "schema_commands": ("text", text("command")), "table_list": ("text", text("table_name")),
+        "quarantine": ("parquet", r.quarantine), "issues": ("parquet", r.all_issues),
+        "explain_worklist_private": ("parquet", r.only_passing(r.worklist)),
+    }
+
+
+INPUT_FILES = f"table_name string, {landed_files.FILES_SCHEMA}"
+
+
+def new_inputs(spark: SparkSession, t: Landed, state_dir: str) -> DataFrame:
+    """Landed files that no finished run has taken in, by a listing alone."""
+    now = reduce(DataFrame.unionByName, (
+        landed_files.listed(spark, t.path(name)).withColumn("table_name", F.lit(name)) for name in SIGNED_TABLES))
+    return now.join(_stored(spark, f"{state_dir}/inputs", INPUT_FILES), ["table_name", *landed_files.IDENTITY], "left_anti")
+
+
 def incremental_review(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     """Review only collections whose landed rows changed since the last run.
 
-    Every output table lives under ``state_dir/outputs/<part>``, partitioned by
-    collection and generation; ``state_dir/ledger`` is an append-only list of
-    (collection_id, signature, generation, state). A run writes the changed
-    collections' outputs under a new generation first and appends their ledger
-    rows last, so a run stopped at any point leaves the ledger naming complete
-    outputs, and the next run simply redoes the unfinished collections.
-    Readers (see :func:`incremental_outputs`) keep, per collection, only the
-    generation the ledger names, which makes repeated runs converge to the
-    tables of one clean run.
+    A listing tells which input files are new; without any, nothing is read. Of the
+    collections in new files, those whose rows differ from the ledger's signature are
+    reviewed. Every output (see :func:`review_outputs`) lies under
+    ``state_dir/outputs/<name>``, by collection and generation. A run writes all
+    outputs under a new generation first, then the ledger rows that name it, then the
+    list of input files. A run stopped at any point leaves the ledger naming complete
+    outputs, and the next run redoes the rest. Readers (see
+    :func:`incremental_outputs`) take, per collection, the generation of the ledger.
     """
     t = Landed(spark, root)
-    sig = input_signatures(t).persist(MEM_DISK)
-    ledger = current_ledger(spark, state_dir)
-    todo = sig.join(ledger.select("collection_id", "signature"), ["collection_id", "signature"], "left_anti")
-    todo = todo.persist(MEM_DISK)
-    if todo.limit(1).count() > 0:
-        generation = _next_generation(ledger)
-        ids = todo.select("collection_id")
-        scoped = _ScopedTables(t, ids)
-        r = Review(spark, tables=scoped)
-        parts = bundle_parts(r)
-        parts["explain_worklist_private"] = r.worklist
-        for part, df in parts.items():
-            kept = df.join(r.publishable, "collection_id", "left_semi") if part != "explain_worklist_private" \
-                else df.join(r.passing, "collection_id", "left_semi")
-            (kept.withColumn("generation", F.lit(generation))
-             .write.mode("append").partitionBy("collection_id", "generation")
-             .parquet(f"{state_dir}/outputs/{part}"))
-        entries = todo.join(_states(r), "collection_id").withColumn("generation", F.lit(generation))
-        entries.write.mode("append").parquet(f"{state_dir}/ledger")
+    files = checkpointed(new_inputs(spark, t, state_dir))
+    if files.isEmpty():
+        return current_ledger(spark, state_dir).select("collection_id", "state")
+    with releasing():
+        found = [landed_files.read_files(spark, name, t.path(name), files.where(F.col("table_name") == name)).select("collection_id")
+                 for name in SIGNED_TABLES]
+        touched = checkpointed(reduce(DataFrame.unionByName, found).distinct())
+        signed = input_signatures(_ScopedTables(t, touched))
+        ledger = current_ledger(spark, state_dir)
+        todo = checkpointed(signed.join(ledger.select("collection_id", "signature"), ["collection_id", "signature"], "left_anti"))
+        if not todo.isEmpty():
+            generation = _next_generation(ledger)
+            r = Review(spark, tables=_ScopedTables(t, todo.select("collection_id")))
+            for name, (form, rows) in review_outputs(r).items():
+                (rows.withColumn("generation", F.lit(generation)).write.mode("append").partitionBy("collection_id", "generation")
+                 .options(**sinks.JSON_TIMES if form == "json" else {}).format(form).save(f"{state_dir}/outputs/{name}"))
+            entries = todo.join(_states(r), "collection_id").withColumn("generation", F.lit(generation))
+            entries.write.mode("append").parquet(f"{state_dir}/ledger")
+        files.select("table_name", *landed_files.IDENTITY).coalesce(1).write.mode("append").parquet(f"{state_dir}/inputs")
     return current_ledger(spark, state_dir).select("collection_id", "state")
 
 
@@ -381,13 +408,19 @@ class _ScopedTables(Landed):
 LEDGER_SCHEMA = "collection_id bigint, signature string, state string, generation bigint"
 
 
-def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, without rows if no run has written it yet."""
     try:
-        raw = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest ledger row of every collection."""
+    raw = _stored(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
     best = raw.groupBy("collection_id").agg(F.max("generation").alias("generation"))
     return raw.join(best, ["collection_id", "generation"]).select("collection_id", "signature", "state", "generation")
 
@@ -402,11 +435,11 @@ def _next_generation(ledger: DataFrame) -> int:
     return max(int(top or 0) + 1, time.time_ns() // 1000)
 
 
-def incremental_outputs(spark: SparkSession, state_dir: str, part: str) -> DataFrame:
+def incremental_outputs(spark: SparkSession, state_dir: str, part: str, form: str = "parquet") -> DataFrame:
     """An output table of the incremental review: each collection at its ledger generation."""
     ledger = current_ledger(spark, state_dir).select("collection_id", "generation")
-    return spark.read.parquet(f"{state_dir}/outputs/{part}").join(ledger, ["collection_id", "generation"],
-                                                                  "left_semi")
+    written = spark.read.format(form).load(f"{state_dir}/outputs/{part}")
+    return written.join(ledger, ["collection_id", "generation"], "left_semi").drop("generation")
 
 
 def incremental_review_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +449,24 @@ def incremental_review_restart(spark: SparkSession, root: str) -> DataFrame:
     return incremental_review(spark, root, state_dir)
 
 
+def slow_event_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take newly landed log lines into the stored event table; one row per log file of the store."""
+    events = EventStore(spark, _out(spark, store, "event-store"))
+    events.update(Landed(spark, root))
+    return events.summary()
+
+
+def stored_class_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one summary per query class and day; monthly counts, percentiles and users from those alone."""
+    t = Landed(spark, root)
+    path = f"{_out(spark, out, 'summaries')}/class_days"
+    with releasing():
+        events = slow_log.slow_events(t["slow_log_lines"], t["slow_log_rows"])
+        daily = summaries.daily(dg.add_classes(events.select("sql_text", "start_time", "query_time_us", "user_name")))
+        daily.write.partitionBy("day").parquet(path)
+    return summaries.monthly(spark.read.schema(daily.schema).parquet(path))
+
+
 def fleet_review_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Settings, metrics, digest, schema, costs, masking, issues and the bundle, end to end.
 

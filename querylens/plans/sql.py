@@ -832,7 +832,7 @@ fp4 AS (
 classed AS (
   SELECT * EXCLUDE (s1, s2, s3, s4, fingerprint0), fingerprint0 AS fingerprint,
          upper(substr(md5(fingerprint0), 1, 16)) AS class_id
-  FROM (SELECT *, regexp_replace(trim(regexp_replace(s4, '\s+', ' ', 'g')), ';\z', '') AS fingerprint0 FROM fp4)
+  FROM (SELECT *, trim(regexp_replace(trim(regexp_replace(s4, '\s+', ' ', 'g')), ';\z', '')) AS fingerprint0 FROM fp4)
 )
 """
 

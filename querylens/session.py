@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +73,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` cached on memory and disk, until the :func:`releasing` block around it ends."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (inside := _kept.get()) is not None:
+        inside.append(cached)
+    return cached
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release everything :func:`kept` in this block when it ends; for jobs that write their results."""
+    found: list[DataFrame] = []
+    before = _kept.set(found)
+    try:
+        yield
+    finally:
+        _kept.reset(before)
+        for df in found:
+            df.unpersist()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark)

@@ -15,11 +15,11 @@ border is therefore neither lost nor doubled.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylens.operators.sequence import BLOCK, carry_forward, with_block
+from querylens.session import kept
 from querylens.tables import check_schema
 
 FILE_KEYS = ["collection_id", "file_path"]
@@ -53,6 +53,11 @@ def line_kind(line: Column) -> Column:
     )
 
 
+def chooses_database(kind: Column, line: Column) -> Column:
+    """Lines that set or reset the database of the records after them."""
+    return (kind == "use") | ((kind == "hdr") & (F.regexp_extract(line, _SCHEMA, 1) != "")) | (kind == "banner")
+
+
 PARSE_STATE = ("rec", "prior_db")
 ALL_STATE = ("rec", "prior_db", "seen_record", "seen_hash")
 
@@ -72,11 +77,10 @@ def log_structure(slow_log_lines: DataFrame, block_lines: int = BLOCK_LINES,
     # Deduplicated, classified lines feed both the in-block window and the
     # per-block tails; persisting them means the largest table is read and
     # shuffled once.
-    lines = (
+    lines = kept(
         lines.repartition(*FILE_KEYS, BLOCK)
         .dropDuplicates([*FILE_KEYS, BLOCK, "line_no"])
         .withColumn("kind", line_kind(F.col("line")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     kind, line, no = F.col("kind"), F.col("line"), F.col("line_no")
     schema_db = F.regexp_extract(line, _SCHEMA, 1)
@@ -130,7 +134,7 @@ def log_records(structure: DataFrame) -> DataFrame:
     spans = (F.col("line_no") < F.col("_blk_first")) | (F.col("line_no") == F.max("line_no").over(in_block))
     # Both the whole records and the border merge read the partials; keep them
     # once rather than recomputing the block windows for each.
-    partial = partial.withColumn("_spans", spans).persist(StorageLevel.MEMORY_AND_DISK)
+    partial = kept(partial.withColumn("_spans", spans))
     cols = [*FILE_KEYS, "line_no", "_uh", "_prior_db", "line_count", "_qt", "_set", "_last_head", "_schema",
             "_use", "_lines"]
     whole = partial.where(~F.col("_spans")).select(*cols)

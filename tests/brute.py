@@ -158,9 +158,7 @@ def fingerprint(sql: str) -> str:
     s = re.sub(r"\(\s*\?(?:\s*,\s*\?)*\s*\)", "(?+)", s)
     s = re.sub(r"\(\?\+\)(?:\s*,\s*\(\?\+\))+", "(?+)", s)
     s = re.sub(r"[ \t\n\x0b\f\r]+", " ", s).strip(" ")
-    if s.endswith(";"):
-        s = s[:-1]
-    return s
+    return s.removesuffix(";").strip(" ")
 
 
 def class_id(fp: str) -> str:

@@ -37,10 +37,3 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def rows(df, order=None):
-    out = [r.asDict(recursive=True) for r in df.collect()]
-    if order:
-        out.sort(key=lambda d: tuple((d[k] is None, d[k]) for k in order))
-    return out

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import brute
 import pytest
-from conftest import rows
+from helpers import rows
 from pyspark.sql import functions as F
 
 from querylens.operators import digest, ranking
@@ -152,24 +152,22 @@ def test_magnitude_bands_keep_the_order(spark):
 def test_index_candidates_join_plan_scans_with_class_time(spark):
     from querylens.operators import plan_text
 
-    full = '{"table_name": "%s", "access_type": "ALL", "rows_examined_per_scan": %d}'
-    ref = '{"table_name": "%s", "access_type": "ref", "rows_examined_per_scan": %d}'
+    def plan(name, query, *scans):
+        lines = [f"Query: {query}", "{"]
+        for table, access, examined in scans:
+            lines += [f'  "table_name": "{table}",', f'  "access_type": "{access}",', f'  "rows_examined_per_scan": {examined}']
+        return [(1, name, k + 1, line) for k, line in enumerate([*lines, "}"])]
+
     plan_rows = [
         # two plans of one class (literals differ), each scanning `orders` in full
-        (1, "explain_a.txt", 1, "Query: SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 5"),
-        (1, "explain_a.txt", 2, full % ("orders", 900)),
-        (1, "explain_a.txt", 3, ref % ("users", 1)),
-        (1, "explain_a.txt", 3, ref % ("users", 1)),  # a repeated line
-        (1, "explain_b.txt", 1, "Query: select * from orders o join users u on u.id = o.uid where o.x = 77"),
-        (1, "explain_b.txt", 2, full % ("orders", 1200)),
-        # a plan with no full scan
-        (1, "explain_c.txt", 1, "Query: SELECT id FROM users WHERE id = 3"),
-        (1, "explain_c.txt", 2, ref % ("users", 1)),
-        # a plan whose class has no events in the collection
-        (1, "explain_d.txt", 1, "Query: SELECT * FROM audit"),
-        (1, "explain_d.txt", 2, full % ("audit", 5)),
+        *plan("explain_a.txt", "SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 5", ("orders", "ALL", 900), ("users", "ref", 1)),
+        *plan("explain_b.txt", "select * from orders o join users u on u.id = o.uid where o.x = 77", ("orders", "ALL", 1200)),
+        # a plan with no full scan, and one whose class has no events in the collection
+        *plan("explain_c.txt", "SELECT id FROM users WHERE id = 3", ("users", "ref", 1)),
+        *plan("explain_d.txt", "SELECT * FROM audit", ("audit", "ALL", 5)),
         (1, "optimizer_trace_0001.txt", 1, '"expanded_query": "select 1"'),
     ]
+    plan_rows.append(plan_rows[5])  # a repeated line
     plans = spark.createDataFrame(plan_rows, "collection_id long, file_name string, line_no long, line string")
     events = spark.createDataFrame([
         (1, "SELECT * FROM orders o JOIN users u ON u.id = o.uid WHERE o.x = 1", 100),

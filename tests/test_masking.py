@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import brute
 import pytest
-from conftest import rows
+from helpers import rows
 
 from querylens.operators import masking
 from querylens.tables import SCHEMAS, Landed

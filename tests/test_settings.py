@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from conftest import rows
+from helpers import rows
 
 from querylens.operators import metrics, servers
 from querylens.plans import jobs, queries, sql

@@ -6,7 +6,7 @@ import datetime as dt
 
 import brute
 import pytest
-from conftest import rows
+from helpers import rows
 
 from querylens.sources import slow_log
 from querylens.tables import SCHEMAS, Landed

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from conftest import rows
+import pytest
+from helpers import rows
 from pyspark.sql import functions as F
 
 from querylens.operators import digest
@@ -101,16 +104,39 @@ def test_bundle_never_holds_raw_statements(spark, data_dir, scratch):
         assert "sql_text" not in cols and "db_list" not in cols
 
 
-def test_incremental_runs_converge(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
-    first = {(x["collection_id"], x["state"]) for x in rows(jobs.incremental_review(spark, root, scratch))}
-    again = {(x["collection_id"], x["state"]) for x in rows(jobs.incremental_review(spark, root, scratch))}
-    assert first == again
-    assert {c for c, _ in first} == {x["collection_id"] for x in rows(Landed(spark, root)["collections"])}
-    digest_out = jobs.incremental_outputs(spark, scratch, "query_digest")
+def _land(source: str, root: str, ids: list[int], part: str) -> None:
+    """Land the rows of some collections as one more part of every table."""
+    for name in SCHEMAS:
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        os.makedirs(f"{root}/{name}.parquet", exist_ok=True)
+        pq.write_table(table.filter(pc.is_in(table["collection_id"], pa.array(ids))), f"{root}/{name}.parquet/{part}.parquet")
+
+
+def test_incremental_runs_equal_one_clean_run(spark, data_dir, scratch, monkeypatch):
+    source, root = f"{data_dir}/sf0.001", f"{scratch}/landed"
+    ids = sorted({x["collection_id"] for x in rows(Landed(spark, source)["collections"])})
+    _land(source, root, ids[::2], "first")
+    jobs.incremental_review(spark, root, f"{scratch}/state")
+    _land(source, root, ids[1::2], "second")
+
+    real = jobs.review_outputs  # the second run stops after some of its outputs
+    monkeypatch.setattr(jobs, "review_outputs", lambda r: dict(list(real(r).items())[:3]) | {"broken": ("no such format", r.profile)})
+    with pytest.raises(Exception, match="no such format"):
+        jobs.incremental_review(spark, root, f"{scratch}/state")
+    monkeypatch.setattr(jobs, "review_outputs", real)
+    states = rows(jobs.incremental_review(spark, root, f"{scratch}/state"), ["collection_id"])
+    assert [x["collection_id"] for x in states] == ids
+
     clean = jobs.Review(spark, root)
-    want = clean.digest.join(clean.publishable, "collection_id", "left_semi")
-    assert digest_out.count() == want.count()
+    for name, (form, want) in real(clean).items():
+        got = jobs.incremental_outputs(spark, f"{scratch}/state", name, form)
+        if form == "json":
+            got, want = (x.select("collection_id", "class_id", "query_count", "rank") for x in (got, want))
+        assert sorted(map(str, rows(got.select(*want.columns)))) == sorted(map(str, rows(want))), name
+
+    # Nothing landed since: a listing answers, without reading a table.
+    monkeypatch.setattr(jobs.landed_files, "read_files", None)
+    assert rows(jobs.incremental_review(spark, root, f"{scratch}/state"), ["collection_id"]) == states
 
 
 def test_digest_json_has_no_statement_text(spark, data_dir, scratch):
