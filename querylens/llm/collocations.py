@@ -17,12 +17,13 @@ are summed by that text, so phrases that share a fingerprint stay apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from querylens.llm.words import text_buffer
@@ -189,6 +190,27 @@ def _rows(names: pa.Array, lang: np.ndarray, phrase: pa.Array, length: int, coun
                                       names=["lang", "phrase", "length", "count"])
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries made in this block delete their shuffle files once they have run."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _frequent_prints(texts: DataFrame, length: int, marked: Broadcast | None, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words of the bit table, and the bits that the frequent phrases of one length set in them."""
+    slot = F.shiftrightunsigned("print", 64 - TABLE_BITS)
+    counts = texts.mapInArrow(_counted(length, marked), "print bigint, count bigint").groupBy("print").agg(F.sum("count").alias("count"))
+    words = counts.where(F.col("count") >= least).groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    return words["word"].to_numpy(), words["bits"].to_numpy().view(np.uint64)
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     """(lang, phrase, length, count) of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
@@ -200,13 +222,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     table, marked = np.zeros(1 << (TABLE_BITS - 6), np.uint64), None
-    slot = F.shiftrightunsigned("print", 64 - TABLE_BITS)
-    for length in range(1, longest + 1):
-        counts = texts.mapInArrow(_counted(length, marked), "print bigint, count bigint").groupBy("print").agg(F.sum("count").alias("count"))
-        words = counts.where(F.col("count") >= least).groupBy(F.shiftright(slot, 6).alias("word")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
-        table[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
-        marked = context.broadcast(table.copy())
+    with _shuffles_freed(docs.sparkSession):
+        for length in range(1, longest + 1):
+            words, bits = _frequent_prints(texts, length, marked, least)
+            table[words] |= bits
+            marked = context.broadcast(table.copy())
     written = texts.mapInArrow(_written(longest, marked), "lang string, phrase string, length int, count bigint")
     return written.groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("length") == 0))
 
