@@ -48,6 +48,15 @@ def test_long_texts_are_spliced_exactly(tokenizer_dir):
             assert encoder.spliced(text, 40, 4).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_long_text_without_blanks_takes_no_longer_than_the_tokenizer(tokenizer_dir):
+    encoder = Encoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    seen = []
+    encoder._offsets = lambda text, start, end: seen.append(end - start) or Encoder._offsets(encoder, text, start, end)
+    text = "xyz9" * 50_000 + " end " + "é" * 70_000
+    assert encoder.encode_all([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()]
+    assert sum(seen) < 1.1 * len(text)
+
+
 def test_words_with_stops_are_put_together_exactly(tokenizer_dir):
     pick = random.Random(12)
     pieces = ["ab", "Word", " ", " ", "\n", ".", ",", "!?", "'s", "'", "9", "²", "é", "e\u0301", "ΟΣ", "-", "%", "_", "<|endoftext|>"]
