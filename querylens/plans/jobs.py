@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.operators import digest as dg
-from querylens.operators import fleet, masking, metrics, review, servers, summaries
+from querylens.operators import delivery, fleet, masking, metrics, review, servers, summaries
 from querylens.session import checkpoint_dir, checkpointed, kept, releasing, work_dir
 from querylens.sources import landed_files, sinks, slow_log
 from querylens.sources.event_store import EventStore
@@ -456,6 +456,14 @@ def slow_event_store(spark: SparkSession, root: str, store: str | None = None) -
     return events.summary()
 
 
+def log_delivery_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whether each slow-log file arrived whole; writes the list of files to send again."""
+    t = Landed(spark, root)
+    checked = cut(delivery.log_delivery_check(t["log_files"], t["log_file_ends"], t["slow_log_lines"]))
+    checked.where("state = 'incomplete'").write.mode("overwrite").parquet(f"{_out(spark, out, 'log-delivery')}/incomplete_files")
+    return checked
+
+
 def stored_class_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one summary per query class and day; monthly counts, percentiles and users from those alone."""
     t = Landed(spark, root)

@@ -529,6 +529,13 @@ def approx_heavy_classes(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_heavy_classes(classed_events_of(_t(spark, root)))
 
 
+def server_class_history(spark: SparkSession, root: str) -> DataFrame:
+    """Statements of each server per day and class, counted once where its collections overlap."""
+    from querylens.operators import delivery, digest
+
+    return delivery.server_class_history(digest.add_classes(slow_events_unified(spark, root)), _t(spark, root)["collections"])
+
+
 def table_coaccess_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of tables that slow statements use together."""
     from querylens.operators import graph

@@ -1200,3 +1200,36 @@ SELECT collection_id, class_id, table_name, plans, max_rows_per_scan, query_coun
          AS rank
 FROM pt JOIN tm USING (collection_id, class_id)
 """
+
+SERVER_CLASS_HISTORY = "WITH " + _CLASSED + """,
+each AS (
+  SELECT collection_id, lower(trim(server_host)) AS host, class_id, source, start_time, user_name, thread_id,
+         query_time_us, lock_time_us, rows_sent, rows_examined, sql_text, count(*) AS n
+  FROM classed JOIN collections USING (collection_id) WHERE start_time IS NOT NULL GROUP BY ALL
+),
+once AS (SELECT * EXCLUDE (collection_id, n), max(n) AS most, sum(n) AS n FROM each GROUP BY ALL)
+SELECT host, CAST(start_time AS DATE) AS day, class_id, CAST(sum(most) AS BIGINT) AS queries,
+       CAST(coalesce(sum(most * query_time_us), 0) AS BIGINT) AS query_time_us, CAST(sum(n - most) AS BIGINT) AS repeats
+FROM once GROUP BY ALL
+"""
+
+LOG_DELIVERY_CHECK = """
+WITH sizes AS (SELECT collection_id, file_path, max(size_bytes) AS size_bytes FROM log_files GROUP BY ALL),
+ends AS (SELECT collection_id, file_path, max(last_line_no) AS last_line_no FROM log_file_ends GROUP BY ALL),
+lines AS (SELECT collection_id, file_path, line_no, strlen(any_value(line)) + 1 AS bytes FROM slow_log_lines GROUP BY ALL),
+files AS (SELECT collection_id, file_path FROM sizes UNION SELECT collection_id, file_path FROM ends
+          UNION SELECT collection_id, file_path FROM lines),
+counted AS (
+  SELECT collection_id, file_path, count(line_no) AS landed_lines, any_value(last_line_no) AS last_line_no,
+         coalesce(any_value(last_line_no), max(line_no), 0)
+           - count(line_no) FILTER (last_line_no IS NULL OR line_no <= last_line_no) AS missing_lines,
+         CAST(coalesce(sum(bytes), 0) AS BIGINT) AS landed_bytes,
+         greatest(any_value(size_bytes) - CAST(coalesce(sum(bytes), 0) AS BIGINT),
+                  CASE WHEN any_value(size_bytes) IS NOT NULL THEN 0 END) AS missing_bytes
+  FROM files LEFT JOIN sizes USING (collection_id, file_path) LEFT JOIN ends USING (collection_id, file_path)
+       LEFT JOIN lines USING (collection_id, file_path)
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN missing_lines > 0 OR missing_bytes > 0 THEN 'incomplete' WHEN last_line_no IS NULL THEN 'open'
+               ELSE 'complete' END AS state FROM counted
+"""

@@ -28,6 +28,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "log_files": _schema(
         ("collection_id", _L), ("file_path", _S), ("size_bytes", _L), ("modified_at", _TS),
     ),
+    "log_file_ends": _schema(
+        ("collection_id", _L), ("file_path", _S), ("last_line_no", _L), ("closed_at", _TS),
+    ),
     "slow_log_lines": _schema(
         ("collection_id", _L), ("file_path", _S), ("line_no", _L), ("line", _S),
     ),

@@ -148,9 +148,11 @@ SQL_QUERIES = {
     "streaming_log_ingest": (ingest.streaming_log_ingest, sql.STREAMING_LOG_INGEST),
     "write_digest_json": (queries.write_digest_json, sql.WRITE_DIGEST_JSON),
     "slow_log_digest_job": (jobs.slow_log_digest_job, sql.SLOW_LOG_DIGEST_JOB),
+    "server_class_history": (queries.server_class_history, sql.SERVER_CLASS_HISTORY),
+    "log_delivery_check": (jobs.log_delivery_check, sql.LOG_DELIVERY_CHECK),
     "index_candidates": (queries.index_candidates, sql.INDEX_CANDIDATES),
 }
-TABLES = ("collections", "log_files", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
+TABLES = ("collections", "log_files", "log_file_ends", "slow_log_lines", "slow_log_rows", "server_variables", "status_counters",
           "statement_counters", "plan_lines", "table_definitions", "cost_constants")
 
 
