@@ -1,7 +1,7 @@
 """Score toxicity by the nearest labelled texts.
 
 Texts are TF-IDF vectors over telling terms: whole words and word beginnings
-that labelled toxic texts hold far more often, or far less often, than others.
+that labelled toxic texts hold far more often than others.
 Labelled texts form an inverted index in blocks. Of each term the index keeps the
 largest weight per block, so the best cosine that a block can offer is known
 before it is read. Blocks are read from the best offer down until none can still
