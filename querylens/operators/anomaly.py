@@ -3,7 +3,7 @@
 For every server, its latest collection is "new" and all earlier collections
 are its history. Per (server, class) the history gives a robust baseline of
 log query time: the median and the median absolute deviation (MAD), both exact
-(bounded radix select). Each new statement then gets a robust z-score,
+(from counted values). Each new statement then gets a robust z-score,
 ``(ln(1 + t) - median) / (1.4826 * MAD)``, and is flagged when its magnitude
 exceeds ``threshold``. Classes with no history, or no spread in it, get no
 score rather than an invented one.

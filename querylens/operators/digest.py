@@ -3,7 +3,7 @@
 Events (see :func:`querylens.sources.slow_log.slow_events`) get a literal-free
 fingerprint and a class id; the digest then aggregates per class with counts,
 time range, sums, averages and exact percentiles of time and rows. Aggregation
-is combined map-side, percentiles come from the bounded radix select in
+is combined map-side, percentiles come from counted values in
 :mod:`querylens.operators.quantiles`, and ranks within a collection use a
 window over class rows (one row per class, never per event).
 """

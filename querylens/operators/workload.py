@@ -3,8 +3,8 @@
 Inputs are events with ``class_id`` and ``fingerprint`` (see
 :func:`querylens.operators.digest.add_classes`). Every view is a combined
 aggregation keyed by collection, class, host, hour or day; per-server
-sequences run over collection rows only, and percentiles use the bounded radix
-select.
+sequences run over collection rows only, and percentiles come
+from counted values.
 """
 
 from __future__ import annotations

@@ -74,8 +74,8 @@ def test_fingerprint_matches_reference_rules(spark):
         assert f == brute.fingerprint(s), s
         assert c == brute.class_id(f)
     assert got[0][0] == "select * from orders where id = ?"
-    # Trimming comes before dropping the final ';', so a blank before it stays.
-    assert got[1][0] == "select * from orders where id = ? "
+    # A blank before the final ';' goes with it, so both forms share a class.
+    assert got[1][0] == "select * from orders where id = ?"
     assert got[4][0] == "insert into t (a, b) values (?+)"
 
 
