@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,15 +90,17 @@ class Encoder(dict):
         return [whole[a:b] for a, b in pairwise(ends[first].tolist())]
 
     def _known(self, words: list[str]) -> list[bytes] | list[int]:
-        """The tokens of each word, new words included."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > KEPT_WORDS:
-            early = list(islice(self.items(), KEPT_WORDS // 2))  # common words are met first
-            self.clear()
-            self.update(early)
-            new = [w for w in words if w not in self]
-        self._learn(new)
-        return [self[w] for w in words]
+        """The tokens of each word, new words included. A full store keeps the words that came up again."""
+        found = list(map(self.get, words))
+        new = [w for w, x in zip(words, found, strict=True) if x is None]
+        if new:
+            if len(self) + len(new) > KEPT_WORDS:
+                self.clear()
+                self.update((w, x) for w, x in zip(words, found, strict=True) if x is not None)
+            self._learn(new)
+            learnt = map(self.__getitem__, new)
+            found = [next(learnt) if x is None else x for x in found]
+        return found
 
     def _learn(self, words: list[str]) -> None:
         """Keep the tokens of new words; marks at the end of a word are looked up on their own."""
@@ -166,7 +168,7 @@ class Encoder(dict):
     def _offsets(self, text: str, start: int, end: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a chunk, and where in the text each begins and ends."""
         got = self.tokenizer.encode(text[start:end], add_special_tokens=False)
-        spans = np.array(got.offsets, np.int64).reshape(-1, 2) + start
+        spans = np.fromiter(chain.from_iterable(got.offsets), np.int64).reshape(-1, 2) + start
         return np.array(got.ids, np.uint32), spans[:, 0], spans[:, 1]
 
     @staticmethod
