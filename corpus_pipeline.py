@@ -14,25 +14,32 @@ from pyspark.sql import functions as F
 from querylens.llm import decontamination, near_dedup, packing, secret_scan, token_counts, toxicity
 from querylens.llm.documents import read_table
 from querylens.llm.queries import context_vocabulary
-from querylens.session import work_dir
-
-
-def keep_only(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents whose id ``decided`` lists; rows without an id have no decision and stay."""
-    kept = decided.select(F.col("doc_id").alias("kept_id")).where("kept_id is not null").distinct()
-    known = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return known.unionByName(docs.where("doc_id is null"))
+from querylens.session import checkpointed, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose nearest labelled texts are not mostly toxic."""
+    """Documents whose nearest labelled texts are not mostly toxic. Each row is judged by its own text."""
     index = toxicity.fit(docs, read_table(spark, root, "labels"))
-    return keep_only(docs, toxicity.score_toxicity(docs, index).where("score < 0.5"))
+    return docs.where(toxicity.toxicity_of("text", index)["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate class."""
-    return keep_only(docs, near_dedup.near_duplicate_classes(docs).where("kept"))
+    """One document of each near-duplicate class.
+
+    Rows without an id, or with one that other rows have too, are told apart by
+    their texts: different ones are judged each, and of equal ones a single row stays.
+    """
+    key = F.col("doc_id").cast("bigint")
+    repeated = checkpointed(docs.groupBy(key.alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1 or _repeated is null"))
+    odd = not repeated.isEmpty()
+    if odd:
+        docs = docs.join(repeated, key.eqNullSafe(F.col("_repeated")), "left").withColumn(
+            "_key", F.when(F.col("_rows").isNull(), key).otherwise(F.xxhash64("doc_id", "text"))).drop("_repeated", "_rows")
+    else:
+        docs = docs.withColumn("_key", key)
+    kept = near_dedup.near_duplicate_classes(docs.select(F.col("_key").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key"))
+    stay = docs.join(kept, "_key", "left_semi")
+    return (stay.dropDuplicates(["_key"]) if odd else stay).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

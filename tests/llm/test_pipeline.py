@@ -29,3 +29,13 @@ def test_an_empty_corpus_passes_through(spark, scratch, tokenizer_dir):
                          ("labels", "doc_id bigint, quality int, toxic int"), ("benchmark", "item_id bigint, text string")):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark):
+    pick = random.Random(3)
+    text = lambda: " ".join(f"w{pick.randrange(10_000)}" for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(1, a), (1, a), (1, b), (2, b + " end"), (None, c), (None, c), (None, d), (3, e), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    stay = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(t.removesuffix(" end") for _, t in stay) == sorted([a, b, c, d, e])

@@ -106,13 +106,17 @@ def test_nearest_texts_equal_a_full_comparison():
     pick = random.Random(7)
     terms = [f"t{k}" for k in range(40)]
     draw = lambda: {t: pick.randrange(1, 4) for t in pick.sample(terms, pick.randrange(1, 6))}
-    index = NearestIndex({t: 1 + k / 10 for k, t in enumerate(terms)}, [(draw(), k % 2, 1) for k in range(6 * BLOCK + 5)], 0.1)
-    dense = index.postings.reshape(len(terms), -1).T
+    examples = [(draw(), k % 2, 1, k) for k in range(6 * BLOCK + 5)]
+    index = NearestIndex({t: 1 + k / 10 for k, t in enumerate(terms)}, examples, 0.1)
+    dense = np.zeros((len(examples), len(terms)))
+    for row, (counts, *_) in zip(dense, examples, strict=True):
+        at, weight = index.vector({index.terms[t]: n for t, n in counts.items()})
+        row[at] = weight
     for _ in range(50):
         counts = {index.terms[t]: n for t, n in draw().items()}
         at, weight = index.vector(counts)
         cosines = np.sort(dense[:, at] @ weight)[::-1]
-        assert np.allclose(index.nearest(counts, 9)[1], cosines[cosines > 0][:9], atol=1e-5)
+        assert np.allclose(index.nearest(at, weight, 9)[1], cosines[cosines > 0][:9])
 
 
 def test_toxic_words_are_learnt(spark, documents):
@@ -121,6 +125,8 @@ def test_toxic_words_are_learnt(spark, documents):
     text = lambda k: " ".join(f"w{pick.choice('abcdefgh')}{pick.choice('abcdefgh')}" for _ in range(30)) + (" grobble" if k % 5 == 0 else "")
     docs = documents([(k, text(k)) for k in range(500)] + [(500, None), (501, "")])
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(300)], "doc_id bigint, toxic int")
-    got = {r.doc_id: r.score for r in score_toxicity(docs, fit(docs, labels)).collect()}
+    found = score_toxicity(docs, fit(docs, labels)).collect()
+    got = {r.doc_id: r.score for r in found}
+    assert all(x.doc_id % 5 == 0 and x.toxic == 1 for r in found for x in r.nearest) and found[5].nearest and not found[6].nearest
     assert all((got[k] >= 0.5) == (k % 5 == 0) for k in range(500)) and got[500] == got[501] < 0.5
     assert {r.score for r in score_toxicity(docs, fit(docs, labels.limit(0))).collect()} == {0.5}
