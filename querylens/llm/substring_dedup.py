@@ -21,8 +21,8 @@ compacted first:
    and the words they cover are removed.
 
 Hashes are compared in pairs (anchor and path, anchor and edge), 128 bits in
-all. Hot passages are summed before each shuffle and joined with skew handling,
-so no task gathers the places of one passage.
+all. Passages are summed before each shuffle, and the places of a very common one
+are dealt to several tasks when they are joined, so no task gathers them all.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ from querylens.llm.documents import same_row, versioned
 from querylens.llm.words import (
     hash_words, inside_rows, leftmost_minimum, mix, row_groups, row_of_word, text_buffer, window_hashes,
 )
+from querylens.operators.skew import split_join
 from querylens.session import checkpointed
 
 #: Words in the short sequences that anchors are chosen from.
@@ -102,17 +103,18 @@ def repeated_stretches(docs: DataFrame, width: int = 35, anchor_words: int = ANC
     """
     anchor_words = min(anchor_words, width)
     paths = docs.mapInArrow(_paths(width, anchor_words), PATHS)
-    shared_anchor = paths.groupBy("anchor").agg(
+    shared_anchor = checkpointed(paths.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("places"), F.min("path").alias("low"), F.max("path").alias("high")
-    ).where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
-    met = checkpointed(paths.join(shared_anchor, "anchor"))
+    ).where("places > 1").select("anchor", "places", (F.col("low") != F.col("high")).alias("branches")))
+    met = checkpointed(split_join(paths, shared_anchor.drop("places"), ["anchor"], counts=shared_anchor, rows="places"))
     span = ("doc_id", "version", "first", (F.col("edges") + (width - 1)).alias("words"))
     whole = met.where("not branches").select(*span)
 
     forks = met.where("branches")
     shapes = forks.groupBy("anchor", "path").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "version", "first")).alias("at"))
-    copied = forks.join(shapes.where("copies > 1").select("anchor", "path"), ["anchor", "path"], "left_semi").select(*span)
+    repeated = shapes.where("copies > 1").select("anchor", "path", "copies")
+    copied = split_join(forks, repeated.drop("copies"), ["anchor", "path"], "left_semi", counts=repeated, rows="copies").select(*span)
     places = shapes.select("at.*", (F.col("copies") == 1).alias("lone")).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("first", "lone")).alias("places"))
     edges = docs.join(places, same_row(docs, places)).select(
