@@ -18,7 +18,6 @@ its collection's whole dictionary, however large that grows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from querylens.functions.literals import (
     WORD_CHAR,
     literal_shape,
 )
+from querylens.session import kept
 
 LINE_KEYS = ["collection_id", "file_name", "line_no"]
 
@@ -44,8 +44,8 @@ def load_plan_text(plan_lines: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, values: Column) -> DataFrame:
-    kept = F.filter(values, lambda v: v != "")
-    return lines.select(*LINE_KEYS, F.posexplode(kept).alias("_pos", "value")).select(
+    filled = F.filter(values, lambda v: v != "")
+    return lines.select(*LINE_KEYS, F.posexplode(filled).alias("_pos", "value")).select(
         *LINE_KEYS, (F.col("_pos") + 1).cast("int").alias("occurrence"), "value")
 
 
@@ -107,6 +107,13 @@ def value_pattern(value: Column) -> Column:
 
 
 WORD_RUN = "[A-Za-z0-9_]+"
+#: Characters of the sequences that values without a word run are found by.
+SYMBOLS = 3
+
+
+def _symbol_runs(text: Column, length: int) -> Column:
+    """All sequences of ``length`` characters without a word character, overlapping ones too."""
+    return F.regexp_extract_all(text, F.lit(f"(?=([^A-Za-z0-9_]{{{length}}}))"), 1)
 
 
 def _longest_run(value: Column) -> Column:
@@ -114,6 +121,17 @@ def _longest_run(value: Column) -> Column:
     return F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
 
 
+def _symbol_anchors(values: DataFrame) -> DataFrame:
+    """For values without a word run, the symbol sequence that the fewest values of the collection share."""
+    length = F.length("value")
+    runs = F.when(length == 1, _symbol_runs(F.col("value"), 1)).when(length == 2, _symbol_runs(F.col("value"), 2)).otherwise(
+        _symbol_runs(F.col("value"), SYMBOLS))
+    each = values.select("collection_id", "value", F.explode(F.array_distinct(runs)).alias("anchor"))
+    shared = each.groupBy("collection_id", "anchor").agg(F.count(F.lit(1)).alias("_values"))
+    return each.join(shared, ["collection_id", "anchor"]).groupBy("collection_id", "value").agg(
+        F.min(F.struct("_values", "anchor")).alias("_rarest")).select("collection_id", F.col("_rarest.anchor").alias("anchor"), "value")
+
+
 def line_candidates(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each line with the dictionary values that can occur in it (``_cands``).
 
@@ -122,23 +140,20 @@ def line_candidates(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     and runs at its edges by the word-boundary rule. Joining the lines' word
     runs with each value's longest run therefore finds every value that can
     occur in a line, with a fan-out bounded per line rather than a whole
-    dictionary per collection. Values without any word run (punctuation only)
-    are few and are offered to every line of their collection.
+    dictionary per collection. Values without any word run (punctuation, other
+    scripts) are found by their rarest sequence of three characters, or by all
+    of theirs if they are shorter. Only collections that have such values pay for it.
     """
     anchors = dictionary.select("collection_id", "value", _longest_run(F.col("value")).alias("anchor"))
-    anchored = anchors.where(F.col("anchor") != "").select("collection_id", "anchor", "value")
-    loose = anchors.where(F.col("anchor") == "").groupBy("collection_id").agg(
-        F.collect_set("value").alias("_loose"))
-    runs = lines.select(*LINE_KEYS, F.explode(F.array_distinct(
-        F.regexp_extract_all(F.col("line"), F.lit(WORD_RUN), 0))).alias("anchor"))
-    hits = runs.join(anchored, ["collection_id", "anchor"]).groupBy(*LINE_KEYS).agg(
-        F.collect_set("value").alias("_vals"))
-    empty = F.array().cast("array<string>")
-    return (
-        lines.join(hits, LINE_KEYS, "left").join(loose, "collection_id", "left")
-        .withColumn("_cands", F.array_distinct(F.concat(F.coalesce("_vals", empty), F.coalesce("_loose", empty))))
-        .drop("_vals", "_loose")
-    )
+    worded = anchors.where(F.col("anchor") != "").select("collection_id", "anchor", "value")
+    symbols = anchors.where(F.col("anchor") == "").select("collection_id", "value")
+    line = F.col("line")
+    runs = lambda table, found: table.select(*LINE_KEYS, F.explode(F.array_distinct(found)).alias("anchor"))
+    symbol_lines = runs(lines.join(symbols.select("collection_id").distinct(), "collection_id", "left_semi"),
+                        F.concat(*[_symbol_runs(line, n) for n in range(1, SYMBOLS + 1)]))
+    words = runs(lines, F.regexp_extract_all(line, F.lit(WORD_RUN), 0)).join(worded, ["collection_id", "anchor"])
+    hits = words.unionByName(symbol_lines.join(_symbol_anchors(symbols), ["collection_id", "anchor"])).groupBy(*LINE_KEYS).agg(F.collect_set("value").alias("_vals"))
+    return lines.join(hits, LINE_KEYS, "left").withColumn("_cands", F.coalesce("_vals", F.array().cast("array<string>"))).drop("_vals")
 
 
 def alternation(values: Column) -> Column:
@@ -168,37 +183,16 @@ def mask_plan_literals(plan_lines: DataFrame) -> DataFrame:
 def leak_check(masked: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every (line, value) where a dictionary value still occurs in a masked line.
 
-    The longest value matching at each position is found with a zero-width
-    lookahead over the line's candidate values (see :func:`line_candidates`);
-    shorter values matching at the same position are prefixes of it, so a prefix table (value -> its prefixes
-    that are also dictionary values) supplies them as candidates, each then
-    checked against the line.
+    Each value that can occur in a line (see :func:`line_candidates`) is looked for
+    by itself, so values that begin or hold one another are all reported.
     """
-    cands = line_candidates(masked, dictionary).where(F.size("_cands") > 0)
-    pat = F.concat(F.lit("(?s)(?=("), alternation(F.col("_cands")), F.lit("))"))
-    found = (
-        cands.select(*LINE_KEYS, "line", F.explode(F.array_distinct(
-            F.regexp_extract_all(F.col("line"), pat, 1))).alias("value"))
-        .where(F.col("value") != "")
-    )
-    prefixes = (
-        dictionary.where(F.length("value") > 1)
-        .select("collection_id", F.col("value").alias("longer"),
-                F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("_n"))
-        .select("collection_id", "longer", F.expr("substring(longer, 1, _n)").alias("value"))
-        .join(dictionary.select("collection_id", "value"), ["collection_id", "value"], "left_semi")
-    )
-    shorter = (
-        found.withColumnRenamed("value", "longer").join(prefixes, ["collection_id", "longer"])
-        .where(F.regexp_like(F.col("line"), F.concat(F.lit("(?s)"), value_pattern(F.col("value")))))
-        .select(*LINE_KEYS, "line", "value")
-    )
-    return found.unionByName(shorter).select(*LINE_KEYS, "value").distinct()
+    pairs = line_candidates(masked, dictionary).select(*LINE_KEYS, "line", F.explode("_cands").alias("value"))
+    left = F.col("line").contains(F.col("value")) & F.regexp_like("line", F.concat(F.lit("(?s)"), value_pattern(F.col("value"))))
+    return pairs.where(left).select(*LINE_KEYS, "value")
 
 
 def masking_leak_check(plan_lines: DataFrame) -> DataFrame:
-    # The dictionary feeds the masking pattern, the leak pattern and the prefix
-    # table, and the masked lines feed two probes; build each once.
-    dictionary = literal_dictionary(plan_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    masked = mask_lines(load_plan_text(plan_lines), dictionary).persist(StorageLevel.MEMORY_AND_DISK)
-    return leak_check(masked, dictionary)
+    # The dictionary feeds both the masking pattern and the search for leaks, and
+    # the masked lines are read for their words, their symbols and the search.
+    dictionary = kept(literal_dictionary(plan_lines))
+    return leak_check(kept(mask_lines(load_plan_text(plan_lines), dictionary)), dictionary)

@@ -102,3 +102,24 @@ def test_candidates_cover_punctuation_and_shared_anchors(spark):
     assert got == {i + 1: brute.mask(line, dictionary) for i, line in enumerate(lines)}
     leaks = {(r["line_no"], r["value"]) for r in rows(masking.masking_leak_check(plan))}
     assert leaks == {(n, v) for n, line in got.items() for v in brute.leaks(line, dictionary)}
+
+
+def test_lines_meet_only_values_whose_rarest_symbols_they_hold(spark):
+    marks = "!#$%&*+,-./:;<=>?@^|~é漢😀"
+    values = sorted({a + b + c + d for a in marks for b in marks[:9] for c in marks[:7] for d in marks[:3]})
+    dictionary = spark.createDataFrame([(1, v, "alpha") for v in [*values, "é", "漢é"]], "collection_id bigint, value string, shape string")
+    texts = [f"x = {values[7]} or {values[-1]}", "a 漢é b", "plain words", "", values[100]]
+    lines = spark.createDataFrame([(1, "f", n, t) for n, t in enumerate(texts)], "collection_id bigint, file_name string, line_no bigint, line string")
+    found = {r["line_no"]: set(r["_cands"]) for r in masking.line_candidates(lines, dictionary).collect()}
+    for n, text in enumerate(texts):
+        assert {v for v in [*values, "é", "漢é"] if v in text} <= found[n]
+        assert len(found[n]) < 100
+    assert found[2] == found[3] == set()
+
+
+def test_leak_check_finds_values_inside_a_very_long_one(spark):
+    long = "ab " * 20_000 + "end"
+    dictionary = spark.createDataFrame([(1, v, "alpha") for v in (long, "ab", "ab ab", "b")], "collection_id bigint, value string, shape string")
+    lines = spark.createDataFrame([(1, "f", 1, f"({long})"), (1, "f", 2, "ab")], "collection_id bigint, file_name string, line_no bigint, line string")
+    leaks = {(r["line_no"], r["value"]) for r in masking.leak_check(lines, dictionary).collect()}
+    assert leaks == {(1, long), (1, "ab"), (1, "ab ab"), (2, "ab")}
