@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ NEIGHBOURS, BLOCK = 25, 64
 EVIDENCE = 3
 #: Weight of the prior against the neighbours' votes; one text of cosine 1 has weight 1.
 PRIOR_VOTES = 0.2
+#: Words whose terms a worker remembers.
+WORDS_KEPT = 300_000
 #: Characters of the word beginnings that count as terms, marked by a hyphen.
 BEGINNINGS = (3, 4, 5, 6, 7)
 
@@ -42,6 +45,25 @@ _WORD = re.compile(r"[^\W\d_]+")
 _NEAREST = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.float64())]))
 
 
+class _WordTerms(dict):
+    """Numbers of the terms that a word counts for, found once for each word while there is room."""
+
+    def __init__(self, terms: dict[str, int]):
+        self.terms, self.heads = terms, {t[: BEGINNINGS[0]] for t in terms}
+
+    def __reduce__(self):
+        return _WordTerms, (self.terms,)
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        found = ()
+        if word[: BEGINNINGS[0]] in self.heads:
+            found = tuple(self.terms[t] for t in _terms(word) if t in self.terms)
+        self[word] = found
+        return found
+
+
 class NearestIndex:
     """Block-max inverted index over labelled TF-IDF vectors."""
 
@@ -49,7 +71,7 @@ class NearestIndex:
         """``weights`` holds each term's IDF; ``examples`` term counts, toxic texts, all texts and the id of one."""
         self.prior = prior
         self.terms = {t: k for k, t in enumerate(sorted(weights))}
-        self.heads = {t[: BEGINNINGS[0]] for t in weights}
+        self.of_word = _WordTerms(self.terms)
         self.idf = np.array([weights[t] for t in sorted(weights)])
         vectors = [self.vector({self.terms[t]: n for t, n in x[0].items()}) for x in examples]
         # Alike vectors stand together, so that few blocks offer much.
@@ -69,6 +91,11 @@ class NearestIndex:
         self.runs = np.searchsorted(term[starts], np.arange(len(self.terms) + 1))
         self.slope, self.shift = self._calibration([vectors[i] for i in order])
 
+    def counts(self, text: str | None) -> Counter:
+        """How often a text holds each term."""
+        of_word = self.of_word
+        return Counter(chain.from_iterable([found for w in _WORD.findall((text or "").lower()) if (found := of_word[w])]))
+
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array(sorted(counts), np.int64)
         weight = np.array([1 + np.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
@@ -206,9 +233,7 @@ def toxicity_of(text: Column | str, index: NearestIndex) -> Column:
         index: NearestIndex = shared.value
         out = []
         for text in texts:
-            words = _WORD.findall((text.as_py() or "").lower())
-            likely = [w for w in words if w[: BEGINNINGS[0]] in index.heads]
-            counts = Counter(index.terms[t] for w in likely for t in _terms(w) if t in index.terms)
+            counts = index.counts(text.as_py())
             key = tuple(sorted(counts.items()))
             if key not in known:
                 if len(known) > 100_000:
