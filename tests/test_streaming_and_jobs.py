@@ -145,3 +145,13 @@ def test_digest_json_has_no_statement_text(spark, data_dir, scratch):
     text = "".join(open(os.path.join(dp, f)).read() for dp, _, fs in os.walk(scratch) for f in fs
                    if f.endswith(".json"))
     assert "sql_text" not in text and "db_list" not in text
+
+
+def test_one_file_per_collection_folder(spark, scratch):
+    made = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("collection_id"), F.col("id").alias("rank"))
+    sinks.write_partitioned(made, f"{scratch}/table")
+    sinks.write_digest_json(made.withColumn("query_count", F.lit(1)), f"{scratch}/json")
+    for name in ("table", "json"):
+        folders = [f"{scratch}/{name}/collection_id={i}" for i in range(5)]
+        assert [sum(f.startswith("part-") for f in os.listdir(folder)) for folder in folders] == [1] * 5
+    assert spark.read.parquet(f"{scratch}/table").count() == 400
