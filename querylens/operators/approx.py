@@ -24,7 +24,9 @@ def approx_class_percentiles(classed: DataFrame) -> DataFrame:
 
 def approx_distinct_classes(classed: DataFrame, collections: DataFrame) -> DataFrame:
     named = hosts(collections).where(F.col("host").isNotNull()).select("collection_id", "host")
-    return classed.join(named, "collection_id").groupBy("host").agg(
+    # Few pairs are left of many statements before they are counted.
+    pairs = classed.select("collection_id", "class_id", "user_name").distinct()
+    return pairs.join(named, "collection_id").groupBy("host").agg(
         F.count_distinct("class_id").cast("double").alias("classes_est"),
         F.count_distinct("user_name").cast("double").alias("users_est"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylens.operators.sequence import BLOCK, carry_forward, with_block
+from querylens.session import kept
 
 SOURCE = ["collection_id", "source"]
 HOUR_US = 3_600_000_000
@@ -44,10 +45,11 @@ def slow_pileups(classed: DataFrame, block_us: int = HOUR_US) -> DataFrame:
     server may write a statement to both. Statements without a start or a time
     above 0 do not count.
     """
-    runs = classed.where("start_time is not null and query_time_us > 0").select(
+    # The log is parsed once; starts, ends and classes are then read from these few columns.
+    runs = kept(classed.where("start_time is not null and query_time_us > 0").select(
         *SOURCE, "class_id", F.unix_micros("start_time").alias("start"), "query_time_us").withColumn(
-        "end", F.col("start") + F.col("query_time_us"))
-    moments = _moments(runs, block_us)
+        "end", F.col("start") + F.col("query_time_us")))
+    moments = kept(_moments(runs, block_us))
     group = [*SOURCE, "began"]
     first = F.min(F.struct((-F.col("running")).alias("running"), "at"))
     piles = moments.groupBy(*group).agg(

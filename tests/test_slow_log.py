@@ -122,3 +122,18 @@ def test_table_form_typing(spark):
     assert got[0]["user_name"] == "app" and got[0]["db"] is None and got[0]["query_time_us"] == 1_500_000
     assert got[1]["user_name"] == "nobracket" and got[1]["query_time_us"] == 360_000_000_001
     assert got[1]["lock_time_us"] is None and got[1]["sql_text"] == "SELECT ü"
+
+
+def test_parse_reads_lines_without_caching_them(spark):
+    spark.catalog.clearCache()
+    parsed = slow_log.parse_slow_log(_lines(spark), 3)
+    assert "InMemoryRelation" not in parsed._jdf.queryExecution().withCachedData().toString()
+
+
+def test_header_that_quotes_a_banner_stays_in_its_record(spark):
+    # A made-up header line that holds the words of a server banner.
+    log = ["# User@Host: app[app] @  [10.0.0.1]  Id:    1", "# Query_time: 1.000000  Lock_time: 0.0 Rows_sent: 1  Rows_examined: 1",
+           "# note, Version: 8 started with: nothing", "SET timestamp=1793700000;", "SELECT 1;"]
+    lines = spark.createDataFrame([(1, "/log/c.log", i + 1, line) for i, line in enumerate(log)], SCHEMAS["slow_log_lines"])
+    for block in (2, 3, 100):
+        assert [(r["line_no"], r["sql_text"]) for r in rows(slow_log.parse_slow_log(lines, block))] == [(1, "SELECT 1")]
