@@ -130,17 +130,18 @@ class EventStore:
         if not late.isEmpty():
             pool = pool.unionByName(landed.select(*LINE_KEYS, "line").join(late, FILE_KEYS, "left_semi"))
 
-        structure = kept(slow_log.log_structure(pool, self.block_lines, slow_log.PARSE_STATE))
-        kind, no = F.col("kind"), F.col("line_no")
-        ends = structure.groupBy(*FILE_KEYS).agg(
-            F.max(F.when(kind.isin("uh", "time", "banner"), F.struct("line_no", "kind"))).alias("border"),
-            F.max(F.struct("line_no", "prior_db")).alias("end"))
+        pieces = kept(slow_log.log_pieces(pool, self.block_lines))
+        no = F.col("line_no")
+        # Pieces that stand before a file's first record have no line number.
+        ends = pieces.groupBy(*FILE_KEYS).agg(F.max(F.when(no.isNotNull(), F.struct("line_no", "kind"))).alias("border"), F.max(
+            F.struct(F.coalesce(no, F.lit(0)).alias("line_no"), F.coalesce("chosen", "prior_db").alias("db")))["db"].alias("db")).join(
+            pool.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no")), FILE_KEYS)
         # From this line on the file may go on; without an open record, behind its last line.
-        ends = checkpointed(ends.select(*FILE_KEYS, F.when(F.col("border.kind") == "uh", F.col("border.line_no")).otherwise(
-            F.col("end.line_no") + 1).alias("open_from"), F.when(F.col("end.prior_db") != "", F.col("end.prior_db")).alias("end_db")))
-        statements = kept(slow_log.log_records(structure).where("has_timing and has_statement").join(ends.select(*FILE_KEYS, "open_from"), FILE_KEYS))
-        held = structure.join(ends.select(*FILE_KEYS, "open_from"), FILE_KEYS)
-        chooses = held.where((no < F.col("open_from")) & slow_log.chooses_database(kind, F.col("line"))).groupBy(*FILE_KEYS).agg(
+        ends = checkpointed(ends.select(*FILE_KEYS, F.when(F.col("border.kind") == "u", F.col("border.line_no")).otherwise(
+            F.col("last_no") + 1).alias("open_from"), F.nullif("db", F.lit("")).alias("end_db")))
+        statements = kept(slow_log.log_records(pieces).where("has_timing and has_statement").join(ends.select(*FILE_KEYS, "open_from"), FILE_KEYS))
+        held = pool.join(ends.select(*FILE_KEYS, "open_from"), FILE_KEYS)
+        chooses = held.where((no < F.col("open_from")) & slow_log.database_choice(F.col("line")).isNotNull()).groupBy(*FILE_KEYS).agg(
             F.max(F.struct("line_no", "line")).alias("last")).select(*FILE_KEYS, "last.*")
         known = self._latest("seen", files).join(touched.select(*FILE_KEYS), FILE_KEYS, "left_semi")
         ranges = checkpointed(line_ranges(fresh, known, self.block_lines))
@@ -148,7 +149,7 @@ class EventStore:
         parts = {
             "events": statements.where(no < F.col("open_from")).select(*slow_log.EVENT_COLUMNS),
             "open": statements.where(no >= F.col("open_from")).select(*slow_log.EVENT_COLUMNS),
-            "tail": held.where(no >= F.col("open_from")).select(*LINE_KEYS, "line").unionByName(chooses),
+            "tail": held.where(no >= F.col("open_from")).select(*LINE_KEYS, "line").dropDuplicates(LINE_KEYS).unionByName(chooses),
             "seen": ranges,
             "files": touched.join(ends, FILE_KEYS).join(size, FILE_KEYS).select(
                 *FILE_KEYS, F.when(F.col("late") | F.col("since").isNull(), F.lit(run)).otherwise(F.col("since")).alias("since"),
