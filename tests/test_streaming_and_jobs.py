@@ -155,3 +155,16 @@ def test_one_file_per_collection_folder(spark, scratch):
         folders = [f"{scratch}/{name}/collection_id={i}" for i in range(5)]
         assert [sum(f.startswith("part-") for f in os.listdir(folder)) for folder in folders] == [1] * 5
     assert spark.read.parquet(f"{scratch}/table").count() == 400
+
+
+def test_backlog_of_small_files_is_one_batch(spark, data_dir, scratch, monkeypatch):
+    landed = os.path.join(scratch, "slow_log_lines.parquet")
+    os.makedirs(landed)
+    _split_lines(f"{data_dir}/sf0.001/slow_log_lines.parquet", landed, 4)
+    batches = []
+    real = ingest.LogIngest.step
+    monkeypatch.setattr(ingest.LogIngest, "step", lambda self, lines, batch_id, final=False: (
+        batches.append((batch_id, final)), real(self, lines, batch_id, final))[1])
+    events = ingest.streaming_log_ingest(spark, scratch)
+    assert batches == [(0, False), (1, True)]
+    _events_equal(events, slow_log.parse_slow_log(Landed(spark, scratch)["slow_log_lines"]))
