@@ -168,3 +168,11 @@ def test_backlog_of_small_files_is_one_batch(spark, data_dir, scratch, monkeypat
     events = ingest.streaming_log_ingest(spark, scratch)
     assert batches == [(0, False), (1, True)]
     _events_equal(events, slow_log.parse_slow_log(Landed(spark, scratch)["slow_log_lines"]))
+
+
+def test_few_files_whatever_the_number_of_collections(spark, scratch):
+    made = spark.range(0, 400, 1, 8).select((F.col("id") % 50).alias("collection_id"), F.col("id").alias("rank"))
+    sinks.write_together(made, f"{scratch}/table")
+    back = spark.read.parquet(f"{scratch}/table").withColumn("file", F.input_file_name())
+    assert back.count() == 400 and back.select("file").distinct().count() <= 4
+    assert back.select("collection_id", "file").distinct().count() == 50
