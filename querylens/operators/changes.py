@@ -22,7 +22,11 @@ def changes_since_previous(collections: DataFrame, values: DataFrame, thing: str
     ``values`` has collection_id, ``thing``, ``part`` and value; a row without a part
     only says that the collection holds the thing. The window runs over the
     collections of one server that hold one thing.
+
+    The values are merged, never broadcast: definitions and plans compress so well that
+    their files look small enough for one machine when their rows are not.
     """
+    values = values.hint("merge")
     keys = ["host", "collection_id", "previous_collection_id", thing]
     order = Window.partitionBy("host", thing).orderBy("collected_at", "collection_id")
     pairs = (

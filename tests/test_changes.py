@@ -127,3 +127,12 @@ def test_the_change_report_holds_every_change(spark):
         row("class_id string, old_p95 bigint, new_p95 bigint, ratio double", "E", 10, 20, 2.0))
     assert {tuple(r)[3:] for r in report.collect()} == {
         ("setting", "s", "1", None), ("definition", "t `a`", None, "`a` int"), ("plan", "C t", "ref", "ALL"), ("new_class", "D", None, "7"), ("slower_class", "E", "10", "20")}
+
+
+def test_compared_values_are_never_broadcast(spark):
+    collections = spark.range(3).selectExpr(
+        "id as collection_id", "'db1' as server_host", "3306 as server_port", "timestamp'2026-09-01' + make_interval(0, 0, 0, id) as collected_at", "'ok' as status")
+    definitions = spark.range(3).selectExpr("id as collection_id", "'t' as table_name", "'options' as element", "'' || id as value")
+    found = changes.changes_since_previous(collections, definitions, "table_name", "element")
+    assert found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") >= 2
+    assert found.count() == 2
