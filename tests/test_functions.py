@@ -96,3 +96,9 @@ def test_fingerprint_survives_huge_literals(spark):
     df = spark.createDataFrame([(big_list,), (big_text,)], "s string")
     got = [r.f for r in df.select(fingerprint(F.col("s")).alias("f")).collect()]
     assert got == ["select * from t where id in (?+)", "select * from t where note = ?"]
+
+
+def test_white_space_and_comments_do_not_make_a_class(spark):
+    texts = ["select a from t where b = 1", "select  a\tfrom\n t where b =\r\n 22;", "select a -- why\nfrom t /* x */ where b = 3", "select a # '\n from t where b = 0x1f"]
+    made = spark.createDataFrame([(t,) for t in texts], "t string").select(fingerprint(F.col("t")).alias("f"))
+    assert {r["f"] for r in made.collect()} == {"select a from t where b = ?"}
