@@ -176,3 +176,12 @@ def test_few_files_whatever_the_number_of_collections(spark, scratch):
     back = spark.read.parquet(f"{scratch}/table").withColumn("file", F.input_file_name())
     assert back.count() == 400 and back.select("file").distinct().count() <= 4
     assert back.select("collection_id", "file").distinct().count() == 50
+
+
+def test_reviews_keep_only_what_their_outputs_need(spark, data_dir):
+    full = jobs.Review(spark, f"{data_dir}/sf0.001")
+    slim, timed = (jobs.Review(spark, f"{data_dir}/sf0.001") for _ in range(2))
+    assert "sql_text" not in slim.without_statements().records.columns
+    assert sorted(map(str, rows(slim.issues))) == sorted(map(str, rows(full.issues)))
+    assert timed.with_times_only().classed.columns == ["collection_id", "class_id", "query_time_us"]
+    assert sorted(map(str, rows(timed.summary()))) == sorted(map(str, rows(full.summary())))
