@@ -185,3 +185,9 @@ def test_reviews_keep_only_what_their_outputs_need(spark, data_dir):
     assert sorted(map(str, rows(slim.issues))) == sorted(map(str, rows(full.issues)))
     assert timed.with_times_only().classed.columns == ["collection_id", "class_id", "query_time_us"]
     assert sorted(map(str, rows(timed.summary()))) == sorted(map(str, rows(full.summary())))
+
+
+def test_kept_events_have_only_the_columns_asked_for(spark, data_dir):
+    events = queries.classed_events_of(Landed(spark, f"{data_dir}/sf0.001"), "start_time")
+    assert events.columns == ["collection_id", "start_time", "fingerprint", "class_id"]
+    events.unpersist()
