@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,32 +140,37 @@ def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
     return out
 
 
+def _search(automaton: ItemAutomaton, texts: pa.Array, spans: list[list[dict[str, int]]], items: list[list[str]]) -> np.ndarray:
+    """The number of words of each text; adds what the automaton finds in it to its ``spans`` and ``items``."""
+    data, bounds = text_buffer(texts)
+    totals = np.zeros(len(texts), np.int64)
+    for lo, hi in row_groups(bounds):
+        hashes, first_word = _words(data, bounds, lo, hi)
+        totals[lo:hi] = np.diff(first_word)
+        codes, row = automaton.codes(hashes), row_of_word(first_word)
+        known = np.flatnonzero(codes >= 0)
+        if not len(known):
+            continue
+        cuts = np.flatnonzero((np.diff(known, prepend=-2) != 1) | (np.diff(row[known], prepend=-1) != 0))
+        length = np.diff(cuts, append=len(known))
+        for cut, size in zip(cuts[length >= automaton.least].tolist(), length[length >= automaton.least].tolist(), strict=True):
+            start = known[cut]
+            offset, r = int(start - first_word[row[start]]), lo + int(row[start])
+            for first, end, name in automaton.scan(codes[start : start + size].tolist()):
+                if spans[r] and spans[r][-1]["first"] <= offset + first <= spans[r][-1]["last"] + 1:
+                    spans[r][-1]["last"] = max(spans[r][-1]["last"], offset + end)
+                else:
+                    spans[r].append({"first": offset + first, "last": offset + end})
+                if name not in items[r]:
+                    items[r].append(name)
+    return totals
+
+
 def _scanner(shared, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton: ItemAutomaton = shared.value
         for batch in batches:
-            data, bounds = text_buffer(batch["text"])
-            totals = np.zeros(len(batch), np.int64)
             spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
-            for lo, hi in row_groups(bounds):
-                hashes, first_word = _words(data, bounds, lo, hi)
-                totals[lo:hi] = np.diff(first_word)
-                codes, row = automaton.codes(hashes), row_of_word(first_word)
-                known = np.flatnonzero(codes >= 0)
-                if not len(known):
-                    continue
-                cuts = np.flatnonzero((np.diff(known, prepend=-2) != 1) | (np.diff(row[known], prepend=-1) != 0))
-                length = np.diff(cuts, append=len(known))
-                for cut, size in zip(cuts[length >= automaton.least].tolist(), length[length >= automaton.least].tolist(), strict=True):
-                    start = known[cut]
-                    offset, r = int(start - first_word[row[start]]), lo + int(row[start])
-                    for first, end, name in automaton.scan(codes[start : start + size].tolist()):
-                        if spans[r] and spans[r][-1]["first"] <= offset + first <= spans[r][-1]["last"] + 1:
-                            spans[r][-1]["last"] = max(spans[r][-1]["last"], offset + end)
-                        else:
-                            spans[r].append({"first": offset + first, "last": offset + end})
-                        if name not in items[r]:
-                            items[r].append(name)
+            totals = _search(shared.value, batch["text"], spans, items)
             if last:
                 spans = [_merged(x) if len(x) > 1 else x for x in spans]
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
@@ -187,6 +193,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str]]]:
     yield names, texts
 
 
+def _automata(benchmark: DataFrame, window: int) -> list[Broadcast[ItemAutomaton]]:
+    return [benchmark.sparkSession.sparkContext.broadcast(ItemAutomaton(*x, window)) for x in _blocks(benchmark)]
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, one_in: int = 20) -> DataFrame:
     """(doc_id, n_words, n_hit, items, spans, contaminated): benchmark words in each text.
 
@@ -203,7 +213,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     found = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast("array<struct<first:int,last:int>>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    blocks = [docs.sparkSession.sparkContext.broadcast(ItemAutomaton(*x, window)) for x in _blocks(benchmark)]
+    blocks = _automata(benchmark, window)
     for number, block in enumerate(blocks):
         found = found.mapInArrow(_scanner(block, number + 1 == len(blocks)), SCAN)
     hit = F.aggregate("spans", F.lit(0), lambda done, x: done + x["last"] - x["first"] + 1).cast("bigint")
@@ -211,31 +221,39 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         "contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, gone in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        if text is not None and gone:
-            raw = text.encode()
-            starts, ends, _, _ = hash_words(_FOLD[np.frombuffer(raw, np.uint8)], np.array([0, len(raw)]))
-            begins = [0, *(int(ends[x["last"]]) for x in gone)]
-            text = b"".join(raw[a:b] for a, b in zip(begins, [*(int(starts[x["first"]]) for x in gone), len(raw)], strict=True)).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+def _without(text: str, gone: list[dict[str, int]]) -> str:
+    """A text without the words of some spans."""
+    raw = text.encode()
+    starts, ends, _, _ = hash_words(_FOLD[np.frombuffer(raw, np.uint8)], np.array([0, len(raw)]))
+    begins = [0, *(int(ends[x["last"]]) for x in gone)]
+    return b"".join(raw[a:b] for a, b in zip(begins, [*(int(starts[x["first"]]) for x in gone), len(raw)], strict=True)).decode()
+
+
+def _cleaner(blocks: list[Broadcast[ItemAutomaton]], one_in: int):
+    def clean(texts: pa.Array) -> pa.Array:
+        spans, items = [[] for _ in texts], [[] for _ in texts]
+        for block in blocks:
+            totals = _search(block.value, texts, spans, items)
+        spans = [_merged(x) for x in spans]
+        hit = np.array([sum(x["last"] - x["first"] + 1 for x in gone) for gone in spans], np.int64)
+        drop = (hit > 0) & (one_in * hit >= totals)
+        cut = [_without(texts[r].as_py(), gone) if gone and not drop[r] else None for r, gone in enumerate(spans)]
+        return pa.StructArray.from_arrays([pa.array(drop), pa.array(cut, pa.string())], ["contaminated", "cut"])
+    return clean
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, one_in: int = 20) -> DataFrame:
     """``docs`` without contaminated texts, and with benchmark passages cut from all others.
 
     What stands between words stays on both sides of a cut. ``n_chars``, if there is
-    such a column, follows the new text. Rows are judged by their text alone, so
-    missing and repeated ids do not matter.
+    such a column, follows the new text. Rows are judged by their text alone and in
+    place, without a shuffle, so missing and repeated ids do not matter.
     """
-    found = find_contamination(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark, window, one_in).where("n_hit > 0").select(
-        F.col("doc_id").alias("_content"), F.col("spans").alias("_spans"), F.col("contaminated").alias("_contaminated")).dropDuplicates(["_content"])
-    hit = F.col("_content").isNotNull()
-    cut = F.arrow_udf(_cut, "string")(F.when(hit, F.col("text")), "_spans")
-    marked = docs.join(found, F.xxhash64("text") == F.col("_content"), "left").where("_contaminated is null or not _contaminated").withColumn("_cut", cut)
-    new = {"text": F.when(hit, F.col("_cut")).otherwise(F.col("text"))}
+    # Not deterministic for the optimizer only, which would else search each text once to filter and once to cut.
+    clean = F.arrow_udf(_cleaner(_automata(benchmark, window), one_in), "contaminated boolean, cut string").asNondeterministic()
+    marked = docs.withColumn("_found", clean("text")).where("not _found.contaminated")
+    cut = F.col("_found.cut")
+    new = {"text": F.coalesce(cut, "text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(hit, F.length("_cut").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        new["n_chars"] = F.when(cut.isNotNull(), F.length(cut).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return marked.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])

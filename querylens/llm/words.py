@@ -12,8 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at a time; bounds the memory of the byte-wide arrays.
-PIECE_BYTES = 1 << 21
+#: Bytes of text hashed at a time; the byte-wide arrays take about 40 times as much memory.
+PIECE_BYTES = 1 << 19
+#: Bytes of text whose words are worked on together.
+GROUP_BYTES = 1 << 21
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -38,7 +40,7 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_groups(bounds: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+def row_groups(bounds: np.ndarray, limit: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of at most ``limit`` bytes; a longer row stands alone."""
     row, rows = 0, len(bounds) - 1
     while row < rows:
