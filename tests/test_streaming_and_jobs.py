@@ -187,6 +187,16 @@ def test_reviews_keep_only_what_their_outputs_need(spark, data_dir):
     assert sorted(map(str, rows(timed.summary()))) == sorted(map(str, rows(full.summary())))
 
 
+def test_the_review_sheet_stores_classes_instead_of_texts(spark, data_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "stored", lambda df, store=jobs.stored: kept.append(df.columns) or store(df))
+    jobs.query_review_sheet(spark, f"{data_dir}/sf0.001")
+    assert kept and not any("sql_text" in columns for columns in kept)
+    full, slim = jobs.Review(spark, f"{data_dir}/sf0.001"), jobs.Review(spark, f"{data_dir}/sf0.001").with_classes_only()
+    for table in ("digest", "table_refs", "issues"):
+        assert sorted(map(str, rows(getattr(slim, table)))) == sorted(map(str, rows(getattr(full, table))))
+
+
 def test_kept_events_have_only_the_columns_asked_for(spark, data_dir):
     events = queries.classed_events_of(Landed(spark, f"{data_dir}/sf0.001"), "start_time")
     assert events.columns == ["collection_id", "start_time", "fingerprint", "class_id"]
